@@ -158,14 +158,9 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[st
     gives ``arrival_tm``; trades carry ``price`` and ``size``, quotes
     ``bid_pr``, ``bid_size``, ``ask_pr`` and ``ask_size``.  A number may also
     be a JSON string holding it; extra keys are ignored.
-
-    The line is parsed wrapped in ``[`` ``]`` as an array, which makes the
-    parser reject text after the object; exactly one element is required.
     """
     line = F.col(line_col)
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(_JSON_RECORD), _JSON_OPTIONS)
-    one_object = line.rlike(_ONE_OBJECT) & (F.size(parsed) == 1)
-    rec = F.when(one_object, F.get(parsed, F.lit(0)))
+    rec = json_record(line)
     v = {
         "trade_dt": parse_date(rec["trade_dt"]),
         "arrival_tm": parse_time(rec["file_tm"]),
@@ -185,6 +180,17 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[st
     return _project(lines, line, kind, v, keep)
 
 
+def json_record(line: Column) -> Column:
+    """The line's JSON object as a struct of texts; NULL unless it is exactly one object.
+
+    The line is parsed wrapped in ``[`` ``]`` as an array, which makes the
+    parser reject text after the object; exactly one element is required.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(_JSON_RECORD), _JSON_OPTIONS)
+    one_object = line.rlike(_ONE_OBJECT) & (F.size(parsed) == 1)
+    return F.when(one_object, F.get(parsed, F.lit(0)))
+
+
 def _project(lines: DataFrame, line: Column, kind: Column, v: dict[str, Column], keep: Sequence[str]) -> DataFrame:
     # Parse each value once into a struct, then lay out the wide event row.
     parsed = lines.select(
