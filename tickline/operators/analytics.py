@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.timecols import epoch_micros, minutes, time_bucket
-from tickline.operators.timeseries import BUCKET_MINUTES, FIRST_BUCKET, forward_fill, moving_average
+from tickline.operators.timeseries import BUCKET_MINUTES, FIRST_BUCKET, LAST_BUCKET, forward_fill, moving_average
 from tickline.schemas import GROUP, PRICE, QUOTE_ANALYTICS_COLUMNS
 
 # Order of row kinds at one instant: the close precedes everything; a trade
@@ -69,7 +69,7 @@ def prior_trading_day_close(quotes: DataFrame, closes: DataFrame) -> DataFrame:
     day first, so the window over a symbol's days holds a few rows per day.
     """
     quote_days = quotes.select(*GROUP).distinct().withColumn("__kind", F.lit(0))
-    close_days = closes.select(
+    close_days = closes.where(F.col("trade_dt").isNotNull()).select(
         *GROUP,
         F.lit(1).alias("__kind"),
         F.struct(F.col("trade_dt").alias("dt"), F.col("last_pr").alias("pr")).alias("__close"),
@@ -164,24 +164,36 @@ def quote_trade_timeline(
 def fill_timeline(timeline: DataFrame, bucket_minutes: float = BUCKET_MINUTES) -> DataFrame:
     """Carry trade price, moving average and close forward along each day's series.
 
-    Rows of a ``(trade_dt, symbol, exchange)`` are ordered by ``event_tm``,
-    then trades before quotes, then ``event_seq_nb``; close rows come first.
-    Adds ``last_trade_pr``, ``last_mov_avg_pr`` and ``last_close_pr``.
+    Rows of a ``(trade_dt, symbol, exchange)`` are ordered by ``event_tm``
+    (NULL times last), then trades before quotes, then ``event_seq_nb``;
+    close rows come first.  Adds ``last_trade_pr``, ``last_mov_avg_pr`` and
+    ``last_close_pr``.
     """
     t = epoch_micros("event_tm")
-    bucket = F.when(F.col("__kind") == KIND_CLOSE, F.lit(FIRST_BUCKET)).otherwise(
-        time_bucket(t, minutes(bucket_minutes))
+    bucket = (
+        F.when(F.col("__kind") == KIND_CLOSE, F.lit(FIRST_BUCKET))
+        .when(t.isNull(), F.lit(LAST_BUCKET))
+        .otherwise(time_bucket(t, minutes(bucket_minutes)))
+    )
+    ordered = timeline.select(
+        "*",
+        (F.col("__kind") != KIND_CLOSE).cast("int").alias("__is_timed"),
+        F.col("event_tm").isNull().cast("int").alias("__untimed"),
     )
-    ordered = timeline.withColumn("__is_timed", (F.col("__kind") != KIND_CLOSE).cast("int"))
     return forward_fill(
         ordered,
         ["trade_pr", "mov_avg_pr", "close_pr"],
         GROUP,
-        ["__is_timed", "event_tm", "__kind", "event_seq_nb"],
+        ["__is_timed", "__untimed", "event_tm", "__kind", "event_seq_nb"],
         bucket,
     )
 
 
+def asof_trades(trades_ma: DataFrame) -> DataFrame:
+    """Trades that can match a quote: a known day and a known time."""
+    return trades_ma.where(F.col("trade_dt").isNotNull() & F.col("event_tm").isNotNull())
+
+
 def movement(price: str, close: str = "close_pr") -> Column:
     """Signed difference of a price from the close, DOUBLE; NULL without a close."""
     return (F.col(price).cast("double") - F.col(close)).cast("double")
@@ -198,7 +210,15 @@ def enrich_quotes(
     ``prior_close`` has ``trade_dt`` (the day it applies to), ``symbol``,
     ``exchange`` and ``close_pr``; None leaves movements NULL.
     """
-    filled = fill_timeline(quote_trade_timeline(quotes, trades_ma, prior_close), bucket_minutes)
+    if prior_close is not None:
+        prior_close = prior_close.where(F.col("trade_dt").isNotNull())
+    timeline = quote_trade_timeline(quotes, asof_trades(trades_ma), prior_close)
+    filled = fill_timeline(timeline, bucket_minutes)
+    # A quote without a time has no trade at or before it.
+    timed = F.col("event_tm").isNotNull()
+    filled = filled.withColumn("last_trade_pr", F.when(timed, F.col("last_trade_pr"))).withColumn(
+        "last_mov_avg_pr", F.when(timed, F.col("last_mov_avg_pr"))
+    )
     return filled.where(F.col("__kind") == KIND_QUOTE).select(
         "trade_dt",
         "symbol",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.parsing import field
-from tickline.operators.ingest import JSON_KEYS, json_record, parse_csv_lines, parse_json_lines
+from tickline.operators.ingest import JSON_KEYS, parse_csv_lines, parse_json_lines, with_json_record
 from tickline.schemas import COMMON_EVENT_COLUMNS
 
 FEEDS = ("csv", "json")
@@ -107,12 +107,15 @@ def json_as_csv(lines: DataFrame) -> DataFrame:
 
     Lines that are not one JSON object have no twin and are left out.
     """
-    rec = json_record(F.col("line"))
+    parsed = with_json_record(lines, "line", ("file_name", "line_no"))
+    rec = F.col("__rec")
     is_trade = rec["event_type"] == "T"
     trade = F.concat_ws(",", *[F.coalesce(rec[k], F.lit("")) for k in _CSV_TRADE_KEYS])
     quote = F.concat_ws(",", *[F.coalesce(rec[k], F.lit("")) for k in _CSV_QUOTE_KEYS])
     twin = F.when(rec.isNotNull(), F.when(F.coalesce(is_trade, F.lit(False)), trade).otherwise(quote))
-    return lines.select("file_name", "line_no", "line", twin.alias("twin")).where(F.col("twin").isNotNull())
+    return parsed.select("file_name", "line_no", F.col("__raw").alias("line"), twin.alias("twin")).where(
+        F.col("twin").isNotNull()
+    )
 
 
 def twin_parity(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:

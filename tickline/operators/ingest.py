@@ -131,8 +131,10 @@ def parse_csv_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str
     bid_size, ask_pr, ask_size); further fields are ignored.  Columns in
     ``keep`` (such as ``file_name`` and ``line_no``) are carried in front.
     """
-    line = F.col(line_col)
-    parts = F.split(line, ",", -1)
+    # Split once into its own projection; every field reads the array.
+    lines = lines.select(*keep, F.col(line_col).alias("__raw"), F.split(line_col, ",", -1).alias("__parts"))
+    line = F.col("__raw")
+    parts = F.col("__parts")
     v = {
         "trade_dt": parse_date(field(parts, 0)),
         "arrival_tm": parse_time(field(parts, 1)),
@@ -145,9 +147,9 @@ def parse_csv_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str
     }
     v["bid_pr"], v["bid_size"] = v["price"], v["size"]
     v["ask_pr"], v["ask_size"] = parse_price(field(parts, 9)), parse_long(field(parts, 10))
-    n = F.size(parts)
-    kind = _classify(field(parts, 2), {"T": n >= CSV_TRADE_FIELDS, "Q": n >= CSV_QUOTE_FIELDS}, v)
-    return _project(lines, line, kind, v, keep)
+    v["__type"] = field(parts, 2)
+    v["__n"] = F.size(parts)
+    return _project(lines, line, v, keep, {"T": CSV_TRADE_FIELDS, "Q": CSV_QUOTE_FIELDS})
 
 
 def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -159,8 +161,11 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[st
     ``bid_pr``, ``bid_size``, ``ask_pr`` and ``ask_size``.  A number may also
     be a JSON string holding it; extra keys are ignored.
     """
-    line = F.col(line_col)
-    rec = json_record(line)
+    # Parse once into its own projection (kept apart from the field
+    # projection, so the parser runs once per line, not once per field).
+    lines = with_json_record(lines, line_col, keep)
+    line = F.col("__raw")
+    rec = F.col("__rec")
     v = {
         "trade_dt": parse_date(rec["trade_dt"]),
         "arrival_tm": parse_time(rec["file_tm"]),
@@ -175,32 +180,52 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[st
         "ask_pr": parse_price(rec["ask_pr"]),
         "ask_size": parse_long(rec["ask_size"]),
     }
-    always = F.lit(True)
-    kind = _classify(rec["event_type"], {"T": always, "Q": always}, v)
-    return _project(lines, line, kind, v, keep)
+    v["__type"] = rec["event_type"]
+    return _project(lines, line, v, keep, None)
 
 
-def json_record(line: Column) -> Column:
-    """The line's JSON object as a struct of texts; NULL unless it is exactly one object.
+def json_records(line: Column) -> Column:
+    """The line parsed as the elements of a JSON array (it is wrapped in ``[`` ``]``).
 
-    The line is parsed wrapped in ``[`` ``]`` as an array, which makes the
-    parser reject text after the object; exactly one element is required.
+    Wrapping makes the parser reject text after the object, which it would
+    otherwise ignore.  Pass the result to ``single_record``.
     """
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(_JSON_RECORD), _JSON_OPTIONS)
-    one_object = line.rlike(_ONE_OBJECT) & (F.size(parsed) == 1)
-    return F.when(one_object, F.get(parsed, F.lit(0)))
-
-
-def _project(lines: DataFrame, line: Column, kind: Column, v: dict[str, Column], keep: Sequence[str]) -> DataFrame:
-    # Parse each value once into a struct, then lay out the wide event row.
-    parsed = lines.select(
-        *keep,
-        line.alias("__line"),
-        F.struct(*[c.alias(k) for k, c in v.items()]).alias("__v"),
-        kind.alias("__kind"),
-    )
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(_JSON_RECORD), _JSON_OPTIONS)
+
+
+def single_record(line: Column, records: Column) -> Column:
+    """The one JSON object of a line as a struct of texts; NULL unless it is exactly one object."""
+    one_object = line.rlike(_ONE_OBJECT) & (F.size(records) == 1)
+    return F.when(one_object, F.get(records, F.lit(0)))
+
+
+def with_json_record(lines: DataFrame, line_col: str, keep: Sequence[str], out: str = "__rec") -> DataFrame:
+    """``keep`` columns, the raw line as ``__raw`` and its parsed object as ``out``.
+
+    The parse is its own projection, so each line is parsed once.
+    """
+    arrays = lines.select(*keep, F.col(line_col).alias("__raw"), json_records(F.col(line_col)).alias("__arr"))
+    return arrays.select(*keep, "__raw", single_record(F.col("__raw"), F.col("__arr")).alias(out))
+
+
+def _project(
+    lines: DataFrame,
+    line: Column,
+    v: dict[str, Column],
+    keep: Sequence[str],
+    min_fields: dict[str, int] | None,
+) -> DataFrame:
+    # Each step is its own projection over materialised values, so every
+    # strict parse runs once per line even though the class test and the
+    # wide event row both read it.
+    parsed = lines.select(*keep, line.alias("__line"), F.struct(*[c.alias(k) for k, c in v.items()]).alias("__v"))
     vals = {k: F.col("__v")[k] for k in v}
-    return parsed.select(*keep, *_assemble(F.col("__kind"), vals, F.col("__line")))
+    if min_fields is None:
+        enough = {"T": F.lit(True), "Q": F.lit(True)}
+    else:
+        enough = {t: vals["__n"] >= n for t, n in min_fields.items()}
+    classified = parsed.select(*keep, "__line", "__v", _classify(vals["__type"], enough, vals).alias("__kind"))
+    return classified.select(*keep, *_assemble(F.col("__kind"), vals, F.col("__line")))
 
 
 def combine(*events: DataFrame) -> DataFrame:

@@ -33,8 +33,9 @@ from tickline.functions.timecols import epoch_micros, minutes, time_bucket
 # Default time-bucket width for splitting a series across tasks.
 BUCKET_MINUTES = 120
 
-# Bucket index for rows that must precede every timed row of their series.
+# Bucket indexes for rows placed before, or after, every timed row of a series.
 FIRST_BUCKET = -(2**62)
+LAST_BUCKET = 2**62
 
 
 def moving_average(
@@ -49,7 +50,8 @@ def moving_average(
     """Add ``out``: the mean of ``value`` over ``[time - width, time]`` per ``keys``.
 
     The mean is ``CAST(sum AS DOUBLE) / count`` with an exact decimal sum.
-    Rows with a NULL ``time`` get a NULL average.
+    Rows with a NULL ``time`` are peers of each other, as in a SQL range
+    frame: each gets the mean over the NULL-time rows of its ``keys``.
     """
     width = minutes(width_minutes)
     bucket = minutes(bucket_minutes)
@@ -73,7 +75,11 @@ def moving_average(
     v = F.col(value)
     total = F.sum(v).over(upto) - F.coalesce(F.sum(v).over(before), F.lit(0))
     count = F.count(v).over(upto) - F.coalesce(F.count(v).over(before), F.lit(0))
-    mean = F.when(F.col("__t").isNotNull(), total.cast("double") / count)
+    timed = total.cast("double") / count
+    # NULL-time rows all sit in the NULL bucket of their keys, and only there.
+    peers = Window.partitionBy(*keys, "__b")
+    untimed = F.sum(v).over(peers).cast("double") / F.count(v).over(peers)
+    mean = F.when(F.col("__t").isNotNull(), timed).otherwise(untimed)
     return (
         spread.select(*cols, "__home", "__b", mean.alias(out))
         .where(F.col("__b").eqNullSafe(F.col("__home")))

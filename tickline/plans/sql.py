@@ -79,7 +79,7 @@ WITH ma AS ({MOVING_AVG_30M_SQL})
 SELECT trade_dt, symbol, exchange, CAST(mov_avg_pr AS DOUBLE) AS last_pr
 FROM ma
 QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange
-                           ORDER BY event_tm DESC, event_seq_nb DESC) = 1
+                           ORDER BY event_tm DESC NULLS LAST, event_seq_nb DESC NULLS LAST) = 1
 """
 
 DAILY_CLOSE_LAST_TRADE_SQL = f"""
@@ -87,7 +87,7 @@ WITH ct AS ({CORRECTED_TRADES_SQL})
 SELECT trade_dt, symbol, exchange, CAST(trade_pr AS DOUBLE) AS last_pr
 FROM ct
 QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange
-                           ORDER BY event_tm DESC, event_seq_nb DESC) = 1
+                           ORDER BY event_tm DESC NULLS LAST, event_seq_nb DESC NULLS LAST) = 1
 """
 
 LAST_VALUE_FULL_FRAME_SQL = f"""
@@ -196,21 +196,20 @@ SELECT trade_dt, 'T', symbol, event_tm, CAST(NULL AS BIGINT), exchange,
 FROM ma
 """
 
-# Each timeline row with the last trade (itself for a trade) at or before it.
+# Each timeline row with the last trade (itself for a trade) at or before it,
+# in the order: time (unknown times last), trades before quotes, sequence.
 FORWARD_FILL_TIMELINE_SQL = f"""
 WITH cq AS ({CORRECTED_QUOTES_SQL}), ma AS ({MOVING_AVG_30M_SQL}),
 rows AS (
-  SELECT trade_dt, 'Q' AS rec_type, symbol, exchange, event_tm, event_seq_nb, 2 AS kind FROM cq
+  SELECT trade_dt, 'Q' AS rec_type, symbol, exchange, event_tm, event_seq_nb, 2 AS kind,
+         CAST(NULL AS DECIMAL(18,4)) AS trade_pr, CAST(NULL AS DOUBLE) AS mov_avg_pr FROM cq
   UNION ALL
-  SELECT trade_dt, 'T', symbol, exchange, event_tm, event_seq_nb, 1 FROM ma)
-SELECT r.trade_dt, r.rec_type, r.symbol, r.exchange, r.event_tm, r.event_seq_nb,
-       t.trade_pr AS last_trade_pr, t.mov_avg_pr AS last_mov_avg_pr
-FROM rows r
-LEFT JOIN ma t
-  ON t.trade_dt = r.trade_dt AND t.symbol = r.symbol AND t.exchange = r.exchange
- AND (t.event_tm < r.event_tm
-      OR (t.event_tm = r.event_tm AND (r.kind = 2 OR t.event_seq_nb <= r.event_seq_nb)))
-QUALIFY row_number() OVER (
-  PARTITION BY r.rec_type, r.trade_dt, r.symbol, r.exchange, r.event_tm, r.event_seq_nb
-  ORDER BY t.event_tm DESC NULLS LAST, t.event_seq_nb DESC NULLS LAST) = 1
+  SELECT trade_dt, 'T', symbol, exchange, event_tm, event_seq_nb, 1, trade_pr, mov_avg_pr FROM ma)
+SELECT trade_dt, rec_type, symbol, exchange, event_tm, event_seq_nb,
+       last_value(trade_pr IGNORE NULLS) OVER w AS last_trade_pr,
+       last_value(mov_avg_pr IGNORE NULLS) OVER w AS last_mov_avg_pr
+FROM rows
+WINDOW w AS (PARTITION BY trade_dt, symbol, exchange
+             ORDER BY event_tm ASC NULLS LAST, kind, event_seq_nb
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
