@@ -21,14 +21,16 @@ DISTINCT_SKETCH_LG_K = 14
 
 
 def _bar_aggregates() -> list:
-    position = F.struct("event_tm", "event_seq_nb")
+    # Trades without a time are never the open or the close of a bar that has timed trades.
+    first = F.struct(F.col("event_tm").isNull(), "event_tm", "event_seq_nb")
+    last = F.struct(F.col("event_tm").isNotNull(), "event_tm", "event_seq_nb")
     return [
         F.count(F.lit(1)).alias("trades"),
         F.sum("trade_size").cast("bigint").alias("volume"),
-        F.min_by("trade_pr", position).alias("open_pr"),
+        F.min_by("trade_pr", first).alias("open_pr"),
         F.max("trade_pr").alias("high_pr"),
         F.min("trade_pr").alias("low_pr"),
-        F.max_by("trade_pr", position).alias("close_pr"),
+        F.max_by("trade_pr", last).alias("close_pr"),
     ]
 
 

@@ -95,10 +95,14 @@ def read_corrected(spark: SparkSession, layout: Layout, days: Sequence[date] | N
     return stack_corrected(trades, quotes)
 
 
-def touched_days(events: DataFrame) -> list[date]:
-    """The trading days of the trade and quote rows in ``events`` (one small aggregate)."""
+def touched_days(events: DataFrame) -> list[date | None]:
+    """The trading days of the trade and quote rows in ``events`` (one small aggregate).
+
+    ``None`` stands for rows without a trading day, which are filed together.
+    """
     rows = good_records(events).select("trade_dt").distinct().collect()
-    return sorted(r.trade_dt for r in rows if r.trade_dt is not None)
+    days = [r.trade_dt for r in rows]
+    return sorted(d for d in days if d is not None) + ([None] if None in days else [])
 
 
 def upsert_corrections(spark: SparkSession, new_events: DataFrame, layout: Layout) -> None:
@@ -148,7 +152,10 @@ def run_analytics(
     if days is not None and prior == "calendar":
         from datetime import timedelta
 
-        trade_days = sorted(set(quote_days) | {d - timedelta(days=1) for d in quote_days})
+        known = [d for d in quote_days if d is not None]
+        trade_days = sorted(set(known) | {d - timedelta(days=1) for d in known})
+        if None in quote_days:
+            trade_days.append(None)
     trades = storage.read_daily_trades(spark, layout.trades, trade_days)
     quotes = storage.read_daily_quotes(spark, layout.quotes, quote_days).drop("quote_dt")
     ma = analytics.with_moving_average(trades)

@@ -213,3 +213,318 @@ WINDOW w AS (PARTITION BY trade_dt, symbol, exchange
              ORDER BY event_tm ASC NULLS LAST, kind, event_seq_nb
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+# --- Feed parsing -------------------------------------------------------------
+# Accepted value shapes, checked by DuckDB's own regular expressions and casts.
+_DATE_RE = r"\d{4}-\d{2}-\d{2}"
+_TIME_RE = r"\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+_INT_RE = r"[+-]?\d+"
+_PRICE_RE = r"[+-]?\d+(\.\d{1,4})?"
+
+
+def _fields_sql(feed: str, keep: list[str], where: str) -> str:
+    """Raw text of every field of every line, plus whether a trade or quote has enough fields."""
+    cols = ", ".join(keep + ["line"])
+    if feed == "csv":
+        return f"""
+  SELECT {cols}, f[3] AS s_type, f[1] AS s_trade_dt, f[2] AS s_file_tm, f[4] AS s_symbol,
+         f[5] AS s_event_tm, f[6] AS s_seq, f[7] AS s_exchange,
+         f[8] AS s_price, f[9] AS s_size, f[8] AS s_bid_pr, f[9] AS s_bid_size,
+         f[10] AS s_ask_pr, f[11] AS s_ask_size,
+         len(f) >= 9 AS enough_t, len(f) >= 11 AS enough_q
+  FROM (SELECT *, string_split(line, ',') AS f FROM csv_feed_lines {where})"""
+    keys = ["event_type", "trade_dt", "file_tm", "symbol", "event_tm", "event_seq_nb", "exchange",
+            "price", "size", "bid_pr", "bid_size", "ask_pr", "ask_size"]
+    names = ["s_type", "s_trade_dt", "s_file_tm", "s_symbol", "s_event_tm", "s_seq", "s_exchange",
+             "s_price", "s_size", "s_bid_pr", "s_bid_size", "s_ask_pr", "s_ask_size"]
+    picks = ",\n         ".join(f"CASE WHEN is_object THEN line->>'$.{k}' END AS {n}" for k, n in zip(keys, names))
+    return f"""
+  SELECT {cols}, {picks},
+         TRUE AS enough_t, TRUE AS enough_q
+  FROM (SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE FALSE END AS is_object
+        FROM json_feed_lines {where})"""
+
+
+def feed_events_sql(feed: str, keep: list[str] | None = None, where: str = "") -> str:
+    """The common event row of every line of one feed (``'csv'`` or ``'json'``)."""
+    keep = keep or []
+    front = "".join(f"{c}, " for c in keep)
+
+    def strict(col: str, shape: str, typ: str) -> str:
+        return f"CASE WHEN regexp_full_match({col}, '{shape}') THEN TRY_CAST({col} AS {typ}) END"
+
+    return f"""
+WITH fields AS ({_fields_sql(feed, keep, where)}),
+typed AS (
+  SELECT *,
+    {strict("s_trade_dt", _DATE_RE, "DATE")} AS v_trade_dt,
+    {strict("s_file_tm", _TIME_RE, "TIMESTAMP")} AS v_arrival_tm,
+    CASE WHEN length(s_symbol) > 0 THEN s_symbol END AS v_symbol,
+    {strict("s_event_tm", _TIME_RE, "TIMESTAMP")} AS v_event_tm,
+    {strict("s_seq", _INT_RE, "BIGINT")} AS v_seq,
+    CASE WHEN length(s_exchange) > 0 THEN s_exchange END AS v_exchange,
+    {strict("s_price", _PRICE_RE, "DECIMAL(18,4)")} AS v_price,
+    {strict("s_size", _INT_RE, "BIGINT")} AS v_size,
+    {strict("s_bid_pr", _PRICE_RE, "DECIMAL(18,4)")} AS v_bid_pr,
+    {strict("s_bid_size", _INT_RE, "BIGINT")} AS v_bid_size,
+    {strict("s_ask_pr", _PRICE_RE, "DECIMAL(18,4)")} AS v_ask_pr,
+    {strict("s_ask_size", _INT_RE, "BIGINT")} AS v_ask_size
+  FROM fields),
+cls AS (
+  SELECT *,
+    CASE WHEN coalesce(s_type = 'T' AND enough_t AND v_trade_dt IS NOT NULL AND v_arrival_tm IS NOT NULL
+                       AND v_symbol IS NOT NULL AND v_event_tm IS NOT NULL AND v_seq IS NOT NULL
+                       AND v_exchange IS NOT NULL AND v_price IS NOT NULL AND v_size IS NOT NULL, FALSE)
+         THEN 'T'
+         WHEN coalesce(s_type = 'Q' AND enough_q AND v_trade_dt IS NOT NULL AND v_arrival_tm IS NOT NULL
+                       AND v_symbol IS NOT NULL AND v_event_tm IS NOT NULL AND v_seq IS NOT NULL
+                       AND v_exchange IS NOT NULL AND v_bid_pr IS NOT NULL AND v_bid_size IS NOT NULL
+                       AND v_ask_pr IS NOT NULL AND v_ask_size IS NOT NULL, FALSE)
+         THEN 'Q' ELSE 'B' END AS k
+  FROM typed)
+SELECT {front}
+  CASE WHEN k <> 'B' THEN v_trade_dt END AS trade_dt,
+  k AS rec_type,
+  CASE WHEN k <> 'B' THEN v_symbol ELSE '' END AS symbol,
+  CASE WHEN k <> 'B' THEN v_exchange ELSE '' END AS exchange,
+  CASE WHEN k <> 'B' THEN v_event_tm END AS event_tm,
+  CASE WHEN k <> 'B' THEN v_seq ELSE 0 END AS event_seq_nb,
+  CASE WHEN k <> 'B' THEN v_arrival_tm END AS arrival_tm,
+  CAST(CASE WHEN k = 'T' THEN v_price ELSE 0 END AS DECIMAL(18,4)) AS trade_pr,
+  CAST(CASE WHEN k = 'T' THEN v_size ELSE 0 END AS BIGINT) AS trade_size,
+  CAST(CASE WHEN k = 'T' THEN v_price WHEN k = 'Q' THEN v_bid_pr ELSE 0 END AS DECIMAL(18,4)) AS bid_pr,
+  CAST(CASE WHEN k = 'T' THEN v_size WHEN k = 'Q' THEN v_bid_size ELSE 0 END AS BIGINT) AS bid_size,
+  CAST(CASE WHEN k = 'Q' THEN v_ask_pr ELSE 0 END AS DECIMAL(18,4)) AS ask_pr,
+  CAST(CASE WHEN k = 'Q' THEN v_ask_size ELSE 0 END AS BIGINT) AS ask_size,
+  k AS partition,
+  CASE WHEN k <> 'B' THEN '' ELSE line END AS errormsg
+FROM cls
+"""
+
+
+INGEST_CSV_FEED_SQL = feed_events_sql("csv")
+INGEST_JSON_FEED_SQL = feed_events_sql("json")
+INGESTION_JOB_SQL = f"SELECT * FROM ({INGEST_CSV_FEED_SQL})\nUNION ALL\nSELECT * FROM ({INGEST_JSON_FEED_SQL})"
+
+# Both feeds parsed, with feed, file and line number.
+PARSED_FEED_LINES_SQL = f"""
+SELECT 'csv' AS feed, * FROM ({feed_events_sql("csv", ["file_name", "line_no", "line"])})
+UNION ALL
+SELECT 'json' AS feed, * FROM ({feed_events_sql("json", ["file_name", "line_no", "line"])})
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT feed, file_name, line_no, line FROM ({PARSED_FEED_LINES_SQL}) WHERE partition = 'B'
+"""
+
+FEED_CLASS_COUNTS_SQL = f"""
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE partition = 'T') AS trades,
+       count(*) FILTER (WHERE partition = 'Q') AS quotes,
+       count(*) FILTER (WHERE partition = 'B') AS bad
+FROM ({PARSED_FEED_LINES_SQL})
+GROUP BY file_name
+"""
+
+PREVIEW_EVENTS_SQL = f"""
+SELECT * FROM ({feed_events_sql("csv", ["file_name", "line_no"], "WHERE line_no <= 5")})
+UNION ALL
+SELECT * FROM ({feed_events_sql("json", ["file_name", "line_no"], "WHERE line_no <= 5")})
+"""
+
+REPEATED_FEED_LINES_SQL = """
+WITH lines AS (
+  SELECT 'csv' AS feed, file_name, line FROM csv_feed_lines
+  UNION ALL
+  SELECT 'json', file_name, line FROM json_feed_lines)
+SELECT feed, line, count(*) AS copies, count(DISTINCT file_name) AS files
+FROM lines
+WHERE length(line) > 0
+GROUP BY feed, line
+HAVING count(*) >= 2
+"""
+
+SINK_EVENTS_BY_CLASS_SQL = f"""
+SELECT partition, count(*) AS rows FROM ({INGESTION_JOB_SQL}) GROUP BY partition
+"""
+
+BAD_RECORD_SUMMARY_SQL = f"""
+SELECT feed, regexp_extract(file_name, 'incoming/(\\d{{8}})/', 1) AS file_day,
+       count(*) AS lines,
+       count(*) FILTER (WHERE partition = 'B') AS bad,
+       CAST(coalesce(max(length(line)) FILTER (WHERE partition = 'B'), 0) AS INTEGER) AS max_bad_len
+FROM ({PARSED_FEED_LINES_SQL})
+GROUP BY ALL
+"""
+
+# --- End-of-day load ----------------------------------------------------------------
+
+SCAN_EVENT_CLASS_SQL = """
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, trade_pr, trade_size, bid_pr, bid_size
+FROM event_landing WHERE partition = 'T'
+"""
+
+COLLECT_VERSIONS_SQL = """
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb,
+       count(DISTINCT (arrival_tm, trade_pr, trade_size)) AS versions,
+       list_sort(list_distinct(list(arrival_tm))) AS arrival_tms,
+       list_sort(list_distinct(list(trade_pr))) AS prices,
+       list_sort(list_distinct(list(trade_size))) AS sizes
+FROM event_landing WHERE partition = 'T'
+GROUP BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+"""
+
+VERSION_CONFLICTS_SQL = """
+WITH e AS (
+  SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
+         CASE WHEN rec_type = 'T' THEN (trade_pr, trade_size, NULL, NULL)
+              ELSE (bid_pr, bid_size, ask_pr, ask_size) END AS payload,
+         max(arrival_tm) OVER (PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb) AS last_arrival
+  FROM event_landing WHERE rec_type IN ('T', 'Q'))
+SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
+       count(DISTINCT payload) AS payloads
+FROM e WHERE arrival_tm = last_arrival
+GROUP BY ALL
+HAVING count(DISTINCT payload) >= 2
+"""
+
+CORRECTION_SUMMARY_SQL = """
+WITH ev AS (
+  SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb,
+         count(DISTINCT arrival_tm) AS arrivals, count(*) AS n
+  FROM event_landing WHERE rec_type IN ('T', 'Q')
+  GROUP BY ALL)
+SELECT trade_dt, exchange, rec_type, count(*) AS events,
+       count(*) FILTER (WHERE arrivals >= 2) AS corrected,
+       sum(n) AS rows, max(arrivals) AS max_versions
+FROM ev GROUP BY trade_dt, exchange, rec_type
+"""
+
+BATCH_TRADE_DATES_SQL = """
+SELECT trade_dt, count(*) FILTER (WHERE rec_type = 'T') AS trades,
+       count(*) FILTER (WHERE rec_type = 'Q') AS quotes,
+       min(arrival_tm) AS first_arrival, max(arrival_tm) AS last_arrival
+FROM event_landing WHERE rec_type IN ('T', 'Q')
+GROUP BY trade_dt
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT trade_dt, exchange, count(*) AS events,
+       count(*) FILTER (WHERE CAST(arrival_tm AS DATE) > trade_dt) AS late,
+       CAST(coalesce(max(date_diff('day', trade_dt, CAST(arrival_tm AS DATE)))
+                     FILTER (WHERE CAST(arrival_tm AS DATE) > trade_dt), 0) AS INTEGER) AS max_days_late
+FROM event_landing WHERE rec_type IN ('T', 'Q')
+GROUP BY trade_dt, exchange
+"""
+
+TRADES_BY_ARRIVAL_RANK_SQL = """
+SELECT row_number() OVER (ORDER BY arrival_tm NULLS LAST, trade_dt NULLS LAST, symbol NULLS LAST,
+                                   exchange NULLS LAST, event_tm NULLS LAST, event_seq_nb NULLS LAST,
+                                   trade_pr NULLS LAST, trade_size NULLS LAST) AS rank,
+       trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, trade_pr, trade_size
+FROM event_landing WHERE partition = 'T'
+"""
+
+# Both corrected tables stacked, as the end-of-day load reads them back.
+EOD_LOAD_JOB_SQL = f"""
+SELECT 'T' AS rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, trade_pr, trade_size,
+       CAST(NULL AS DECIMAL(18,4)) AS bid_pr, CAST(NULL AS BIGINT) AS bid_size,
+       CAST(NULL AS DECIMAL(18,4)) AS ask_pr, CAST(NULL AS BIGINT) AS ask_size
+FROM ({CORRECTED_TRADES_SQL})
+UNION ALL
+SELECT 'Q', trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
+       CAST(NULL AS DECIMAL(18,4)), CAST(NULL AS BIGINT), bid_pr, bid_size, ask_pr, ask_size
+FROM ({CORRECTED_QUOTES_SQL})
+"""
+
+SINK_DAILY_TRADES_SQL = CORRECTED_TRADES_SQL
+
+SINK_DAILY_QUOTES_SQL = f"""
+SELECT *, trade_dt AS quote_dt FROM ({CORRECTED_QUOTES_SQL})
+"""
+
+SCAN_DAILY_PARTITION_SQL = f"""
+SELECT * FROM ({CORRECTED_TRADES_SQL}) WHERE trade_dt = DATE '2025-06-10'
+"""
+
+# --- Reports ----------------------------------------------------------------------
+
+DAILY_TRADE_BARS_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_dt, symbol, exchange ORDER BY event_tm NULLS LAST, event_seq_nb) AS first_n,
+            row_number() OVER (PARTITION BY trade_dt, symbol, exchange
+                               ORDER BY event_tm DESC NULLS LAST, event_seq_nb DESC) AS last_n
+  FROM ({CORRECTED_TRADES_SQL}))
+SELECT trade_dt, symbol, exchange, count(*) AS trades, CAST(sum(trade_size) AS BIGINT) AS volume,
+       max(trade_pr) FILTER (WHERE first_n = 1) AS open_pr, max(trade_pr) AS high_pr, min(trade_pr) AS low_pr,
+       max(trade_pr) FILTER (WHERE last_n = 1) AS close_pr
+FROM r GROUP BY trade_dt, symbol, exchange
+"""
+
+TRADE_BARS_30M_SQL = f"""
+WITH b AS (SELECT *, time_bucket(INTERVAL 30 MINUTES, event_tm) AS bar_start FROM ({CORRECTED_TRADES_SQL})),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_dt, symbol, exchange, bar_start
+                               ORDER BY event_tm, event_seq_nb) AS first_n,
+            row_number() OVER (PARTITION BY trade_dt, symbol, exchange, bar_start
+                               ORDER BY event_tm DESC NULLS LAST, event_seq_nb DESC) AS last_n
+  FROM b)
+SELECT trade_dt, symbol, exchange, bar_start, count(*) AS trades, CAST(sum(trade_size) AS BIGINT) AS volume,
+       max(trade_pr) FILTER (WHERE first_n = 1) AS open_pr, max(trade_pr) AS high_pr, min(trade_pr) AS low_pr,
+       max(trade_pr) FILTER (WHERE last_n = 1) AS close_pr
+FROM r GROUP BY trade_dt, symbol, exchange, bar_start
+"""
+
+QUOTE_SPREAD_STATS_SQL = f"""
+SELECT trade_dt, symbol, exchange, count(*) AS quotes,
+       avg(CAST(ask_pr - bid_pr AS DOUBLE)) AS avg_spread,
+       CAST(min(ask_pr - bid_pr) AS DECIMAL(18,4)) AS min_spread,
+       CAST(max(ask_pr - bid_pr) AS DECIMAL(18,4)) AS max_spread,
+       count(*) FILTER (WHERE bid_pr > ask_pr) AS crossed
+FROM ({CORRECTED_QUOTES_SQL})
+GROUP BY trade_dt, symbol, exchange
+"""
+
+SYMBOL_ACTIVITY_TOP10_SQL = f"""
+WITH c AS (
+  SELECT trade_dt, symbol, count(*) AS trades, CAST(sum(trade_size) AS BIGINT) AS volume
+  FROM ({CORRECTED_TRADES_SQL}) GROUP BY trade_dt, symbol),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY trade_dt ORDER BY trades DESC, symbol ASC) AS INTEGER) AS rank FROM c)
+SELECT trade_dt, rank, symbol, trades, volume FROM r WHERE rank <= 10
+"""
+
+
+# --- Whole flows ---------------------------------------------------------------------
+
+
+def over_events(query: str, events_sql: str) -> str:
+    """``query`` evaluated over ``events_sql`` in place of the landed event table."""
+    return query.replace("FROM event_landing", f"FROM ({events_sql}) AS landed")
+
+
+# Landed events plus the events parsed from both feeds, as one event table.
+LANDED_AND_FEED_EVENTS_SQL = f"""
+SELECT trade_dt, rec_type, symbol, exchange, event_tm, event_seq_nb, arrival_tm, trade_pr, trade_size,
+       bid_pr, bid_size, ask_pr, ask_size, partition, errormsg
+FROM event_landing
+UNION ALL
+SELECT * FROM ({INGESTION_JOB_SQL})
+"""
+
+UPSERT_LATE_CORRECTIONS_SQL = over_events(EOD_LOAD_JOB_SQL, LANDED_AND_FEED_EVENTS_SQL)
+
+DAILY_FULL_RUN_SQL = over_events(QUOTE_ANALYTICS_ALL_DAYS_SQL, LANDED_AND_FEED_EVENTS_SQL)
+
+# The report day reloaded from its arrivals before 18:00; other days as first loaded.
+RELOAD_DAY_REPLACE_SQL = f"""
+SELECT * FROM ({EOD_LOAD_JOB_SQL}) WHERE trade_dt IS DISTINCT FROM DATE '2025-06-10'
+UNION ALL
+SELECT * FROM ({over_events(EOD_LOAD_JOB_SQL, "SELECT * FROM event_landing WHERE trade_dt = DATE '2025-06-10' AND arrival_tm < TIMESTAMP '2025-06-10 18:00:00'")})
+"""
+
+SINK_QUOTE_ANALYTICS_SQL = f"""
+SELECT *, trade_dt AS date FROM ({QUOTE_ANALYTICS_ALL_DAYS_SQL})
+"""
+
+STAGE_CLOSE_TABLE_SQL = DAILY_CLOSE_SQL

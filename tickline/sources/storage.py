@@ -56,7 +56,11 @@ def read_partitioned(
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     if values is not None:
-        df = df.where(F.col(partition_col).isin(list(values)))
+        known = [v for v in values if v is not None]
+        keep = F.col(partition_col).isin(known)
+        if len(known) < len(list(values)):
+            keep = keep | F.col(partition_col).isNull()
+        df = df.where(keep)
     return df
 
 
