@@ -62,8 +62,14 @@ _JSON_OPTIONS = {
 # A JSON-lines record is one object: '{' first and '}' last, blanks aside.
 _ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 
-_ZERO_PRICE = F.lit(0).cast(PRICE)
-_ZERO_SIZE = F.lit(0).cast("bigint")
+
+
+def _zero_price() -> Column:
+    return F.lit(0).cast(PRICE)
+
+
+def _zero_size() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def _assemble(kind: Column, v: dict[str, Column], line: Column) -> list[Column]:
@@ -82,14 +88,14 @@ def _assemble(kind: Column, v: dict[str, Column], line: Column) -> list[Column]:
         F.when(good, v["symbol"]).otherwise(F.lit("")).alias("symbol"),
         F.when(good, v["exchange"]).otherwise(F.lit("")).alias("exchange"),
         F.when(good, v["event_tm"]).alias("event_tm"),
-        F.when(good, v["event_seq_nb"]).otherwise(_ZERO_SIZE).alias("event_seq_nb"),
+        F.when(good, v["event_seq_nb"]).otherwise(_zero_size()).alias("event_seq_nb"),
         F.when(good, v["arrival_tm"]).alias("arrival_tm"),
-        F.when(is_t, v["price"]).otherwise(_ZERO_PRICE).alias("trade_pr"),
-        F.when(is_t, v["size"]).otherwise(_ZERO_SIZE).alias("trade_size"),
-        F.when(is_t, v["price"]).when(is_q, v["bid_pr"]).otherwise(_ZERO_PRICE).alias("bid_pr"),
-        F.when(is_t, v["size"]).when(is_q, v["bid_size"]).otherwise(_ZERO_SIZE).alias("bid_size"),
-        F.when(is_q, v["ask_pr"]).otherwise(_ZERO_PRICE).alias("ask_pr"),
-        F.when(is_q, v["ask_size"]).otherwise(_ZERO_SIZE).alias("ask_size"),
+        F.when(is_t, v["price"]).otherwise(_zero_price()).alias("trade_pr"),
+        F.when(is_t, v["size"]).otherwise(_zero_size()).alias("trade_size"),
+        F.when(is_t, v["price"]).when(is_q, v["bid_pr"]).otherwise(_zero_price()).alias("bid_pr"),
+        F.when(is_t, v["size"]).when(is_q, v["bid_size"]).otherwise(_zero_size()).alias("bid_size"),
+        F.when(is_q, v["ask_pr"]).otherwise(_zero_price()).alias("ask_pr"),
+        F.when(is_q, v["ask_size"]).otherwise(_zero_size()).alias("ask_size"),
         kind.alias("partition"),
         F.when(good, F.lit("")).otherwise(line).alias("errormsg"),
     ]
