@@ -32,11 +32,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    jsc = spark.sparkContext._jsc.sc()
-    current = jsc.getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    """The checkpoint folder in use, else the one the session's settings name."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     value = spark.conf.get("spark.checkpoint.dir", None)
     return value or None
 
@@ -48,16 +47,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     ``spark.checkpoint.dir``; a machine-local temporary folder is only chosen
     for a ``local`` master, where every task runs on this machine.
     """
-    current = checkpoint_dir(spark)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickline-checkpoint-"))
+    else:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    folder = tempfile.mkdtemp(prefix="tickline-checkpoint-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return sc.getCheckpointDir()
 
 
 def work_root(spark: SparkSession) -> str:
