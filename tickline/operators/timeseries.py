@@ -102,19 +102,21 @@ def forward_fill(
     on physical order.  ``bucket`` assigns each row a time bucket whose order
     agrees with ``order``.
 
-    Plan: one shuffle on ``(keys, bucket)`` for the running fill; the
-    per-bucket summary is aggregated on that same partitioning, shuffled by
-    ``keys`` (one row per bucket) for the carry, and joined back on
-    ``(keys, bucket)``, so only the small side moves again.
+    Plan: one shuffle of the rows on ``(keys, bucket)`` for the running
+    fill.  The last non-NULL value of each bucket is an aggregate with
+    map-side partial results, so only one small row per bucket and task is
+    shuffled for it; a window over those rows (partitioned by ``keys``)
+    carries values across buckets, and the result is joined back on
+    ``(keys, bucket)`` (broadcast when small), so the large side moves once.
     """
     x = df.withColumn("__b", bucket)
     running = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = x.select("*", *[F.last(c, ignorenulls=True).over(running).alias(f"__l_{c}") for c in cols])
 
-    # The value at the end of a bucket is the running value of its last row.
+    # Last non-NULL value of each column in each bucket, by the row order.
     position = F.struct(*[F.col(c) for c in order])
-    summary = local.groupBy(*keys, "__b").agg(
-        *[F.max_by(F.col(f"__l_{c}"), position).alias(f"__s_{c}") for c in cols]
+    summary = x.groupBy(*keys, "__b").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), position)).alias(f"__s_{c}") for c in cols]
     )
     earlier = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
