@@ -65,6 +65,8 @@ CASES = [
     (reports.trade_bars_30m, sql.TRADE_BARS_30M_SQL, ()),
     (reports.quote_spread_stats, sql.QUOTE_SPREAD_STATS_SQL, ("avg_spread",)),
     (reports.symbol_activity_top10, sql.SYMBOL_ACTIVITY_TOP10_SQL, ()),
+    (enrichment.spread_at_trade, sql.SPREAD_AT_TRADE_SQL, ()),
+    (enrichment.intraday_vwap_30m, sql.INTRADAY_VWAP_30M_SQL, ("vwap_30m",)),
     (streams.streaming_ingestion, sql.INGESTION_JOB_SQL, ()),
     (streams.streaming_eod_dedupe, sql.CORRECTED_TRADES_SQL, ()),
     (streams.streaming_trade_bars_30m, sql.TRADE_BARS_30M_SQL, ()),

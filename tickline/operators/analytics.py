@@ -276,8 +276,63 @@ def attach_close_by_symbol(quotes: DataFrame, prior_close: DataFrame) -> DataFra
     )
 
 
+def prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_minutes: float = BUCKET_MINUTES) -> DataFrame:
+    """Each trade with the last quote of its day, symbol and exchange at or before it.
+
+    A quote at the same instant as a trade counts (quotes order before trades
+    at one instant).  Adds ``bid_pr``, ``ask_pr``, the quoted ``spread`` and
+    ``side``: ``'B'`` above the quote midpoint (buyer-initiated), ``'S'`` below,
+    ``'M'`` at it, NULL without a quote.  Rows without a time or day match
+    nothing.
+    """
+    price_null = F.lit(None).cast(PRICE)
+    timed = F.col("trade_dt").isNotNull() & F.col("event_tm").isNotNull()
+    t = trades.select(
+        *GROUP,
+        "event_tm",
+        "event_seq_nb",
+        "trade_pr",
+        "trade_size",
+        price_null.alias("bid_pr"),
+        price_null.alias("ask_pr"),
+        F.lit(1).alias("__kind"),
+    )
+    q = quotes.where(timed).select(
+        *GROUP,
+        "event_tm",
+        "event_seq_nb",
+        price_null.alias("trade_pr"),
+        F.lit(None).cast("bigint").alias("trade_size"),
+        "bid_pr",
+        "ask_pr",
+        F.lit(0).alias("__kind"),
+    )
+    rows = t.unionByName(q).withColumn("__untimed", F.col("event_tm").isNull().cast("int"))
+    micros = epoch_micros("event_tm")
+    bucket = F.when(micros.isNull(), F.lit(LAST_BUCKET)).otherwise(time_bucket(micros, minutes(bucket_minutes)))
+    order = ["__untimed", "event_tm", "__kind", "event_seq_nb"]
+    filled = forward_fill(rows, ["bid_pr", "ask_pr"], GROUP, order, bucket)
+    bid = F.when(F.col("event_tm").isNotNull(), F.col("last_bid_pr"))
+    ask = F.when(F.col("event_tm").isNotNull(), F.col("last_ask_pr"))
+    twice_mid = bid + ask
+    doubled = F.col("trade_pr") * 2
+    side = F.when(doubled > twice_mid, "B").when(doubled < twice_mid, "S").when(doubled == twice_mid, "M")
+    return filled.where(F.col("__kind") == 1).select(
+        *GROUP,
+        "event_tm",
+        "event_seq_nb",
+        "trade_pr",
+        "trade_size",
+        bid.alias("bid_pr"),
+        ask.alias("ask_pr"),
+        (ask - bid).cast(PRICE).alias("spread"),
+        side.alias("side"),
+    )
+
+
 __all__ = [
     "QUOTE_ANALYTICS_COLUMNS",
+    "prevailing_quote",
     "attach_close",
     "attach_close_by_symbol",
     "daily_close",

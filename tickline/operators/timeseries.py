@@ -46,10 +46,12 @@ def moving_average(
     width_minutes: float = 30,
     bucket_minutes: float = BUCKET_MINUTES,
     out: str = "mov_avg_pr",
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the mean of ``value`` over ``[time - width, time]`` per ``keys``.
 
-    The mean is ``CAST(sum AS DOUBLE) / count`` with an exact decimal sum.
+    The mean is ``CAST(sum AS DOUBLE) / count`` with an exact decimal sum;
+    with ``weight`` it is ``CAST(sum(value * weight) AS DOUBLE) / sum(weight)``.
     Rows with a NULL ``time`` are peers of each other, as in a SQL range
     frame: each gets the mean over the NULL-time rows of its ``keys``.
     """
@@ -72,13 +74,19 @@ def moving_average(
     w = Window.partitionBy(*keys, "__b").orderBy("__t")
     upto = w.rangeBetween(Window.unboundedPreceding, 0)
     before = w.rangeBetween(Window.unboundedPreceding, -(width + 1))
-    v = F.col(value)
+    if weight is None:
+        v = F.col(value)
+        n = F.count(v)
+        n_over = [n.over(upto), F.count(v).over(before), F.count(v)]
+    else:
+        v = F.col(value) * F.col(weight)
+        n_over = [F.sum(weight).over(upto), F.sum(weight).over(before), F.sum(weight)]
     total = F.sum(v).over(upto) - F.coalesce(F.sum(v).over(before), F.lit(0))
-    count = F.count(v).over(upto) - F.coalesce(F.count(v).over(before), F.lit(0))
+    count = n_over[0] - F.coalesce(n_over[1], F.lit(0))
     timed = total.cast("double") / count
     # NULL-time rows all sit in the NULL bucket of their keys, and only there.
     peers = Window.partitionBy(*keys, "__b")
-    untimed = F.sum(v).over(peers).cast("double") / F.count(v).over(peers)
+    untimed = F.sum(v).over(peers).cast("double") / n_over[2].over(peers)
     mean = F.when(F.col("__t").isNotNull(), timed).otherwise(untimed)
     return (
         spread.select(*cols, "__home", "__b", mean.alias(out))

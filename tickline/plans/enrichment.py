@@ -204,3 +204,21 @@ def stage_close_table(spark: SparkSession, root: str) -> DataFrame:
     closes = daily_close(spark, root).select("trade_dt", "symbol", "exchange", "last_pr")
     path = run_folder(spark, "daily_close_table")
     return storage.stage_table(closes, "daily_close", path)
+
+
+def spread_at_trade(spark: SparkSession, root: str) -> DataFrame:
+    """Every corrected trade with the prevailing quote, its spread and the trade's side."""
+    return analytics.prevailing_quote(corrected_trades(spark, root), corrected_quotes(spark, root))
+
+
+def intraday_vwap_30m(spark: SparkSession, root: str) -> DataFrame:
+    """Every corrected trade with the volume-weighted price of its symbol over the last 30 minutes.
+
+    Pooled across exchanges like the moving average; ``vwap_30m`` is
+    ``sum(trade_pr * trade_size) / sum(trade_size)`` over ``[t - 30 min, t]``.
+    """
+    from tickline.operators.timeseries import moving_average
+
+    trades = corrected_trades(spark, root)
+    vwap = moving_average(trades, "trade_pr", ["trade_dt", "symbol"], "event_tm", out="vwap_30m", weight="trade_size")
+    return vwap.select(*KEY, "trade_pr", "trade_size", "vwap_30m")

@@ -528,3 +528,33 @@ SELECT *, trade_dt AS date FROM ({QUOTE_ANALYTICS_ALL_DAYS_SQL})
 """
 
 STAGE_CLOSE_TABLE_SQL = DAILY_CLOSE_SQL
+
+# --- Added analyses ---------------------------------------------------------------------
+
+# Each corrected trade with the last quote at or before it and the trade's side of the midpoint.
+SPREAD_AT_TRADE_SQL = f"""
+WITH ct AS ({CORRECTED_TRADES_SQL}), cq AS ({CORRECTED_QUOTES_SQL}),
+m AS (
+  SELECT t.trade_dt, t.symbol, t.exchange, t.event_tm, t.event_seq_nb, t.trade_pr, t.trade_size,
+         q.bid_pr, q.ask_pr
+  FROM ct t
+  LEFT JOIN cq q
+    ON q.trade_dt = t.trade_dt AND q.symbol = t.symbol AND q.exchange = t.exchange AND q.event_tm <= t.event_tm
+  QUALIFY row_number() OVER (
+    PARTITION BY t.trade_dt, t.symbol, t.exchange, t.event_tm, t.event_seq_nb
+    ORDER BY q.event_tm DESC NULLS LAST, q.event_seq_nb DESC NULLS LAST) = 1)
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_pr, trade_size, bid_pr, ask_pr,
+       CAST(ask_pr - bid_pr AS DECIMAL(18,4)) AS spread,
+       CASE WHEN 2 * trade_pr > bid_pr + ask_pr THEN 'B'
+            WHEN 2 * trade_pr < bid_pr + ask_pr THEN 'S'
+            WHEN 2 * trade_pr = bid_pr + ask_pr THEN 'M' END AS side
+FROM m
+"""
+
+INTRADAY_VWAP_30M_SQL = f"""
+WITH ct AS ({CORRECTED_TRADES_SQL})
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_pr, trade_size,
+       CAST(sum(trade_pr * trade_size) OVER w AS DOUBLE) / sum(trade_size) OVER w AS vwap_30m
+FROM ct
+WINDOW w AS {_frame("trade_dt, symbol")}
+"""
