@@ -152,3 +152,22 @@ def test_spread_quantiles_rank_error(spark, small_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_csv_and_json_twins_parse_alike(spark, small_dir, odd_dir):
+    from tickline.plans.ingestion import csv_json_parity
+
+    for root in (small_dir, odd_dir):
+        rows = csv_json_parity(spark, root).collect()
+        assert rows and all(r.different == 0 for r in rows)
+        csv_lines = spark.read.parquet(f"{root}/csv_feed_lines.parquet").count()
+        assert sum(r.lines for r in rows if r.feed == "csv") == csv_lines
+
+
+def test_sql_over_named_results_binds_values(spark, small_dir):
+    from tickline.sources.views import query
+
+    trades = corrections.correct_trades(event_landing(spark, small_dir))
+    day = date(2025, 6, 10)
+    via_sql = query(spark, "SELECT * FROM {t} WHERE trade_dt = :day", {"day": day}, t=trades)
+    assert _rows(via_sql) == _rows(trades.where(F.col("trade_dt") == day))

@@ -18,7 +18,7 @@ from tickline.operators import analytics
 from tickline.plans.common import REPORT_DAY, corrected_quotes, corrected_trades, on_days, trades_with_average
 from tickline.schemas import GROUP, KEY, QUOTE_ANALYTICS_COLUMNS
 from tickline.session import run_folder
-from tickline.sources import storage
+from tickline.sources import storage, views
 
 
 def moving_avg_30m(spark: SparkSession, root: str) -> DataFrame:
@@ -149,8 +149,14 @@ def enriched_quotes_of_day(spark: SparkSession, root: str, day: date) -> tuple[D
     before, filed under ``day``.
     """
     before = day - timedelta(days=1)
-    trades = on_days(corrected_trades(spark, root), before, day)
-    quotes = on_days(corrected_quotes(spark, root), day)
+    days = {"day": day, "before": before}
+    trades = views.query(
+        spark,
+        "SELECT * FROM {trades} WHERE trade_dt = :day OR trade_dt = :before",
+        days,
+        trades=corrected_trades(spark, root),
+    )
+    quotes = views.query(spark, "SELECT * FROM {quotes} WHERE trade_dt = :day", days, quotes=corrected_quotes(spark, root))
     ma = analytics.with_moving_average(trades)
     close = analytics.next_day_close(analytics.daily_close(on_days(ma, before)))
     return analytics.enrich_quotes(quotes, on_days(ma, day), close), close

@@ -1,5 +1,5 @@
-"""Sources and sinks: named tables, raw text files and partitioned Parquet folders."""
+"""Sources and sinks: named tables, raw text files, partitioned Parquet folders and SQL over named results."""
 
-from tickline.sources import storage, tables, text
+from tickline.sources import storage, tables, text, views
 
-__all__ = ["storage", "tables", "text"]
+__all__ = ["storage", "tables", "text", "views"]
