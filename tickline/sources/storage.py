@@ -23,12 +23,16 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str =
     """Write ``df`` as Parquet under ``path`` partitioned by ``partition_col``.
 
     ``mode="dynamic"`` replaces only the partitions present in ``df``;
-    ``mode="replace"`` replaces the whole folder.  Rows are clustered by the
-    partition value first, so each task writes few files per partition.
+    ``mode="replace"`` replaces the whole folder.
+
+    Rows are rebalanced on the partition value first: adaptive execution
+    gathers each value's rows into few tasks (splitting a heavy value into
+    several advisory-sized tasks), so each day or class is written as a few
+    large files rather than one small file per upstream task.
     """
     overwrite_mode = "dynamic" if mode == "dynamic" else "static"
     (
-        df.sortWithinPartitions(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite_mode)
         .partitionBy(partition_col)
