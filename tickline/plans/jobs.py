@@ -16,14 +16,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickline.operators import analytics, corrections
 from tickline.operators.ingest import combine, good_records, parse_csv_lines, parse_json_lines
-from tickline.schemas import CORRECTED_EVENT_COLUMNS, GROUP, KEY, QUOTE_ANALYTICS_COLUMNS
+from tickline.schemas import (
+    CORRECTED_EVENT_COLUMNS,
+    CORRECTED_TRADE,
+    CORRECTED_TRADE_COLUMNS,
+    GROUP,
+    KEY,
+    QUOTE_ANALYTICS_COLUMNS,
+)
 from tickline.session import configure
 from tickline.sources import storage
 
 
+# Corrected trades with their pooled 30-minute moving average, as staged.
+MOVING_AVERAGE_SCHEMA = T.StructType(CORRECTED_TRADE.fields + [T.StructField("mov_avg_pr", T.DoubleType())])
+
+
 @dataclass(frozen=True)
 class Layout:
     """Folders of one deployment: events, corrected trades and quotes, analytics."""
@@ -46,6 +58,10 @@ class Layout:
     def analytics(self) -> str:
         return f"{self.root}/quote-trade-analytical"
 
+    @property
+    def moving_averages(self) -> str:
+        return f"{self.root}/trade-moving-avg"
+
 
 def parse_feeds(csv_lines: DataFrame | None, json_lines: DataFrame | None) -> DataFrame:
     """Both raw feeds parsed into one common event table (one row per line)."""
@@ -158,7 +174,12 @@ def run_analytics(
             trade_days.append(None)
     trades = storage.read_daily_trades(spark, layout.trades, trade_days)
     quotes = storage.read_daily_quotes(spark, layout.quotes, quote_days).drop("quote_dt")
-    ma = analytics.with_moving_average(trades)
+    # Stage the trades with their moving average once; the closes and the
+    # quote timeline both read the staged days instead of recomputing them.
+    storage.write_partitioned(analytics.with_moving_average(trades), layout.moving_averages, "trade_dt")
+    ma = storage.read_partitioned(
+        spark, layout.moving_averages, MOVING_AVERAGE_SCHEMA, "trade_dt", T.DateType(), trade_days
+    ).select(*CORRECTED_TRADE_COLUMNS, "mov_avg_pr")
     closes = analytics.daily_close(ma)
     if prior == "calendar":
         close = analytics.next_day_close(closes)
