@@ -219,7 +219,7 @@ def run_daily(
 
 
 __all__ = [
-    "KEY",
+    "MOVING_AVERAGE_SCHEMA",
     "Layout",
     "parse_feeds",
     "read_corrected",

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +74,15 @@ class MaintainedTables:
         spark = batch.sparkSession
         configure(spark)
         ensure_checkpoint_dir(spark)
-        events = batch.where(F.col("partition").isin("T", "Q")).checkpoint(eager=True)
+        # The batch is read by several actions; it is deterministic (fixed
+        # files), so keeping it cached is enough, with its lineage as backup.
+        events = batch.where(F.col("partition").isin("T", "Q")).persist()
+        try:
+            self._merge(spark, events)
+        finally:
+            events.unpersist()
+
+    def _merge(self, spark: SparkSession, events: DataFrame) -> None:
         days = touched_days(events)
         if not days:
             return
@@ -147,5 +154,4 @@ __all__ = [
     "run_to_end",
     "start_corrections",
     "start_ingestion",
-    "timedelta",
 ]
