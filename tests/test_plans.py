@@ -63,3 +63,20 @@ def test_daily_job_reads_only_its_days(spark, small_dir):
 def test_preview_reads_only_first_lines(spark, small_dir):
     plan = _plan(ingestion.preview_events(spark, small_dir))
     assert "LessThanOrEqual(line_no,5)" in plan
+
+
+def test_close_join_is_broadcast_at_run_time(spark, small_dir):
+    df = enrichment.join_prior_close(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    final = _plan(df)
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+
+
+def test_daily_folders_prune_partitions(spark, small_dir, tmp_path):
+    from tickline.plans.common import corrected_trades
+    from tickline.sources import storage
+
+    out = str(tmp_path / "trade")
+    storage.write_daily_trades(corrected_trades(spark, small_dir), out)
+    plan = _plan(storage.read_daily_trades(spark, out, [date(2025, 6, 10)]))
+    assert "PartitionFilters: [isnotnull(trade_dt" in plan and "2025-06-10" in plan
