@@ -142,11 +142,14 @@ def quote_analytics_prior_trading_day(spark: SparkSession, root: str) -> DataFra
     return enriched_quotes(spark, root, prior="trading")
 
 
-def enriched_quotes_of_day(spark: SparkSession, root: str, day: date) -> tuple[DataFrame, DataFrame]:
+def enriched_quotes_of_day(
+    spark: SparkSession, root: str, day: date, with_close: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Enriched quotes of ``day`` and the prior-day closes, reading only ``day`` and the day before.
 
     Returns ``(enriched, closes)``: ``closes`` are those of the calendar day
-    before, filed under ``day``.
+    before, filed under ``day``.  With ``with_close=False`` the movements are
+    left NULL (the closes are still returned).
     """
     before = day - timedelta(days=1)
     days = {"day": day, "before": before}
@@ -159,7 +162,8 @@ def enriched_quotes_of_day(spark: SparkSession, root: str, day: date) -> tuple[D
     quotes = views.query(spark, "SELECT * FROM {quotes} WHERE trade_dt = :day", days, quotes=corrected_quotes(spark, root))
     ma = analytics.with_moving_average(trades)
     close = analytics.next_day_close(analytics.daily_close(on_days(ma, before)))
-    return analytics.enrich_quotes(quotes, on_days(ma, day), close), close
+    enriched = analytics.enrich_quotes(quotes, on_days(ma, day), close if with_close else None)
+    return enriched, close
 
 
 def quote_analytics_of_day(spark: SparkSession, root: str, day: date, out: str) -> DataFrame:
@@ -182,14 +186,10 @@ def quote_analytics(spark: SparkSession, root: str) -> DataFrame:
 
 def quote_analytics_symbol_join(spark: SparkSession, root: str) -> DataFrame:
     """The report day's enrichment with the close joined on symbol only, as originally written."""
-    day = REPORT_DAY
-    before = day - timedelta(days=1)
-    trades = on_days(corrected_trades(spark, root), before, day)
-    quotes = on_days(corrected_quotes(spark, root), day)
-    ma = analytics.with_moving_average(trades)
-    close = analytics.next_day_close(analytics.daily_close(on_days(ma, before)))
-    asof = analytics.enrich_quotes(quotes, on_days(ma, day), None).drop("bid_pr_mv", "ask_pr_mv")
-    joined = asof.join(close.select("trade_dt", "symbol", "close_pr"), ["trade_dt", "symbol"], "left")
+    asof, close = enriched_quotes_of_day(spark, root, REPORT_DAY, with_close=False)
+    joined = asof.drop("bid_pr_mv", "ask_pr_mv").join(
+        close.select("trade_dt", "symbol", "close_pr"), ["trade_dt", "symbol"], "left"
+    )
     return joined.select(
         *QUOTE_ANALYTICS_COLUMNS[:11],
         analytics.movement("bid_pr").alias("bid_pr_mv"),
