@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import analytics, corrections
-from tickline.session import configure
+from tickline.session import configure, run_folder
 from tickline.sources.tables import event_landing
 
 # The day reported by the single-day queries.
@@ -36,3 +36,18 @@ def trades_with_average(spark: SparkSession, root: str, pooled: bool = True) ->
 def on_days(df: DataFrame, *days: date) -> DataFrame:
     """Rows of the given trading days; the filter reaches the Parquet scan."""
     return df.where(F.col("trade_dt").isin(list(days)))
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared work folder and read back.
+
+    Used where one intermediate (corrected trades with their averages,
+    corrected quotes) feeds several branches of a plan: each branch then
+    scans the written table, with column pruning, instead of recomputing the
+    windows behind it, and the lineage is cut at a copy that survives the
+    loss of an executor.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "staged")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import analytics
-from tickline.plans.common import REPORT_DAY, corrected_quotes, corrected_trades, on_days, trades_with_average
+from tickline.plans.common import REPORT_DAY, corrected_quotes, corrected_trades, on_days, staged, trades_with_average
 from tickline.schemas import GROUP, KEY, QUOTE_ANALYTICS_COLUMNS
 from tickline.session import run_folder
 from tickline.sources import storage, views
@@ -45,7 +45,7 @@ def daily_close_last_trade(spark: SparkSession, root: str) -> DataFrame:
 
 def last_value_full_frame(spark: SparkSession, root: str) -> DataFrame:
     """Every corrected trade with the final moving average of its day, symbol and exchange."""
-    ma = trades_with_average(spark, root)
+    ma = staged(trades_with_average(spark, root))
     closes = analytics.daily_close(ma).withColumnRenamed("last_pr", "day_last_mov_avg")
     return ma.join(closes, GROUP).select(*KEY, "mov_avg_pr", "day_last_mov_avg")
 
@@ -73,8 +73,8 @@ def union_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def forward_fill_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Every timeline row with the last trade price and average at or before it."""
-    timeline = analytics.quote_trade_timeline(corrected_quotes(spark, root), trades_with_average(spark, root))
-    filled = analytics.fill_timeline(timeline)
+    quotes, ma = staged(corrected_quotes(spark, root)), staged(trades_with_average(spark, root))
+    filled = analytics.fill_timeline(analytics.quote_trade_timeline(quotes, ma))
     return filled.select(
         "trade_dt",
         "rec_type",
@@ -89,7 +89,8 @@ def forward_fill_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def asof_quote_trade(spark: SparkSession, root: str) -> DataFrame:
     """Every corrected quote with the last trade at or before it on its venue and day."""
-    enriched = analytics.enrich_quotes(corrected_quotes(spark, root), trades_with_average(spark, root), None)
+    quotes, ma = staged(corrected_quotes(spark, root)), staged(trades_with_average(spark, root))
+    enriched = analytics.enrich_quotes(quotes, ma, None)
     return enriched.select(*QUOTE_ANALYTICS_COLUMNS[:11])
 
 
@@ -118,8 +119,8 @@ def enriched_quotes(spark: SparkSession, root: str, prior: str = "calendar") ->
     close (so Mondays have none); ``prior="trading"`` from the latest earlier
     day with trades.
     """
-    quotes = corrected_quotes(spark, root)
-    ma = trades_with_average(spark, root)
+    quotes = staged(corrected_quotes(spark, root))
+    ma = staged(trades_with_average(spark, root))
     closes = analytics.daily_close(ma)
     if prior == "calendar":
         close = analytics.next_day_close(closes)
@@ -160,7 +161,8 @@ def enriched_quotes_of_day(
         trades=corrected_trades(spark, root),
     )
     quotes = views.query(spark, "SELECT * FROM {quotes} WHERE trade_dt = :day", days, quotes=corrected_quotes(spark, root))
-    ma = analytics.with_moving_average(trades)
+    ma = staged(analytics.with_moving_average(trades))
+    quotes = staged(quotes)
     close = analytics.next_day_close(analytics.daily_close(on_days(ma, before)))
     enriched = analytics.enrich_quotes(quotes, on_days(ma, day), close if with_close else None)
     return enriched, close
@@ -214,7 +216,8 @@ def stage_close_table(spark: SparkSession, root: str) -> DataFrame:
 
 def spread_at_trade(spark: SparkSession, root: str) -> DataFrame:
     """Every corrected trade with the prevailing quote, its spread and the trade's side."""
-    return analytics.prevailing_quote(corrected_trades(spark, root), corrected_quotes(spark, root))
+    trades, quotes = staged(corrected_trades(spark, root)), staged(corrected_quotes(spark, root))
+    return analytics.prevailing_quote(trades, quotes)
 
 
 def intraday_vwap_30m(spark: SparkSession, root: str) -> DataFrame:
