@@ -257,7 +257,7 @@ def attach_close(quotes: DataFrame, prior_close: DataFrame) -> DataFrame:
 
 
 def attach_close_by_symbol(quotes: DataFrame, prior_close: DataFrame) -> DataFrame:
-    """The close join on ``(trade_dt, symbol)`` only, as the original job wrote it.
+    """The close join on ``(trade_dt, symbol)`` only, ignoring the exchange.
 
     A quote repeats once per exchange having a close for its symbol; a quote
     without any close appears once with NULLs.

@@ -121,7 +121,7 @@ def json_as_csv(lines: DataFrame) -> DataFrame:
 def twin_parity(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
     """Parse every line and its twin in the other format and compare the events.
 
-    One row per source feed and class of the original parse: ``lines``,
+    One row per source feed and class of the line's own parse: ``lines``,
     ``same`` (the twin parses to the identical event, ``errormsg`` aside) and
     ``different``.
     """

@@ -187,7 +187,7 @@ def quote_analytics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quote_analytics_symbol_join(spark: SparkSession, root: str) -> DataFrame:
-    """The report day's enrichment with the close joined on symbol only, as originally written."""
+    """The report day's enrichment with the close joined on symbol only (a quote repeats per exchange with a close)."""
     asof, close = enriched_quotes_of_day(spark, root, REPORT_DAY, with_close=False)
     joined = asof.drop("bid_pr_mv", "ask_pr_mv").join(
         close.select("trade_dt", "symbol", "close_pr"), ["trade_dt", "symbol"], "left"
