@@ -165,3 +165,34 @@ def test_pipeline_end_to_end_and_rerun(spark, tmp_path):
     assert sorted(map(tuple, read_corrected(spark, layout).collect()), key=repr) == first
     again = run_analytics(spark, layout, [date(2020, 8, 6)])
     assert again.count() == 5
+
+
+def test_day_without_trades_and_empty_inputs(spark, events):
+    quotes = corrections.correct_quotes(events)
+    trades = corrections.correct_trades(events)
+    no_trades = trades.where(F.lit(False))
+    ma = analytics.with_moving_average(no_trades)
+    enriched = analytics.enrich_quotes(quotes, ma, analytics.next_day_close(analytics.daily_close(ma)))
+    rows = enriched.collect()
+    assert len(rows) == quotes.count()
+    assert all(r.last_trade_pr is None and r.bid_pr_mv is None for r in rows)
+    empty = analytics.enrich_quotes(quotes.where(F.lit(False)), analytics.with_moving_average(trades), None)
+    assert empty.count() == 0 and len(empty.columns) == 13
+
+
+def test_trade_without_time_matches_nothing(spark):
+    # Made-up rows: one timed quote, one timed trade, one trade with an unknown time.
+    quotes = spark.createDataFrame(
+        [(date(2025, 1, 2), "XYZ", "A", datetime(2025, 1, 2, 10, 0), 3, Decimal(1), 1, Decimal(2), 1)],
+        "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb bigint, "
+        "bid_pr decimal(18,4), bid_size bigint, ask_pr decimal(18,4), ask_size bigint",
+    )
+    trades = spark.createDataFrame(
+        [
+            (date(2025, 1, 2), "XYZ", "A", datetime(2025, 1, 2, 9, 0), 1, Decimal(5)),
+            (date(2025, 1, 2), "XYZ", "A", None, 2, Decimal(9)),
+        ],
+        "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb bigint, trade_pr decimal(18,4)",
+    )
+    row = analytics.enrich_quotes(quotes, analytics.with_moving_average(trades), None).collect()[0]
+    assert row.last_trade_pr == Decimal(5) and row.last_mov_avg_pr == pytest.approx(5.0)
