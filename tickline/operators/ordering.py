@@ -28,7 +28,10 @@ def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> Data
     ranks in an unspecified order among themselves.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).checkpoint(eager=True)
+    # Cache the sort so the checkpoint writes it without sorting a second time.
+    sorted_rows = df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).persist()
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     part = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _PARTITION_SHIFT)
     indexed = ordered.select("*", part.alias("__part"), local.alias("__local"))

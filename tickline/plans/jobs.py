@@ -28,7 +28,7 @@ from tickline.schemas import (
     KEY,
     QUOTE_ANALYTICS_COLUMNS,
 )
-from tickline.session import configure
+from tickline.session import configure, run_folder
 from tickline.sources import storage
 
 
@@ -127,8 +127,8 @@ def upsert_corrections(spark: SparkSession, new_events: DataFrame, layout: Layou
     Per class and event key the version with the greatest arrival (then the
     greatest payload) over old and new rows wins; new keys are inserted and
     nothing is deleted.  Only the days the new events touch are read and
-    rewritten.  The merged days are checkpointed before the write, so the
-    write never reads the files it replaces; merging twice changes nothing.
+    rewritten.  The merged days are staged before the write, so the write
+    never reads the files it replaces; merging twice changes nothing.
     """
     configure(spark)
     new = good_records(new_events).cache()
@@ -142,11 +142,13 @@ def upsert_corrections(spark: SparkSession, new_events: DataFrame, layout: Layou
         merged_quotes = corrections.resolve_versions(
             old_quotes.unionByName(corrections.correct_quotes(new)), ["bid_pr", "bid_size", "ask_pr", "ask_size"]
         )
-        from tickline.session import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(spark)
-        storage.write_daily_trades(merged_trades.checkpoint(eager=True), layout.trades)
-        storage.write_daily_quotes(merged_quotes.checkpoint(eager=True), layout.quotes)
+        staging = run_folder(spark, "merge")
+        storage.replace_days_from(
+            merged_trades, f"{staging}/trade", lambda df: storage.write_daily_trades(df, layout.trades)
+        )
+        storage.replace_days_from(
+            merged_quotes, f"{staging}/quote", lambda df: storage.write_daily_quotes(df, layout.quotes)
+        )
     new.unpersist()
 
 

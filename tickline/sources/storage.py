@@ -68,13 +68,34 @@ def read_partitioned(
     return df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs_path(spark, path)
     return fs.exists(hadoop_path)
 
 
+def replace_days_from(df: DataFrame, staging: str, write) -> None:
+    """Write ``df`` through a staging copy, then hand the copy to ``write``.
+
+    For merges that read the very days they replace: the merged rows are
+    computed once into ``staging`` (a folder this call creates), the final
+    write reads the staged copy rather than the files it overwrites, and the
+    staging folder is removed afterwards.
+    """
+    spark = df.sparkSession
+    df.write.parquet(staging)
+    try:
+        write(spark.read.schema(df.schema).parquet(staging))
+    finally:
+        fs, hadoop_path = _fs_path(spark, staging)
+        fs.delete(hadoop_path, True)
+
+
 # Event table split by class (T, Q, B).
 
 

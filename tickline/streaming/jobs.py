@@ -27,7 +27,7 @@ from tickline.operators import analytics, corrections, reports
 from tickline.operators.ingest import parse_csv_lines, parse_json_lines
 from tickline.plans.jobs import Layout, touched_days
 from tickline.schemas import KEY, QUOTE_PAYLOAD, TRADE_PAYLOAD
-from tickline.session import configure, ensure_checkpoint_dir
+from tickline.session import configure, run_folder
 from tickline.sources import storage
 
 # Derived per-day tables a corrections stream can keep up to date.
@@ -73,7 +73,6 @@ class MaintainedTables:
         """Upsert one micro-batch of events and refresh the days it touched."""
         spark = batch.sparkSession
         configure(spark)
-        ensure_checkpoint_dir(spark)
         # The batch is read by several actions; it is deterministic (fixed
         # files), so keeping it cached is enough, with its lineage as backup.
         events = batch.where(F.col("partition").isin("T", "Q")).persist()
@@ -100,9 +99,14 @@ class MaintainedTables:
             .unionByName(corrections.correct_quotes(has_quotes)),
             QUOTE_PAYLOAD,
         )
-        # Materialise the merge before replacing the days it was read from.
-        storage.write_daily_trades(merged_trades.checkpoint(eager=True), self.layout.trades)
-        storage.write_daily_quotes(merged_quotes.checkpoint(eager=True), self.layout.quotes)
+        # Stage the merge before replacing the days it was read from.
+        staging = run_folder(spark, "merge")
+        storage.replace_days_from(
+            merged_trades, f"{staging}/trade", lambda df: storage.write_daily_trades(df, self.layout.trades)
+        )
+        storage.replace_days_from(
+            merged_quotes, f"{staging}/quote", lambda df: storage.write_daily_quotes(df, self.layout.quotes)
+        )
         self.refresh_days(spark, days)
 
     def refresh_days(self, spark: SparkSession, days: Sequence) -> None:
