@@ -218,3 +218,11 @@ def test_every_line_gives_one_row(spark, small_dir):
     js = json_feed_lines(spark, small_dir)
     assert parse_csv_lines(csv).count() == csv.count()
     assert parse_json_lines(js).count() == js.count()
+
+
+def test_text_after_a_json_object_is_rejected(spark):
+    # Made-up lines: a valid object followed by closing brackets or more objects.
+    good = '{"trade_dt":"2025-06-12","file_tm":"2025-06-12 17:00:00","event_type":"T","symbol":"ABC","event_tm":"2025-06-12 10:00:00","event_seq_nb":1,"exchange":"ELM","price":1.5,"size":10}'
+    lines = [good, good + "] junk}", good + ",{}", good + " " + good, " " + good + " "]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r.partition for r in parse_json_lines(df).collect()] == ["T", "B", "B", "B", "T"]

@@ -191,17 +191,19 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[st
 
 
 def json_records(line: Column) -> Column:
-    """The line parsed as the elements of a JSON array (it is wrapped in ``[`` ``]``).
+    """The line parsed as the first element of a JSON array ``[line,{}]``.
 
-    Wrapping makes the parser reject text after the object, which it would
-    otherwise ignore.  Pass the result to ``single_record``.
+    The parser ignores text after a complete value; wrapping the line as the
+    first element of an array that must continue with ``,{}]`` makes text
+    after the object a syntax error, or a different element count.  Pass the
+    result to ``single_record``.
     """
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(_JSON_RECORD), _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), T.ArrayType(_JSON_RECORD), _JSON_OPTIONS)
 
 
 def single_record(line: Column, records: Column) -> Column:
     """The one JSON object of a line as a struct of texts; NULL unless it is exactly one object."""
-    one_object = line.rlike(_ONE_OBJECT) & (F.size(records) == 1)
+    one_object = line.rlike(_ONE_OBJECT) & (F.size(records) == 2)
     return F.when(one_object, F.get(records, F.lit(0)))
 
 
