@@ -325,7 +325,7 @@ def prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_minutes: float
         "trade_size",
         bid.alias("bid_pr"),
         ask.alias("ask_pr"),
-        (ask - bid).cast(PRICE).alias("spread"),
+        (ask - bid).try_cast(PRICE).alias("spread"),
         side.alias("side"),
     )
 

@@ -7,7 +7,7 @@ so a heavily traded symbol is reduced inside every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.timecols import bar_start
@@ -20,13 +20,18 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_SKETCH_LG_K = 14
 
 
+def spread_of(bid: str, ask: str) -> Column:
+    """``ask - bid`` as DECIMAL(18,4); NULL if it does not fit rather than failing the job."""
+    return (F.col(ask) - F.col(bid)).try_cast(PRICE)
+
+
 def _bar_aggregates() -> list:
     # Trades without a time are never the open or the close of a bar that has timed trades.
     first = F.struct(F.col("event_tm").isNull(), "event_tm", "event_seq_nb")
     last = F.struct(F.col("event_tm").isNotNull(), "event_tm", "event_seq_nb")
     return [
         F.count(F.lit(1)).alias("trades"),
-        F.sum("trade_size").cast("bigint").alias("volume"),
+        F.try_sum("trade_size").cast("bigint").alias("volume"),
         F.min_by("trade_pr", first).alias("open_pr"),
         F.max("trade_pr").alias("high_pr"),
         F.min("trade_pr").alias("low_pr"),
@@ -46,7 +51,7 @@ def time_bars(trades: DataFrame, width_minutes: int = 30) -> DataFrame:
 
 def spread_stats(quotes: DataFrame) -> DataFrame:
     """Quoted spread per day, symbol and exchange: mean, extremes, crossed quotes."""
-    spread = (F.col("ask_pr") - F.col("bid_pr")).cast(PRICE)
+    spread = spread_of("bid_pr", "ask_pr")
     return quotes.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("quotes"),
         F.avg(spread.cast("double")).alias("avg_spread"),
@@ -63,7 +68,7 @@ def top_symbols(trades: DataFrame, n: int = 10) -> DataFrame:
     aggregated first, so the ranking window sees one row per day and symbol.
     """
     per_symbol = trades.groupBy("trade_dt", "symbol").agg(
-        F.count(F.lit(1)).alias("trades"), F.sum("trade_size").cast("bigint").alias("volume")
+        F.count(F.lit(1)).alias("trades"), F.try_sum("trade_size").cast("bigint").alias("volume")
     )
     w = Window.partitionBy("trade_dt").orderBy(F.col("trades").desc(), F.col("symbol").asc())
     ranked = per_symbol.withColumn("rank", F.row_number().over(w))
@@ -90,7 +95,7 @@ def spread_quantiles(quotes: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Da
     Each result is a spread value of that symbol whose rank is within
     ``n / accuracy`` of the exact rank; the sketch merges across tasks.
     """
-    spread = (F.col("ask_pr") - F.col("bid_pr")).cast(PRICE)
+    spread = spread_of("bid_pr", "ask_pr")
     q = F.percentile_approx(spread, [0.5, 0.95], accuracy)
     return (
         quotes.groupBy("symbol")
