@@ -171,3 +171,22 @@ def test_sql_over_named_results_binds_values(spark, small_dir):
     day = date(2025, 6, 10)
     via_sql = query(spark, "SELECT * FROM {t} WHERE trade_dt = :day", {"day": day}, t=trades)
     assert _rows(via_sql) == _rows(trades.where(F.col("trade_dt") == day))
+
+
+@pytest.mark.parametrize("untimed", ["first", "last"])
+def test_event_position_orders_like_the_tuple(spark, untimed):
+    from tickline.functions.timecols import event_position
+
+    # Made-up times and sequence numbers, including extremes and missing values.
+    times = [None, datetime(1970, 1, 1), datetime(2025, 6, 10, 9, 30), datetime(2025, 6, 10, 9, 30, 0, 1), datetime(2200, 1, 1)]
+    seqs = [None, -(2**63), -1, 0, 7, 2**63 - 1]
+    rows = [(t, s, k) for t in times for s in seqs for k in (0, 2)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, s bigint, k int")
+    got = [(r.t, r.s, r.k) for r in df.orderBy(event_position("t", "s", F.col("k"), untimed=untimed)).collect()]
+    big = datetime.max if untimed == "last" else datetime.min
+
+    def key(r):
+        t, s, k = r
+        return (big if t is None else t, k, -(2**64) if s is None else s)
+
+    assert [key(r) for r in got] == sorted(key(r) for r in rows)

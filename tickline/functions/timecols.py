@@ -7,6 +7,8 @@ moves a row across a frame edge.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +49,27 @@ def previous_day(day: Column | str, days: int = 1) -> Column:
     """The calendar day ``days`` before ``day``."""
     day = F.col(day) if isinstance(day, str) else day
     return F.date_sub(day, days)
+
+
+# Packing of (time, kind, sequence) into one DECIMAL(38,0) (see event_position).
+_SEQ_SHIFT = Decimal(2**63)  # makes any BIGINT sequence number non-negative
+_SEQ_SPAN = Decimal(10**20)  # exceeds 2**64, so shifted sequence numbers never overlap
+_TIME_LIMIT = 10**16  # microseconds: |times| below this (years 1653 to 2286)
+
+
+def event_position(ts: Column | str, seq: Column | str, kind: Column | None = None, untimed: str = "first") -> Column:
+    """``(time, kind, sequence)`` packed into one DECIMAL(38,0) that orders like the tuple.
+
+    ``min_by``/``max_by`` over a struct force a sort-based aggregate; over
+    this fixed-width value they run as a hash aggregate with map-side partial
+    results.  ``kind`` is a small non-negative integer (0 to 9) compared
+    after the time.  Rows without a time order ``untimed`` (``"first"`` or
+    ``"last"``) among the rest; a missing sequence number orders first.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    seq = F.col(seq) if isinstance(seq, str) else seq
+    limit = -_TIME_LIMIT if untimed == "first" else _TIME_LIMIT - 1
+    micros = F.coalesce(epoch_micros(ts), F.lit(limit)).cast("decimal(38,0)")
+    slot = micros * F.lit(10) + (F.lit(0) if kind is None else kind).cast("decimal(38,0)")
+    shifted = F.coalesce(seq.cast("decimal(38,0)") + F.lit(_SEQ_SHIFT), F.lit(Decimal(0)))
+    return (slot * F.lit(_SEQ_SPAN) + shifted).cast("decimal(38,0)")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.timecols import epoch_micros, minutes, time_bucket
+from tickline.functions.timecols import epoch_micros, event_position, minutes, time_bucket
 from tickline.operators.timeseries import BUCKET_MINUTES, FIRST_BUCKET, LAST_BUCKET, forward_fill, moving_average
 from tickline.schemas import GROUP, PRICE, QUOTE_ANALYTICS_COLUMNS
 
@@ -49,7 +49,7 @@ def daily_close(trades_ma: DataFrame, price: str = CLOSE_BY_MOVING_AVERAGE) -> D
     aggregate with map-side partial results, so a heavily traded group is
     reduced in every task before the shuffle.
     """
-    last = F.max_by(F.col(price), F.struct("event_tm", "event_seq_nb"))
+    last = F.max_by(F.col(price), event_position("event_tm", "event_seq_nb", untimed="first"))
     return trades_ma.groupBy(*GROUP).agg(last.cast("double").alias("last_pr"))
 
 
@@ -180,12 +180,15 @@ def fill_timeline(timeline: DataFrame, bucket_minutes: float = BUCKET_MINUTES) -
         (F.col("__kind") != KIND_CLOSE).cast("int").alias("__is_timed"),
         F.col("event_tm").isNull().cast("int").alias("__untimed"),
     )
+    # Within a bucket every row is a close, or every row is timed, or every
+    # row is untimed, so (time, kind, sequence) orders a bucket's rows.
     return forward_fill(
         ordered,
         ["trade_pr", "mov_avg_pr", "close_pr"],
         GROUP,
         ["__is_timed", "__untimed", "event_tm", "__kind", "event_seq_nb"],
         bucket,
+        position=event_position("event_tm", "event_seq_nb", F.col("__kind")),
     )
 
 
@@ -311,7 +314,8 @@ def prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_minutes: float
     micros = epoch_micros("event_tm")
     bucket = F.when(micros.isNull(), F.lit(LAST_BUCKET)).otherwise(time_bucket(micros, minutes(bucket_minutes)))
     order = ["__untimed", "event_tm", "__kind", "event_seq_nb"]
-    filled = forward_fill(rows, ["bid_pr", "ask_pr"], GROUP, order, bucket)
+    position = event_position("event_tm", "event_seq_nb", F.col("__kind"))
+    filled = forward_fill(rows, ["bid_pr", "ask_pr"], GROUP, order, bucket, position=position)
     bid = F.when(F.col("event_tm").isNotNull(), F.col("last_bid_pr"))
     ask = F.when(F.col("event_tm").isNotNull(), F.col("last_ask_pr"))
     twice_mid = bid + ask

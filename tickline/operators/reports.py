@@ -1,8 +1,9 @@
 """Market reports over corrected trades and quotes: bars, spreads, activity.
 
-All are aggregations with map-side partial results (including the open and
-close, taken with ``min_by``/``max_by`` over ``(event_tm, event_seq_nb)``),
-so a heavily traded symbol is reduced inside every task before the shuffle.
+All are hash aggregations with map-side partial results (including the open
+and close, taken with ``min_by``/``max_by`` over a packed
+``(event_tm, event_seq_nb)`` position), so a heavily traded symbol is
+reduced inside every task before the shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.timecols import bar_start
+from tickline.functions.timecols import bar_start, event_position
 from tickline.schemas import GROUP, PRICE
 
 # Relative accuracy of the quantile sketch: rank error at most n / ACCURACY.
@@ -27,8 +28,8 @@ def spread_of(bid: str, ask: str) -> Column:
 
 def _bar_aggregates() -> list:
     # Trades without a time are never the open or the close of a bar that has timed trades.
-    first = F.struct(F.col("event_tm").isNull(), "event_tm", "event_seq_nb")
-    last = F.struct(F.col("event_tm").isNotNull(), "event_tm", "event_seq_nb")
+    first = event_position("event_tm", "event_seq_nb", untimed="last")
+    last = event_position("event_tm", "event_seq_nb", untimed="first")
     return [
         F.count(F.lit(1)).alias("trades"),
         F.try_sum("trade_size").cast("bigint").alias("volume"),

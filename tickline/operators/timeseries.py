@@ -102,13 +102,17 @@ def forward_fill(
     order: Sequence[str],
     bucket: Column,
     prefix: str = "last_",
+    position: Column | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c``: its last non-NULL value at or before each row.
 
     Rows of a series are ordered ascending by the ``order`` columns (NULLs
     first), which must order them totally; ties would make the result depend
     on physical order.  ``bucket`` assigns each row a time bucket whose order
-    agrees with ``order``.
+    agrees with ``order``.  ``position``, if given, is one fixed-width value
+    that orders the rows of each bucket like ``order`` (for example
+    ``functions.event_position``); it lets the per-bucket summary run as a
+    hash aggregate instead of sorting its input.
 
     Plan: one shuffle of the rows on ``(keys, bucket)`` for the running
     fill.  The last non-NULL value of each bucket is an aggregate with
@@ -122,7 +126,8 @@ def forward_fill(
     local = x.select("*", *[F.last(c, ignorenulls=True).over(running).alias(f"__l_{c}") for c in cols])
 
     # Last non-NULL value of each column in each bucket, by the row order.
-    position = F.struct(*[F.col(c) for c in order])
+    if position is None:
+        position = F.struct(*[F.col(c) for c in order])
     summary = x.groupBy(*keys, "__b").agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), position)).alias(f"__s_{c}") for c in cols]
     )
