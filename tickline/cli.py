@@ -21,7 +21,6 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tickline.plans.jobs import Layout, parse_feeds, run_analytics, run_daily, run_eod
-from tickline.session import configure
 from tickline.sources import storage
 from tickline.sources.tables import csv_feed_lines, event_landing, json_feed_lines
 from tickline.sources.text import read_lines
@@ -50,7 +49,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"tickline-{args.job}").getOrCreate()
-    configure(spark)
     layout = Layout(args.out.rstrip("/"))
     if args.job == "daily":
         run_daily(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import analytics, corrections
-from tickline.session import configure, run_folder
+from tickline.session import run_folder
 from tickline.sources.tables import event_landing
 
 # The day reported by the single-day queries.
@@ -16,8 +16,7 @@ REPORT_DAY = date(2025, 6, 10)
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
-    """The landed event table under ``root``, with the session configured."""
-    configure(spark)
+    """The landed event table under ``root``."""
     return event_landing(spark, root)
 
 

@@ -1,8 +1,9 @@
 """Session settings the jobs rely on.
 
-Jobs never build their own session; the caller supplies one.  ``configure``
-applies the SQL settings the plans are designed for, and ``work_root`` names
-the shared folder for intermediate tables and sink output.
+Jobs never build their own session and never change its settings; the
+caller supplies it.  ``configure`` is an opt-in helper that applies the SQL
+settings the plans are designed for (all defaults in current Spark), and
+``work_root`` names the shared folder for intermediate tables and output.
 """
 
 from __future__ import annotations
@@ -12,14 +13,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects.  Adaptive execution re-plans joins and shuffle
-# partition counts from runtime sizes; dynamic partition overwrite makes a
-# partitioned write replace only the partitions present in its input.
+# Settings the plans are designed for.  Adaptive execution re-plans joins
+# and shuffle partition counts from runtime sizes and splits skewed joins;
+# partitioned writes pass dynamic overwrite themselves.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
