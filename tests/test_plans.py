@@ -80,3 +80,36 @@ def test_daily_folders_prune_partitions(spark, small_dir, tmp_path):
     storage.write_daily_trades(corrected_trades(spark, small_dir), out)
     plan = _plan(storage.read_daily_trades(spark, out, [date(2025, 6, 10)]))
     assert "PartitionFilters: [isnotnull(trade_dt" in plan and "2025-06-10" in plan
+
+
+def test_hot_symbol_is_split_across_tasks(spark):
+    # Made-up trades: one symbol trading every second from 04:00 to 20:00 on one day.
+    from pyspark.sql import functions as F
+
+    from tickline.operators.analytics import with_moving_average
+
+    start = F.lit("2025-06-10 04:00:00").cast("timestamp_ntz")
+    trades = spark.range(0, 16 * 3600).select(
+        F.lit(date(2025, 6, 10)).alias("trade_dt"),
+        F.lit("HOT").alias("symbol"),
+        F.lit("A").alias("exchange"),
+        F.timestamp_add("SECOND", F.col("id"), start).alias("event_tm"),
+        F.col("id").alias("event_seq_nb"),
+        F.lit(1).cast("decimal(18,4)").alias("trade_pr"),
+    )
+
+    def tasks_used(bucket_minutes):
+        ma = with_moving_average(trades, bucket_minutes=bucket_minutes)
+        # Reading the average keeps the window in the plan; the partition id is taken right after it.
+        used = ma.where(F.col("mov_avg_pr").isNotNull()).select(F.spark_partition_id().alias("p"))
+        return used.distinct().count()
+
+    # Small test data would otherwise be coalesced into one task.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        assert tasks_used(24 * 60) == 1
+        assert tasks_used(120) >= 4
+    finally:
+        spark.conf.set(key, before)
