@@ -19,21 +19,26 @@ from pyspark.sql import types as T
 from tickline.schemas import COMMON_EVENT, CORRECTED_QUOTE, CORRECTED_TRADE
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "dynamic") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_col: str, mode: str = "dynamic", rebalance: bool = True
+) -> None:
     """Write ``df`` as Parquet under ``path`` partitioned by ``partition_col``.
 
     ``mode="dynamic"`` replaces only the partitions present in ``df``;
     ``mode="replace"`` replaces the whole folder.
 
-    Rows are rebalanced on the partition value first: adaptive execution
-    gathers each value's rows into few tasks (splitting a heavy value into
-    several advisory-sized tasks), so each day or class is written as a few
-    large files rather than one small file per upstream task.
+    With ``rebalance`` the rows are first rebalanced on the partition value:
+    adaptive execution gathers each value's rows into few tasks (splitting a
+    heavy value into several advisory-sized tasks), so each day is written as
+    a few large files rather than one small file per upstream task.  Skip it
+    when every task already holds few partition values (as after a parse,
+    where a task writes at most one file per class).
     """
     overwrite_mode = "dynamic" if mode == "dynamic" else "static"
+    if rebalance:
+        df = df.hint("rebalance", partition_col)
     (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite_mode)
         .partitionBy(partition_col)
         .parquet(path)
@@ -103,9 +108,11 @@ def write_events(events: DataFrame, path: str) -> None:
     """Write the common event table partitioned by ``partition`` (T, Q, B).
 
     The whole folder is replaced, so a rerun on the same feeds gives the same
-    written data and no stale class survives.
+    written data and no stale class survives.  Parsing keeps the input's
+    partitioning, so each task writes at most three files, sized like its
+    input split; no shuffle is added.
     """
-    write_partitioned(events, path, "partition", mode="replace")
+    write_partitioned(events, path, "partition", mode="replace", rebalance=False)
 
 
 def read_events(spark: SparkSession, path: str, classes: Sequence[str] | None = None) -> DataFrame:
