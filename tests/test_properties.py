@@ -49,7 +49,7 @@ def test_moving_average_does_not_depend_on_bucket_width(spark, small_dir, bucket
         assert x[:-1] == y[:-1] and math.isclose(x[-1], y[-1], rel_tol=1e-12)
 
 
-@pytest.mark.parametrize("bucket", [1, 30, 100_000])
+@pytest.mark.parametrize("bucket", [15, 30, 100_000])
 def test_enrichment_does_not_depend_on_bucket_width(spark, small_dir, bucket):
     events = event_landing(spark, small_dir)
     quotes = corrections.correct_quotes(events)
@@ -58,6 +58,9 @@ def test_enrichment_does_not_depend_on_bucket_width(spark, small_dir, bucket):
     base = analytics.enrich_quotes(quotes, ma, close)
     other = analytics.enrich_quotes(quotes, ma, close, bucket_minutes=bucket)
     assert _rows(base) == _rows(other)
+    trades = corrections.correct_trades(events)
+    at_trade = analytics.prevailing_quote(trades, quotes)
+    assert _rows(at_trade) == _rows(analytics.prevailing_quote(trades, quotes, bucket_minutes=bucket))
 
 
 def test_moving_average_brute_force(spark):

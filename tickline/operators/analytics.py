@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.timecols import epoch_micros, event_position, minutes, time_bucket
-from tickline.operators.timeseries import BUCKET_MINUTES, FIRST_BUCKET, LAST_BUCKET, forward_fill, moving_average
+from tickline.operators.timeseries import BUCKET_MINUTES, carry_forward, day_buckets, moving_average
 from tickline.schemas import GROUP, PRICE, QUOTE_ANALYTICS_COLUMNS
 
 # Order of row kinds at one instant: the close precedes everything; a trade
@@ -161,34 +161,68 @@ def quote_trade_timeline(
     return out
 
 
-def fill_timeline(timeline: DataFrame, bucket_minutes: float = BUCKET_MINUTES) -> DataFrame:
-    """Carry trade price, moving average and close forward along each day's series.
+def series_bucket(bucket_minutes: float) -> Column:
+    """Time bucket of a row within its day's series.
 
-    Rows of a ``(trade_dt, symbol, exchange)`` are ordered by ``event_tm``
-    (NULL times last), then trades before quotes, then ``event_seq_nb``;
-    close rows come first.  Adds ``last_trade_pr``, ``last_mov_avg_pr`` and
-    ``last_close_pr``.
+    Timed rows take the bucket of their time, held within the buckets of
+    their ``trade_dt`` so that a day has a known, bounded set of buckets;
+    rows without a time take the day's last bucket (they order last); rows
+    without a day share one NULL bucket.
     """
+    width = minutes(bucket_minutes)
+    first, last = day_buckets(F.col("trade_dt"), width)
     t = epoch_micros("event_tm")
-    bucket = (
-        F.when(F.col("__kind") == KIND_CLOSE, F.lit(FIRST_BUCKET))
-        .when(t.isNull(), F.lit(LAST_BUCKET))
-        .otherwise(time_bucket(t, minutes(bucket_minutes)))
+    timed = F.least(F.greatest(time_bucket(t, width), first), last)
+    return F.when(F.col("trade_dt").isNull(), F.lit(None).cast("bigint")).when(t.isNull(), last).otherwise(timed)
+
+
+def fill_timeline(
+    quotes: DataFrame,
+    trades_ma: DataFrame,
+    prior_close: DataFrame | None = None,
+    bucket_minutes: float = BUCKET_MINUTES,
+) -> DataFrame:
+    """The quote and trade timeline with trade price, moving average and close carried forward.
+
+    Rows of a ``(trade_dt, symbol, exchange)`` are ordered by ``event_tm``
+    (NULL times last), then trades before quotes, then ``event_seq_nb``.
+    Adds ``last_trade_pr``, ``last_mov_avg_pr`` and ``last_close_pr``; the
+    close (``prior_close``: ``trade_dt`` it applies to, ``symbol``,
+    ``exchange``, ``close_pr``) reaches every row of its day.
+    """
+    width = minutes(bucket_minutes)
+    bucket = series_bucket(bucket_minutes)
+    rows = quote_trade_timeline(quotes, trades_ma).select(
+        "*", bucket.alias("__b"), F.col("event_tm").isNull().cast("int").alias("__untimed")
     )
-    ordered = timeline.select(
-        "*",
-        (F.col("__kind") != KIND_CLOSE).cast("int").alias("__is_timed"),
-        F.col("event_tm").isNull().cast("int").alias("__untimed"),
+    _, last = day_buckets(F.col("trade_dt"), width)
+    sources = trades_ma.select(
+        *GROUP,
+        bucket.alias("__b"),
+        "trade_pr",
+        "mov_avg_pr",
+        F.lit(None).cast("double").alias("close_pr"),
+        event_position("event_tm", "event_seq_nb", untimed="last").alias("__pos"),
+        last.alias("__last_b"),
     )
-    # Within a bucket every row is a close, or every row is timed, or every
-    # row is untimed, so (time, kind, sequence) orders a bucket's rows.
-    return forward_fill(
-        ordered,
+    if prior_close is not None:
+        first, last = day_buckets(F.col("trade_dt"), width)
+        closes = prior_close.where(F.col("trade_dt").isNotNull()).select(
+            *GROUP,
+            (first - 1).alias("__b"),
+            F.lit(None).cast(PRICE).alias("trade_pr"),
+            F.lit(None).cast("double").alias("mov_avg_pr"),
+            F.col("close_pr").cast("double").alias("close_pr"),
+            F.lit(0).cast("decimal(38,0)").alias("__pos"),
+            last.alias("__last_b"),
+        )
+        sources = sources.unionByName(closes)
+    return carry_forward(
+        rows,
+        sources,
         ["trade_pr", "mov_avg_pr", "close_pr"],
         GROUP,
-        ["__is_timed", "__untimed", "event_tm", "__kind", "event_seq_nb"],
-        bucket,
-        position=event_position("event_tm", "event_seq_nb", F.col("__kind")),
+        ["__untimed", "event_tm", "__kind", "event_seq_nb"],
     )
 
 
@@ -213,10 +247,7 @@ def enrich_quotes(
     ``prior_close`` has ``trade_dt`` (the day it applies to), ``symbol``,
     ``exchange`` and ``close_pr``; None leaves movements NULL.
     """
-    if prior_close is not None:
-        prior_close = prior_close.where(F.col("trade_dt").isNotNull())
-    timeline = quote_trade_timeline(quotes, asof_trades(trades_ma), prior_close)
-    filled = fill_timeline(timeline, bucket_minutes)
+    filled = fill_timeline(quotes, asof_trades(trades_ma), prior_close, bucket_minutes)
     # A quote without a time has no trade at or before it.
     timed = F.col("event_tm").isNotNull()
     filled = filled.withColumn("last_trade_pr", F.when(timed, F.col("last_trade_pr"))).withColumn(
@@ -310,12 +341,19 @@ def prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_minutes: float
         "ask_pr",
         F.lit(0).alias("__kind"),
     )
-    rows = t.unionByName(q).withColumn("__untimed", F.col("event_tm").isNull().cast("int"))
-    micros = epoch_micros("event_tm")
-    bucket = F.when(micros.isNull(), F.lit(LAST_BUCKET)).otherwise(time_bucket(micros, minutes(bucket_minutes)))
+    bucket = series_bucket(bucket_minutes)
+    rows = t.unionByName(q).select("*", bucket.alias("__b"), F.col("event_tm").isNull().cast("int").alias("__untimed"))
+    _, last = day_buckets(F.col("trade_dt"), minutes(bucket_minutes))
+    sources = quotes.where(timed).select(
+        *GROUP,
+        bucket.alias("__b"),
+        "bid_pr",
+        "ask_pr",
+        event_position("event_tm", "event_seq_nb", untimed="last").alias("__pos"),
+        last.alias("__last_b"),
+    )
     order = ["__untimed", "event_tm", "__kind", "event_seq_nb"]
-    position = event_position("event_tm", "event_seq_nb", F.col("__kind"))
-    filled = forward_fill(rows, ["bid_pr", "ask_pr"], GROUP, order, bucket, position=position)
+    filled = carry_forward(rows, sources, ["bid_pr", "ask_pr"], GROUP, order)
     bid = F.when(F.col("event_tm").isNotNull(), F.col("last_bid_pr"))
     ask = F.when(F.col("event_tm").isNotNull(), F.col("last_ask_pr"))
     twice_mid = bid + ask

@@ -10,14 +10,16 @@ a heavily traded symbol is spread over many tasks instead of landing in one:
     frame sum is the difference of two running sums, which Spark computes in
     one streaming pass, instead of re-aggregating a sliding frame per row.
 
-``forward_fill``
+``carry_forward``
     Last non-NULL value at or before each row.  Within a bucket it is a
-    running ``last(ignorenulls)``; a small per-bucket summary carries the last
-    value of earlier buckets forward, so look-back is unbounded while no task
-    holds more than one bucket of one series.
+    running ``last(ignorenulls)``.  The last value of each bucket comes from
+    a small aggregate over the value-carrying rows, is made cumulative over
+    the buckets of a series, and enters each later bucket as one carry row,
+    so look-back is unbounded while no task holds more than one bucket of
+    one series and the large side is shuffled once.
 
 The as-of join of quotes to trades is a union of both into one timeline
-followed by ``forward_fill`` (no inequality join, which is quadratic per
+followed by ``carry_forward`` (no inequality join, which is quadratic per
 key).
 """
 
@@ -33,10 +35,6 @@ from tickline.functions.timecols import epoch_micros, minutes, time_bucket
 # Default time-bucket width for splitting a series across tasks.
 BUCKET_MINUTES = 120
 
-# Bucket indexes for rows placed before, or after, every timed row of a series.
-FIRST_BUCKET = -(2**62)
-LAST_BUCKET = 2**62
-
 
 def moving_average(
     df: DataFrame,
@@ -95,49 +93,62 @@ def moving_average(
     )
 
 
-def forward_fill(
-    df: DataFrame,
+def day_buckets(day: Column, width_micros: int) -> tuple[Column, Column]:
+    """First and last bucket index of the calendar day ``day`` (NULL for a NULL day)."""
+    start = epoch_micros(day.cast("timestamp_ntz"))
+    first = time_bucket(start, width_micros)
+    last = time_bucket(start + F.lit(86_400_000_000 - 1), width_micros)
+    return first, last
+
+
+def carry_forward(
+    rows: DataFrame,
+    sources: DataFrame,
     cols: Sequence[str],
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
     prefix: str = "last_",
-    position: Column | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c``: its last non-NULL value at or before each row.
 
-    Rows of a series are ordered ascending by the ``order`` columns (NULLs
-    first), which must order them totally; ties would make the result depend
-    on physical order.  ``bucket`` assigns each row a time bucket whose order
-    agrees with ``order``.  ``position``, if given, is one fixed-width value
-    that orders the rows of each bucket like ``order`` (for example
-    ``functions.event_position``); it lets the per-bucket summary run as a
-    hash aggregate instead of sorting its input.
-
-    Plan: one shuffle of the rows on ``(keys, bucket)`` for the running
-    fill.  The last non-NULL value of each bucket is an aggregate with
-    map-side partial results, so only one small row per bucket and task is
-    shuffled for it; a window over those rows (partitioned by ``keys``)
-    carries values across buckets, and the result is joined back on
-    ``(keys, bucket)`` (broadcast when small), so the large side moves once.
+    ``rows`` hold the series to fill, with a bucket column ``__b`` (buckets
+    of a series are ordered like its rows) and their own values of ``cols``;
+    within a bucket they are ordered by the ``order`` columns (ascending,
+    NULLs first), which must order them totally.  ``sources`` are the rows
+    whose values reach later buckets: ``keys``, ``__b``, ``cols``, ``__pos``
+    (one fixed-width value ordering them within a bucket, such as
+    ``functions.event_position``) and ``__last_b`` (the last bucket of their
+    series).  A source may sit in a bucket before the first row bucket, such
+    as a close that applies to a whole day.
+
+    Plan: the last value of each bucket is a hash aggregate over the sources
+    with map-side partial results; a window over those per-bucket rows (one
+    per bucket) makes it cumulative; each bucket then receives one carry row
+    from the latest earlier source bucket.  Carry rows are added to the rows
+    before their single shuffle on ``(keys, bucket)``, so the large side is
+    read once and moved once, with no join back.
     """
-    x = df.withColumn("__b", bucket)
-    running = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = x.select("*", *[F.last(c, ignorenulls=True).over(running).alias(f"__l_{c}") for c in cols])
-
-    # Last non-NULL value of each column in each bucket, by the row order.
-    if position is None:
-        position = F.struct(*[F.col(c) for c in order])
-    summary = x.groupBy(*keys, "__b").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), position)).alias(f"__s_{c}") for c in cols]
+    last_values = sources.groupBy(*keys, "__b").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__pos"))).alias(c) for c in cols],
+        F.max("__last_b").alias("__last_b"),
+    )
+    by_bucket = Window.partitionBy(*keys).orderBy("__b")
+    so_far = by_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = last_values.select(
+        *keys,
+        "__b",
+        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in cols],
+        F.coalesce(F.lead("__b").over(by_bucket), F.col("__last_b")).alias("__until"),
+    )
+    reach = F.when(F.col("__until") >= F.col("__b") + 1, F.sequence(F.col("__b") + 1, F.col("__until")))
+    carry = cumulative.select(*keys, F.explode(reach).alias("__b"), *cols, F.lit(0).alias("__is_row"))
+    stacked = rows.withColumn("__is_row", F.lit(1)).unionByName(carry, allowMissingColumns=True)
+    running = (
+        Window.partitionBy(*keys, "__b")
+        .orderBy("__is_row", *order)
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    earlier = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        *[F.col(k).alias(f"__k_{k}") for k in keys],
-        F.col("__b").alias("__k___b"),
-        *[F.last(f"__s_{c}", ignorenulls=True).over(earlier).alias(f"__c_{c}") for c in cols],
+    filled = stacked.select(
+        "*", *[F.last(c, ignorenulls=True).over(running).alias(prefix + c) for c in cols]
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in list(keys) + ["__b"]]
-    joined = local.join(carried, cond, "left")
-    filled = [F.coalesce(F.col(f"__l_{c}"), F.col(f"__c_{c}")).alias(prefix + c) for c in cols]
-    return joined.select(*df.columns, *filled)
+    return filled.where(F.col("__is_row") == 1).drop("__is_row")

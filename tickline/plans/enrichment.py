@@ -74,7 +74,7 @@ def union_timeline(spark: SparkSession, root: str) -> DataFrame:
 def forward_fill_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Every timeline row with the last trade price and average at or before it."""
     quotes, ma = staged(corrected_quotes(spark, root)), staged(trades_with_average(spark, root))
-    filled = analytics.fill_timeline(analytics.quote_trade_timeline(quotes, ma))
+    filled = analytics.fill_timeline(quotes, ma)
     return filled.select(
         "trade_dt",
         "rec_type",
