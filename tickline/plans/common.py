@@ -40,11 +40,11 @@ def on_days(df: DataFrame, *days: date) -> DataFrame:
 def staged(df: DataFrame) -> DataFrame:
     """``df`` written once as a Parquet table in the shared work folder and read back.
 
-    Used where one intermediate (corrected trades with their averages,
-    corrected quotes) feeds several branches of a plan: each branch then
-    scans the written table, with column pruning, instead of recomputing the
-    windows behind it, and the lineage is cut at a copy that survives the
-    loss of an executor.
+    Used where one intermediate feeds several branches of a plan (corrected
+    trades with their averages feed the timeline, the per-bucket carry and
+    the closes): each branch then scans the written table, with column
+    pruning, instead of recomputing the windows behind it, and the lineage
+    is cut at a copy that survives the loss of an executor.
     """
     spark = df.sparkSession
     path = run_folder(spark, "staged")

@@ -73,7 +73,7 @@ def union_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def forward_fill_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Every timeline row with the last trade price and average at or before it."""
-    quotes, ma = staged(corrected_quotes(spark, root)), staged(trades_with_average(spark, root))
+    quotes, ma = corrected_quotes(spark, root), staged(trades_with_average(spark, root))
     filled = analytics.fill_timeline(quotes, ma)
     return filled.select(
         "trade_dt",
@@ -89,7 +89,7 @@ def forward_fill_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def asof_quote_trade(spark: SparkSession, root: str) -> DataFrame:
     """Every corrected quote with the last trade at or before it on its venue and day."""
-    quotes, ma = staged(corrected_quotes(spark, root)), staged(trades_with_average(spark, root))
+    quotes, ma = corrected_quotes(spark, root), staged(trades_with_average(spark, root))
     enriched = analytics.enrich_quotes(quotes, ma, None)
     return enriched.select(*QUOTE_ANALYTICS_COLUMNS[:11])
 
@@ -119,7 +119,10 @@ def enriched_quotes(spark: SparkSession, root: str, prior: str = "calendar") ->
     close (so Mondays have none); ``prior="trading"`` from the latest earlier
     day with trades.
     """
-    quotes = staged(corrected_quotes(spark, root))
+    quotes = corrected_quotes(spark, root)
+    if prior == "trading":
+        # The quotes also give the days that need a prior close.
+        quotes = staged(quotes)
     ma = staged(trades_with_average(spark, root))
     closes = analytics.daily_close(ma)
     if prior == "calendar":
@@ -162,7 +165,6 @@ def enriched_quotes_of_day(
     )
     quotes = views.query(spark, "SELECT * FROM {quotes} WHERE trade_dt = :day", days, quotes=corrected_quotes(spark, root))
     ma = staged(analytics.with_moving_average(trades))
-    quotes = staged(quotes)
     close = analytics.next_day_close(analytics.daily_close(on_days(ma, before)))
     enriched = analytics.enrich_quotes(quotes, on_days(ma, day), close if with_close else None)
     return enriched, close
@@ -216,7 +218,7 @@ def stage_close_table(spark: SparkSession, root: str) -> DataFrame:
 
 def spread_at_trade(spark: SparkSession, root: str) -> DataFrame:
     """Every corrected trade with the prevailing quote, its spread and the trade's side."""
-    trades, quotes = staged(corrected_trades(spark, root)), staged(corrected_quotes(spark, root))
+    trades, quotes = corrected_trades(spark, root), staged(corrected_quotes(spark, root))
     return analytics.prevailing_quote(trades, quotes)
 
 
