@@ -114,3 +114,12 @@ def test_upsert_equals_correcting_everything_and_is_idempotent(spark, small_dir,
     assert merged == _rows(read_corrected(spark, whole))
     upsert_corrections(spark, new, layout)
     assert _rows(read_corrected(spark, layout)) == merged
+
+
+def test_derived_tables_read_empty_before_any_write(spark, tmp_path):
+    from tickline.streaming.jobs import QUOTE_ASOF, TRADE_BARS
+
+    tables = MaintainedTables(Layout(str(tmp_path / "none")), (MOVING_AVERAGE, TRADE_BARS, QUOTE_ASOF))
+    for name in (MOVING_AVERAGE, TRADE_BARS, QUOTE_ASOF):
+        df = tables.read(spark, name)
+        assert df.count() == 0 and df.columns[-1] == "trade_dt"

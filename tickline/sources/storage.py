@@ -61,7 +61,7 @@ def read_partitioned(
     full = T.StructType(
         [f for f in schema.fields if f.name != partition_col] + [T.StructField(partition_col, partition_type)]
     )
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     if values is not None:
@@ -79,7 +79,8 @@ def _fs_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hadoop_path = _fs_path(spark, path)
     return fs.exists(hadoop_path)
 

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickline.operators import analytics, corrections, reports
 from tickline.operators.ingest import parse_csv_lines, parse_json_lines
 from tickline.plans.jobs import Layout, touched_days
-from tickline.schemas import KEY, QUOTE_PAYLOAD, TRADE_PAYLOAD
+from tickline.schemas import CORRECTED_QUOTE, CORRECTED_TRADE, KEY, QUOTE_PAYLOAD, TRADE_PAYLOAD
 from tickline.session import run_folder
 from tickline.sources import storage
 
@@ -125,8 +125,21 @@ class MaintainedTables:
             storage.write_partitioned(enriched, self.path(QUOTE_ASOF), "trade_dt")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """A derived table read back (partition column last, as written)."""
-        return spark.read.parquet(self.path(table))
+        """A derived table read back (partition column last, as written).
+
+        A table no batch has written yet reads as an empty table of its schema.
+        """
+        if storage.path_exists(spark, self.path(table)):
+            return spark.read.parquet(self.path(table))
+        trades = spark.createDataFrame([], CORRECTED_TRADE)
+        quotes = spark.createDataFrame([], CORRECTED_QUOTE)
+        ma = analytics.with_moving_average(trades)
+        empty = {
+            MOVING_AVERAGE: ma.select(*KEY, "trade_pr", "mov_avg_pr"),
+            TRADE_BARS: reports.time_bars(trades, 30),
+            QUOTE_ASOF: analytics.enrich_quotes(quotes, ma, None).drop("bid_pr_mv", "ask_pr_mv"),
+        }[table]
+        return empty.select(*[c for c in empty.columns if c != "trade_dt"], "trade_dt")
 
 
 def start_corrections(
