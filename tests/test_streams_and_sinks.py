@@ -123,3 +123,30 @@ def test_derived_tables_read_empty_before_any_write(spark, tmp_path):
     for name in (MOVING_AVERAGE, TRADE_BARS, QUOTE_ASOF):
         df = tables.read(spark, name)
         assert df.count() == 0 and df.columns[-1] == "trade_dt"
+
+
+def test_chained_streams_equal_the_batch_flow(spark, small_dir, tmp_path):
+    from tickline.operators import analytics
+    from tickline.plans.jobs import parse_feeds
+    from tickline.streaming.jobs import QUOTE_ASOF, start_pipeline
+
+    csv_src, json_src = str(tmp_path / "csv"), str(tmp_path / "json")
+    spark.read.parquet(f"{small_dir}/csv_feed_lines.parquet").repartition(3).write.parquet(csv_src)
+    spark.read.parquet(f"{small_dir}/json_feed_lines.parquet").write.parquet(json_src)
+    tables = MaintainedTables(Layout(str(tmp_path / "deploy")), (QUOTE_ASOF,))
+    for _ in range(2):
+        queries = start_pipeline(
+            spark,
+            feed_line_stream(spark, csv_src, max_files_per_trigger=1),
+            feed_line_stream(spark, json_src),
+            tables,
+            str(tmp_path / "checkpoints"),
+        )
+        for q in queries:
+            q.awaitTermination()
+    events = parse_feeds(spark.read.parquet(csv_src), spark.read.parquet(json_src))
+    trades, quotes = corrections.correct_trades(events), corrections.correct_quotes(events)
+    assert _rows(storage.read_daily_trades(spark, tables.layout.trades)) == _rows(trades)
+    expected = analytics.enrich_quotes(quotes, analytics.with_moving_average(trades), None).drop("bid_pr_mv", "ask_pr_mv")
+    got = tables.read(spark, QUOTE_ASOF)
+    assert _rows(got.select(*expected.columns)) == _rows(expected)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickline.operators import analytics, corrections, reports
 from tickline.operators.ingest import parse_csv_lines, parse_json_lines
 from tickline.plans.jobs import Layout, touched_days
-from tickline.schemas import CORRECTED_QUOTE, CORRECTED_TRADE, KEY, QUOTE_PAYLOAD, TRADE_PAYLOAD
+from tickline.schemas import COMMON_EVENT, CORRECTED_QUOTE, CORRECTED_TRADE, KEY, QUOTE_PAYLOAD, TRADE_PAYLOAD
 from tickline.session import run_folder
 from tickline.sources import storage
 
@@ -154,6 +154,33 @@ def start_corrections(
     return writer.start()
 
 
+def start_pipeline(
+    spark: SparkSession,
+    csv_lines: DataFrame,
+    json_lines: DataFrame,
+    tables: MaintainedTables,
+    checkpoint_root: str,
+    available_now: bool = True,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """The daily flow as two chained streams.
+
+    Feed lines are parsed into the class-partitioned event folder by the
+    file sink; the trade and quote classes of that folder are read back as a
+    stream (through the sink's commit log, so only committed files are seen)
+    and merged into ``tables``.  Each stream keeps its own checkpoint under
+    ``checkpoint_root``; restarting both resumes exactly where they stopped.
+    With ``available_now`` the ingestion stream is drained before the
+    corrections stream starts; otherwise both keep running.
+    """
+    events_path = tables.layout.events
+    ingestion = start_ingestion(csv_lines, json_lines, events_path, f"{checkpoint_root}/ingestion", available_now)
+    if available_now:
+        ingestion.awaitTermination()
+    events = spark.readStream.schema(COMMON_EVENT).parquet(events_path).where(F.col("partition").isin("T", "Q"))
+    corrections_query = start_corrections(events, tables, f"{checkpoint_root}/corrections", available_now)
+    return ingestion, corrections_query
+
+
 def run_to_end(start: Callable[[], StreamingQuery]) -> None:
     """Start a query and wait until it has processed everything available."""
     query = start()
@@ -170,4 +197,5 @@ __all__ = [
     "run_to_end",
     "start_corrections",
     "start_ingestion",
+    "start_pipeline",
 ]
