@@ -150,3 +150,27 @@ def test_chained_streams_equal_the_batch_flow(spark, small_dir, tmp_path):
     expected = analytics.enrich_quotes(quotes, analytics.with_moving_average(trades), None).drop("bid_pr_mv", "ask_pr_mv")
     got = tables.read(spark, QUOTE_ASOF)
     assert _rows(got.select(*expected.columns)) == _rows(expected)
+
+
+def test_raw_text_files_stream_into_events(spark, small_dir, tmp_path):
+    from tickline.streaming.sources import text_line_stream
+
+    for feed in ("csv", "json"):
+        lines = spark.read.parquet(f"{small_dir}/{feed}_feed_lines.parquet")
+        lines.repartition(2).select("line").write.text(str(tmp_path / feed))
+    out, checkpoint = str(tmp_path / "events"), str(tmp_path / "ck")
+
+    def start():
+        return start_ingestion(
+            text_line_stream(spark, str(tmp_path / "csv"), max_files_per_trigger=1),
+            text_line_stream(spark, str(tmp_path / "json")),
+            out,
+            checkpoint,
+        )
+
+    run_to_end(start)
+    run_to_end(start)
+    written = storage.read_events(spark, out)
+    expected = sum(spark.read.parquet(f"{small_dir}/{f}_feed_lines.parquet").count() for f in ("csv", "json"))
+    assert written.count() == expected
+    assert written.where(F.col("partition") == "T").count() > 0
