@@ -43,6 +43,7 @@ CASES = [
     (enrichment.quote_analytics_all_days, sql.QUOTE_ANALYTICS_ALL_DAYS_SQL, ENRICHED),
     (enrichment.quote_analytics_prior_trading_day, sql.QUOTE_ANALYTICS_PRIOR_TRADING_DAY_SQL, ENRICHED),
     (enrichment.quote_analytics_symbol_join, sql.QUOTE_ANALYTICS_SYMBOL_JOIN_SQL, ENRICHED),
+    (enrichment.quote_analytics_range, sql.QUOTE_ANALYTICS_RANGE_SQL, ENRICHED),
     (enrichment.sink_quote_analytics, sql.SINK_QUOTE_ANALYTICS_SQL, ENRICHED),
     (enrichment.stage_close_table, sql.STAGE_CLOSE_TABLE_SQL, ("last_pr",)),
     (ingestion.ingest_csv_feed, sql.INGEST_CSV_FEED_SQL, ()),

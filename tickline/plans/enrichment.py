@@ -146,28 +146,38 @@ def quote_analytics_prior_trading_day(spark: SparkSession, root: str) -> DataFra
     return enriched_quotes(spark, root, prior="trading")
 
 
-def enriched_quotes_of_day(
-    spark: SparkSession, root: str, day: date, with_close: bool = True
+def enriched_quotes_of_days(
+    spark: SparkSession, root: str, first: date, last: date, with_close: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """Enriched quotes of ``day`` and the prior-day closes, reading only ``day`` and the day before.
+    """Enriched quotes of the days ``first`` to ``last``, reading only those days and the day before.
 
-    Returns ``(enriched, closes)``: ``closes`` are those of the calendar day
-    before, filed under ``day``.  With ``with_close=False`` the movements are
-    left NULL (the closes are still returned).
+    Returns ``(enriched, closes)``: ``closes`` are each day's previous
+    calendar-day closes, filed under the day they apply to.  With
+    ``with_close=False`` the movements are left NULL (the closes are still
+    returned).
     """
-    before = day - timedelta(days=1)
-    days = {"day": day, "before": before}
+    days = {"first": first, "last": last, "before": first - timedelta(days=1)}
     trades = views.query(
         spark,
-        "SELECT * FROM {trades} WHERE trade_dt = :day OR trade_dt = :before",
+        "SELECT * FROM {trades} WHERE trade_dt BETWEEN :before AND :last",
         days,
         trades=corrected_trades(spark, root),
     )
-    quotes = views.query(spark, "SELECT * FROM {quotes} WHERE trade_dt = :day", days, quotes=corrected_quotes(spark, root))
+    quotes = views.query(
+        spark, "SELECT * FROM {quotes} WHERE trade_dt BETWEEN :first AND :last", days, quotes=corrected_quotes(spark, root)
+    )
     ma = staged(analytics.with_moving_average(trades))
-    close = analytics.next_day_close(analytics.daily_close(on_days(ma, before)))
-    enriched = analytics.enrich_quotes(quotes, on_days(ma, day), close if with_close else None)
-    return enriched, close
+    closes = analytics.next_day_close(analytics.daily_close(ma)).where(F.col("trade_dt").between(first, last))
+    in_range = ma.where(F.col("trade_dt").between(first, last))
+    enriched = analytics.enrich_quotes(quotes, in_range, closes if with_close else None)
+    return enriched, closes
+
+
+def enriched_quotes_of_day(
+    spark: SparkSession, root: str, day: date, with_close: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Enriched quotes of ``day`` and its prior-day closes, reading only ``day`` and the day before."""
+    return enriched_quotes_of_days(spark, root, day, day, with_close)
 
 
 def quote_analytics_of_day(spark: SparkSession, root: str, day: date, out: str) -> DataFrame:
@@ -201,6 +211,16 @@ def quote_analytics_symbol_join(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# The range reported by the multi-day query.
+REPORT_RANGE = (date(2025, 6, 9), date(2025, 6, 11))
+
+
+def quote_analytics_range(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched quotes of the report range in one run, reading only those days and the day before."""
+    enriched, _ = enriched_quotes_of_days(spark, root, *REPORT_RANGE)
+    return enriched
+
+
 def sink_quote_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Write all days' enriched quotes under ``date`` partitions and read them back."""
     out = run_folder(spark, "quote_analytics_all_days")

@@ -558,3 +558,7 @@ SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_pr, trade_size,
 FROM ct
 WINDOW w AS {_frame("trade_dt, symbol")}
 """
+
+QUOTE_ANALYTICS_RANGE_SQL = f"""
+SELECT * FROM ({QUOTE_ANALYTICS_ALL_DAYS_SQL}) WHERE trade_dt BETWEEN DATE '2025-06-09' AND DATE '2025-06-11'
+"""
