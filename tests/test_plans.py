@@ -113,3 +113,21 @@ def test_hot_symbol_is_split_across_tasks(spark):
         assert tasks_used(120) >= 4
     finally:
         spark.conf.set(key, before)
+
+
+def test_range_job_reads_only_its_days(spark, small_dir):
+    from tickline.plans.enrichment import enriched_quotes_of_days
+
+    key = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2000")  # print whole filter lists
+    try:
+        enriched, _ = enriched_quotes_of_days(spark, small_dir, date(2025, 6, 9), date(2025, 6, 11))
+        plan = _plan(enriched)
+    finally:
+        spark.conf.set(key, before)
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "event_landing" in line]
+    assert scans
+    for scan in scans:
+        pushed = scan.split("PushedFilters:")[1]
+        assert "GreaterThanOrEqual(trade_dt" in pushed and "LessThanOrEqual(trade_dt" in pushed, scan
