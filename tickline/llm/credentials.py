@@ -104,13 +104,12 @@ def find_credentials(docs: DataFrame, model: FormatModel | None) -> DataFrame:
     Null and empty texts have none.  Spans of kind ``format`` come from
     ``model`` and don't overlap others.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
     schema = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(span))])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for doc_id, text in rows(batches):
-            spans = _spans(text.decode(), shared.value)
+            spans = _spans(text.decode(), model)
             yield doc_id, [{"kind": kind, "start": start, "end": end} for start, kind, end in spans]
 
     return (
@@ -125,12 +124,11 @@ def find_credentials(docs: DataFrame, model: FormatModel | None) -> DataFrame:
 
 def redact(docs: DataFrame, model: FormatModel | None, mark: str = "[removed]") -> DataFrame:
     """``docs`` with each credential in ``text`` replaced by ``mark``; overlapping ones are replaced together."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index("text")
 
     def clean(text: str | None) -> str | None:
         parts, done = [], 0
-        for start, _, end in _spans(text or "", shared.value):
+        for start, _, end in _spans(text or "", model):
             if start >= done:
                 parts += [text[done:start], mark]
             done = max(done, end)

@@ -18,7 +18,6 @@ import base64
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +46,14 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def cut(doc_id: int, text: bytes) -> Iterator[tuple]:
-        ids = np.append(_encoding(ranks.value).encode_to_numpy(text.decode(), disallowed_special=()), end_id).astype("<u4")
-        ends = range(len(ids) - (len(ids) - 1) // capacity * capacity, len(ids) + 1, capacity)
-        for piece, end in enumerate(ends):
-            start = max(0, end - capacity) if piece else 0
-            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        encoding = _encoding(ranks.value)
+        for doc_id, text in rows(batches):
+            ids = np.append(encoding.encode_to_numpy(text.decode(), disallowed_special=()), end_id).astype("<u4")
+            ends = range(len(ids) - (len(ids) - 1) // capacity * capacity, len(ids) + 1, capacity)
+            for piece, end in enumerate(ends):
+                start = max(0, end - capacity) if piece else 0
+                yield doc_id, piece, start, end - start, ids[start:end].tobytes()
 
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
@@ -60,7 +61,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
     return (
         id_and_text(docs)
         .mapInArrow(
-            lambda batches: batched((piece for row in rows(batches) for piece in cut(*row)), schema, size=500),
+            lambda batches: batched(cut(batches), schema, size=500),
             "doc_id long, piece int, start long, length long, ids binary",
         )
         .withColumn("doc_id", original_id())
@@ -113,7 +114,6 @@ def pack_table(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     return pack(staged(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
 
 
-@cache
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}

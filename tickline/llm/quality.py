@@ -59,11 +59,10 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, dim: in
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of good quality, of every row; texts without words get the base rate."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        known = _WordScores(shared.value)
+        known = _WordScores(model)
         for doc_id, text in rows(batches):
             yield doc_id, known.probability(text)
 
@@ -76,11 +75,10 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     text = docs.columns.index("text")
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordScores(shared.value)
+        known = _WordScores(model)
         for batch in batches:
             texts = (value.as_py() or "" for value in batch.column(text))
             yield batch.filter(pa.array([known.probability(t.encode()) >= least for t in texts], pa.bool_()))
