@@ -14,6 +14,8 @@ file system it knows.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +31,11 @@ from tickline.llm.words import spaced
 from tickline.session import run_folder
 
 SHARD_TOKENS = 1_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 BLOCK_BYTES = 64  # of a plane, for each of which the ones before it are stored
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # without the apostrophe, which starts contractions
+_LATIN_WORD = re.compile(f"([{_LETTERS}A-ZÀ-ÖØ-Þ]+)([{re.escape(_MARKS)}]*)")
 SHARD_SCHEMA = "part long, shard long, doc_ids array<long>, lengths array<long>, n_tokens long, bits int, planes binary, ones binary"
 
 
@@ -226,20 +231,46 @@ class _WordEncoder(dict):
     """Encodes text word by word, each distinct word once.
 
     Only for tokenizers that drop white space before they merge, as then no
-    token depends on the words around it.
+    token depends on the words around it.  Most words are Latin letters,
+    perhaps with punctuation behind.  If the tokenizer turns such a word into
+    its lower-case letters and the punctuation, the two are merged apart and
+    remembered, so that a word costs little in another place of a sentence.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__()
+        self.pieces: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.symbols = {ord(c): "".join(self._prepared(c)) for c in _LETTERS + _MARKS}
+        expected = [part.translate(self.symbols) for part in ("wordàéü", ".,")]
+        self.splits = self._prepared("WordÀÉü.,") == expected
 
     def ids(self, text: bytes) -> np.ndarray:
         if len(self) > CACHED_WORDS:
             self.clear()
-        words = spaced(text)
-        new = list({word for word in words if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, spaced(text))), np.uint32)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        latin = _LATIN_WORD.fullmatch(text) if self.splits else None
+        if latin:
+            found = self._merged(latin[1].lower()) + (self._merged(latin[2]) if latin[2] else b"")
+        else:
+            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
+
+    def _prepared(self, text: str) -> list[str]:
+        """The parts that the tokenizer merges apart, in the symbols it merges."""
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if self.tokenizer.pre_tokenizer else [normal]
+
+    def _merged(self, part: str) -> bytes:
+        if part not in self.pieces:
+            found = self.tokenizer.model.tokenize(part.translate(self.symbols))
+            self.pieces[part] = array("I", [token.id for token in found]).tobytes()
+        return self.pieces[part]
