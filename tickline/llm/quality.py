@@ -42,7 +42,7 @@ class QualityModel:
     bias: float
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, dim: int = 8, epochs: int = 8) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 3000, dim: int = 8, epochs: int = 8) -> QualityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks.
 
     At most ``max_documents`` labelled documents are used, chosen by a hash
@@ -52,9 +52,12 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, dim: in
     usable = labels.select(labels["doc_id"], labels["quality"]).where("doc_id IS NOT NULL AND quality IN (0, 1)")
     chosen = usable.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
-    features = texts.mapInArrow(_features, "doc_id long, quality int, parts array<int>, weights array<float>")
-    examples = sorted(features.collect(), key=lambda row: (zlib.crc32(str(row["doc_id"]).encode()), row["quality"]))
-    return _fit([(np.array(x["parts"], np.int64), np.array(x["weights"], np.float32), x["quality"]) for x in examples], dim, epochs)
+    features = texts.mapInArrow(_features, "doc_id long, quality int, parts binary, weights binary")
+    examples = {
+        (doc_id, parts, weights): (np.frombuffer(parts, np.int32), np.frombuffer(weights, np.float32), quality)
+        for doc_id, quality, parts, weights in features.collect()
+    }
+    return _fit([examples[key] for key in sorted(examples)], dim, epochs)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -132,10 +135,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total[:BUCKETS] += np.bincount(flat, np.repeat(1 / sizes, sizes), BUCKETS)
             total[BUCKETS:] += _returning(words)
         used = np.flatnonzero(total)
-        return doc_id, quality, used, total[used] / max(n, 1)
+        return doc_id, quality, used.astype(np.int32).tobytes(), (total[used] / max(n, 1)).astype(np.float32).tobytes()
 
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("quality", pa.int32()), ("parts", pa.list_(pa.int32())), ("weights", pa.list_(pa.float32()))]
+        [("doc_id", pa.int64()), ("quality", pa.int32()), ("parts", pa.binary()), ("weights", pa.binary())]
     )
     return batched((weigh(*row) for row in rows(batches)), schema, size=100)
 
