@@ -54,10 +54,10 @@ class WaveletMatrix:
         width = -(-len(ids) // (8 * BLOCK_BYTES)) * BLOCK_BYTES
         planes = np.zeros((bits, width), np.uint8)
         for plane, bit in enumerate(reversed(range(bits))):
-            one = (ids >> bit) & 1 == 1
+            one = (ids & (1 << bit)).astype(bool)
             packed = np.packbits(one)
             planes[plane, : len(packed)] = packed
-            ids = np.concatenate((ids[~one], ids[one]))
+            ids = np.concatenate((ids.compress(~one), ids.compress(one)))
         blocks = np.bitwise_count(planes.reshape(bits, -1, BLOCK_BYTES)).sum(2, dtype=np.uint32)
         return cls(len(ids), planes, np.pad(np.cumsum(blocks, 1, dtype=np.uint32), ((0, 0), (1, 0))))
 
@@ -105,8 +105,8 @@ class WaveletMatrix:
             one = np.unpackbits(self.planes[plane], count=self.size).view(bool)
             zeros = self._zeros(plane)
             before = np.empty_like(out)
-            before[~one] = out[:zeros]
-            before[one] = out[zeros:] | kind(1 << bit)
+            before[np.flatnonzero(~one)] = out[:zeros]
+            before[np.flatnonzero(one)] = out[zeros:] | kind(1 << bit)
             out = before
         return out
 
