@@ -2,6 +2,7 @@
 
     spark-submit tickline/cli.py daily --tables <folder> --out <folder>
     spark-submit tickline/cli.py ingest --csv <uri> --json <uri> --out <folder>
+    spark-submit tickline/cli.py merge --csv <uri> --json <uri> --out <folder>
     spark-submit tickline/cli.py eod --events <folder> --out <folder>
     spark-submit tickline/cli.py analytics --out <folder> [--day 2025-06-10 ...] [--prior trading]
 
@@ -18,12 +19,12 @@ import argparse
 import sys
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tickline.plans.jobs import Layout, parse_feeds, run_analytics, run_daily, run_eod
+from tickline.plans.jobs import Layout, parse_feeds, run_analytics, run_daily, run_eod, upsert_corrections
 from tickline.sources import storage
 from tickline.sources.tables import csv_feed_lines, event_landing, json_feed_lines
-from tickline.sources.text import read_lines
+from tickline.sources.text import read_raw_lines
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--csv", required=True)
     ingest.add_argument("--json", required=True)
     ingest.add_argument("--out", required=True)
+    merge = sub.add_parser("merge", help="parse raw submission files and merge them into the days already loaded")
+    merge.add_argument("--csv", required=True)
+    merge.add_argument("--json", required=True)
+    merge.add_argument("--out", required=True)
     eod = sub.add_parser("eod", help="resolve versions of an event folder into per-day trade and quote folders")
     eod.add_argument("--events", required=True)
     eod.add_argument("--out", required=True)
@@ -46,6 +51,11 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _lines(spark: SparkSession, uri: str) -> DataFrame:
+    """The lines of raw files, without the file names and line numbers that only feed reports need."""
+    return read_raw_lines(spark, uri)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"tickline-{args.job}").getOrCreate()
@@ -59,8 +69,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             layout,
         )
     elif args.job == "ingest":
-        events = parse_feeds(read_lines(spark, args.csv), read_lines(spark, args.json))
+        events = parse_feeds(_lines(spark, args.csv), _lines(spark, args.json))
         storage.write_events(events, layout.events)
+    elif args.job == "merge":
+        upsert_corrections(spark, parse_feeds(_lines(spark, args.csv), _lines(spark, args.json)), layout)
     elif args.job == "eod":
         run_eod(spark, storage.read_events(spark, args.events, ["T", "Q"]), layout)
     else:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tickline.schemas import PRICE
 
-# Accepted text shapes of feed values.
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
-PRICE_TEXT = r"^[+-]?\d+(\.\d{1,4})?$"
+# Accepted text shapes of feed values; \z ends the text, where $ would let a line break follow.
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
+PRICE_TEXT = r"^[+-]?\d+(\.\d{1,4})?\z"
 
 
 def _strict(text: Column, shape: str, type_name: str) -> Column:

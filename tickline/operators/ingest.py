@@ -48,7 +48,10 @@ JSON_KEYS = [
     "ask_pr",
     "ask_size",
 ]
-_JSON_RECORD = T.StructType([T.StructField(k, T.StringType()) for k in JSON_KEYS])
+# Key of the element that closes the array a line is parsed in.
+_CLOSING = "__closes_line"
+_JSON_RECORD = T.StructType([T.StructField(k, T.StringType()) for k in [*JSON_KEYS, _CLOSING]])
+_JSON_PRICES = ("price", "bid_pr", "ask_pr")
 
 # Reject what a strict JSON reader rejects: single quotes, NaN/Infinity.
 _JSON_OPTIONS = {
@@ -191,29 +194,38 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[st
 
 
 def json_records(line: Column) -> Column:
-    """The line parsed as the first element of a JSON array ``[line,{}]``.
+    """The line parsed as the first element of a JSON array that a marked object closes.
 
-    The parser ignores text after a complete value; wrapping the line as the
-    first element of an array that must continue with ``,{}]`` makes text
-    after the object a syntax error, or a different element count.  Pass the
-    result to ``single_record``.
+    The parser ignores text after a complete value.  Inside the array, text
+    after the line's object is a syntax error or keeps the marked object from
+    being the second element.  Pass the result to ``single_record``.
     """
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), T.ArrayType(_JSON_RECORD), _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{_CLOSING}":""}}]')), T.ArrayType(_JSON_RECORD), _JSON_OPTIONS)
 
 
 def single_record(line: Column, records: Column) -> Column:
     """The one JSON object of a line as a struct of texts; NULL unless it is exactly one object."""
-    one_object = line.rlike(_ONE_OBJECT) & (F.size(records) == 2)
+    one_object = line.rlike(_ONE_OBJECT) & (F.size(records) == 2) & F.get(records, F.lit(1))[_CLOSING].isNotNull()
     return F.when(one_object, F.get(records, F.lit(0)))
 
 
 def with_json_record(lines: DataFrame, line_col: str, keep: Sequence[str], out: str = "__rec") -> DataFrame:
     """``keep`` columns, the raw line as ``__raw`` and its parsed object as ``out``.
 
-    The parse is its own projection, so each line is parsed once.
+    The parse is its own projection, so each line is parsed once.  Prices are
+    read a second way, because text columns take numbers through a double,
+    which turns ``0.0005`` into ``5.0E-4``.
     """
-    arrays = lines.select(*keep, F.col(line_col).alias("__raw"), json_records(F.col(line_col)).alias("__arr"))
-    return arrays.select(*keep, "__raw", single_record(F.col("__raw"), F.col("__arr")).alias(out))
+    line = F.col(line_col)
+    parsed = lines.select(
+        *keep, line.alias("__raw"), json_records(line).alias("__arr"), F.try_parse_json(line).alias("__exact")
+    )
+    record = parsed.select(*keep, "__raw", "__exact", single_record(F.col("__raw"), F.col("__arr")).alias(out))
+    exact = F.col(out)
+    for key in _JSON_PRICES:
+        value = F.try_variant_get("__exact", f"$.{key}", "string")
+        exact = exact.withField(key, F.coalesce(value, F.col(out)[key]))
+    return record.select(*keep, "__raw", exact.alias(out))
 
 
 def _project(

@@ -84,7 +84,7 @@ def distinct_symbols_estimate(events: DataFrame, lg_k: int = DISTINCT_SKETCH_LG_
     error at ``lg_k=14``).  Sketches merge across tasks without moving rows.
     """
     rows = events.where(F.col("rec_type").isin("T", "Q"))
-    sketch = F.hll_sketch_agg("symbol", lg_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "symbol"), lg_k)  # the sketch would skip an empty text
     return rows.groupBy("trade_dt", "exchange").agg(
         F.round(F.hll_sketch_estimate(sketch)).cast("bigint").alias("symbols")
     )

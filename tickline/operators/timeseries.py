@@ -81,10 +81,10 @@ def moving_average(
         n_over = [F.sum(weight).over(upto), F.sum(weight).over(before), F.sum(weight)]
     total = F.sum(v).over(upto) - F.coalesce(F.sum(v).over(before), F.lit(0))
     count = n_over[0] - F.coalesce(n_over[1], F.lit(0))
-    timed = total.cast("double") / count
+    timed = F.try_divide(total.cast("double"), count)  # NULL where all weights are zero
     # NULL-time rows all sit in the NULL bucket of their keys, and only there.
     peers = Window.partitionBy(*keys, "__b")
-    untimed = F.sum(v).over(peers).cast("double") / n_over[2].over(peers)
+    untimed = F.try_divide(F.sum(v).over(peers).cast("double"), n_over[2].over(peers))
     mean = F.when(F.col("__t").isNotNull(), timed).otherwise(untimed)
     return (
         spread.select(*cols, "__home", "__b", mean.alias(out))

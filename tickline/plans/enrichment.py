@@ -47,7 +47,9 @@ def last_value_full_frame(spark: SparkSession, root: str) -> DataFrame:
     """Every corrected trade with the final moving average of its day, symbol and exchange."""
     ma = staged(trades_with_average(spark, root))
     closes = analytics.daily_close(ma).withColumnRenamed("last_pr", "day_last_mov_avg")
-    return ma.join(closes, GROUP).select(*KEY, "mov_avg_pr", "day_last_mov_avg")
+    final = closes.select(*[F.col(c).alias(f"__{c}") for c in GROUP], "day_last_mov_avg")
+    same = [ma[c].eqNullSafe(final[f"__{c}"]) for c in GROUP]  # trades without a day have a final average too
+    return ma.join(final, same).select(*KEY, "mov_avg_pr", "day_last_mov_avg")
 
 
 def union_timeline(spark: SparkSession, root: str) -> DataFrame:

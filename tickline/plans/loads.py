@@ -6,7 +6,6 @@ returns what it reads back, so the result shows what the load left on disk.
 
 from __future__ import annotations
 
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +55,8 @@ def reload_day_replace(spark: SparkSession, root: str) -> DataFrame:
     layout = Layout(run_folder(spark, "eod"))
     events = landed(spark, root)
     run_eod(spark, events, layout)
-    cutoff = datetime.combine(REPORT_DAY, datetime.min.time()).replace(hour=18)
-    reload = events.where((F.col("trade_dt") == F.lit(REPORT_DAY)) & (F.col("arrival_tm") < F.lit(cutoff)))
+    cutoff = F.lit(f"{REPORT_DAY} 18:00:00").cast("timestamp_ntz")
+    reload = events.where((F.col("trade_dt") == F.lit(REPORT_DAY)) & (F.col("arrival_tm") < cutoff))
     run_eod(spark, reload, layout)
     return read_corrected(spark, layout)
 

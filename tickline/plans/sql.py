@@ -94,7 +94,8 @@ LAST_VALUE_FULL_FRAME_SQL = f"""
 WITH ma AS ({MOVING_AVG_30M_SQL}), cl AS ({DAILY_CLOSE_SQL})
 SELECT ma.trade_dt, ma.symbol, ma.exchange, ma.event_tm, ma.event_seq_nb, ma.mov_avg_pr,
        cl.last_pr AS day_last_mov_avg
-FROM ma JOIN cl USING (trade_dt, symbol, exchange)
+FROM ma JOIN cl
+  ON ma.trade_dt IS NOT DISTINCT FROM cl.trade_dt AND ma.symbol = cl.symbol AND ma.exchange = cl.exchange
 """
 
 # Each corrected quote with the last trade at or before it (same day, symbol, exchange).

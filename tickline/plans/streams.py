@@ -15,7 +15,7 @@ from tickline.plans.jobs import Layout
 from tickline.schemas import KEY
 from tickline.session import run_folder
 from tickline.sources import storage
-from tickline.sources.tables import CSV_FEED_LINES, EVENT_LANDING, JSON_FEED_LINES
+from tickline.sources.tables import CSV_FEED_LINES, EVENT_LANDING, JSON_FEED_LINES, table_path
 from tickline.streaming.jobs import (
     MOVING_AVERAGE,
     QUOTE_ASOF,
@@ -28,8 +28,10 @@ from tickline.streaming.jobs import (
 from tickline.streaming.sources import event_stream, feed_line_stream
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
+def _arriving(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream a table's files from, and a name filter where the table is one file in a shared folder."""
+    path = table_path(root, name)
+    return (path, None) if storage.is_folder(spark, path) else (root, f"{name}.parquet")
 
 
 def streaming_ingestion(spark: SparkSession, root: str) -> DataFrame:
@@ -38,8 +40,8 @@ def streaming_ingestion(spark: SparkSession, root: str) -> DataFrame:
     checkpoint = f"{out}_checkpoint"
 
     def start():
-        csv = feed_line_stream(spark, root, _glob(CSV_FEED_LINES))
-        js = feed_line_stream(spark, root, _glob(JSON_FEED_LINES))
+        csv = feed_line_stream(spark, *_arriving(spark, root, CSV_FEED_LINES))
+        js = feed_line_stream(spark, *_arriving(spark, root, JSON_FEED_LINES))
         return start_ingestion(csv, js, out, checkpoint)
 
     run_to_end(start)
@@ -52,7 +54,7 @@ def _maintain(spark: SparkSession, root: str, classes: tuple[str, ...], refresh:
     checkpoint = f"{tables.layout.root}/_checkpoint"
 
     def start():
-        events = event_stream(spark, root, _glob(EVENT_LANDING)).where(F.col("partition").isin(list(classes)))
+        events = event_stream(spark, *_arriving(spark, root, EVENT_LANDING)).where(F.col("partition").isin(list(classes)))
         return start_corrections(events, tables, checkpoint)
 
     run_to_end(start)

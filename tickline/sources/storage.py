@@ -79,6 +79,12 @@ def _fs_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    fs, hadoop_path = _fs_path(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     fs, hadoop_path = _fs_path(spark, path)
@@ -90,16 +96,20 @@ def replace_days_from(df: DataFrame, staging: str, write) -> None:
 
     For merges that read the very days they replace: the merged rows are
     computed once into ``staging`` (a folder this call creates), the final
-    write reads the staged copy rather than the files it overwrites, and the
-    staging folder is removed afterwards.
+    write reads the staged copy rather than the files it overwrites.  The
+    staging folder is removed once the write has succeeded; after a failed
+    write it is the only whole copy of those days, so it stays and the error
+    names it.
     """
     spark = df.sparkSession
     df.write.parquet(staging)
     try:
         write(spark.read.schema(df.schema).parquet(staging))
-    finally:
-        fs, hadoop_path = _fs_path(spark, staging)
-        fs.delete(hadoop_path, True)
+    except Exception as error:
+        error.add_note(f"The merged rows are kept in {staging}; the days they replace may be incomplete until they are written.")
+        raise
+    fs, hadoop_path = _fs_path(spark, staging)
+    fs.delete(hadoop_path, True)
 
 
 # Event table split by class (T, Q, B).
