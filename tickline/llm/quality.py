@@ -170,9 +170,11 @@ class _WordScores(dict):
     def __init__(self, model: QualityModel) -> None:
         super().__init__()
         self.model = model
+        self.added = model.parts.tolist()
 
     def __missing__(self, word: bytes) -> float:
-        value = self[word] = float(self.model.parts[_parts(word)].mean())
+        parts = _parts(word)
+        value = self[word] = sum(map(self.added.__getitem__, parts)) / len(parts)
         return value
 
     def probability(self, text: bytes) -> float:
