@@ -111,6 +111,9 @@ def test_hot_symbol_is_split_across_tasks(spark):
     try:
         assert tasks_used(24 * 60) == 1
         assert tasks_used(120) >= 4
+        # Half an hour of one symbol is spread as well.
+        trades = trades.where("event_tm >= '2025-06-10 10:00:00' AND event_tm < '2025-06-10 10:30:00'")
+        assert tasks_used(1) >= 4
     finally:
         spark.conf.set(key, before)
 

@@ -193,3 +193,23 @@ def test_event_position_orders_like_the_tuple(spark, untimed):
         return (big if t is None else t, k, -(2**64) if s is None else s)
 
     assert [key(r) for r in got] == sorted(key(r) for r in rows)
+
+
+def test_trades_on_the_last_possible_day(spark):
+    """A trade dated 9999-12-31 passes through bars, closes and enrichment."""
+    cols = "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb long"
+    day, keys = date(9999, 12, 31), ("A", "X")
+    trades = spark.createDataFrame(
+        [(day, *keys, datetime(9999, 12, 31, 10, s), s, Decimal(s), 5) for s in (1, 2, 3)],
+        cols + ", trade_pr decimal(18,4), trade_size long",
+    )
+    quotes = spark.createDataFrame(
+        [(day, *keys, datetime(9999, 12, 31, 10, 2, 30), 9, Decimal(1), 1, Decimal(2), 1)],
+        cols + ", bid_pr decimal(18,4), bid_size long, ask_pr decimal(18,4), ask_size long",
+    )
+    bar = reports.daily_bars(trades).first()
+    assert (bar.open_pr, bar.close_pr, bar.volume) == (Decimal(1), Decimal(3), 15)
+    ma = analytics.with_moving_average(trades)
+    assert analytics.daily_close(ma).first().last_pr == 2.0
+    quote = analytics.enrich_quotes(quotes, ma, analytics.next_day_close(analytics.daily_close(ma))).first()
+    assert (quote.last_trade_pr, quote.last_mov_avg_pr, quote.bid_pr_mv) == (Decimal(2), 1.5, None)

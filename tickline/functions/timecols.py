@@ -52,9 +52,9 @@ def previous_day(day: Column | str, days: int = 1) -> Column:
 
 
 # Packing of (time, kind, sequence) into one DECIMAL(38,0) (see event_position).
-_SEQ_SHIFT = Decimal(2**63)  # makes any BIGINT sequence number non-negative
-_SEQ_SPAN = Decimal(10**20)  # exceeds 2**64, so shifted sequence numbers never overlap
-_TIME_LIMIT = 10**16  # microseconds: |times| below this (years 1653 to 2286)
+_SEQ_SHIFT = Decimal(2**63 + 1)  # makes any BIGINT sequence number positive
+_SEQ_SPAN = Decimal(2**64 + 1)  # so shifted sequence numbers never overlap
+_TIME_LIMIT = 3 * 10**17  # microseconds: beyond every time from year 1 to year 9999
 
 
 def event_position(ts: Column | str, seq: Column | str, kind: Column | None = None, untimed: str = "first") -> Column:

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.timecols import epoch_micros, event_position, minutes, time_bucket
-from tickline.operators.timeseries import BUCKET_MINUTES, carry_forward, day_buckets, moving_average
+from tickline.functions.timecols import event_position
+from tickline.operators.timeseries import BUCKET_MINUTES, carry_forward, moving_average, series_bin
 from tickline.schemas import GROUP, PRICE, QUOTE_ANALYTICS_COLUMNS
 
 # Order of row kinds at one instant: the close precedes everything; a trade
@@ -161,19 +161,14 @@ def quote_trade_timeline(
     return out
 
 
-def series_bucket(bucket_minutes: float) -> Column:
-    """Time bucket of a row within its day's series.
-
-    Timed rows take the bucket of their time, held within the buckets of
-    their ``trade_dt`` so that a day has a known, bounded set of buckets;
-    rows without a time take the day's last bucket (they order last); rows
-    without a day share one NULL bucket.
-    """
-    width = minutes(bucket_minutes)
-    first, last = day_buckets(F.col("trade_dt"), width)
-    t = epoch_micros("event_tm")
-    timed = F.least(F.greatest(time_bucket(t, width), first), last)
-    return F.when(F.col("trade_dt").isNull(), F.lit(None).cast("bigint")).when(t.isNull(), last).otherwise(timed)
+def _with_bins(timeline: DataFrame, bucket_minutes: float) -> DataFrame:
+    """The timeline with the bin and the positions that ``carry_forward`` needs."""
+    return timeline.select(
+        "*",
+        series_bin(bucket_minutes).alias("__b"),
+        event_position("event_tm", "event_seq_nb", untimed="last").alias("__pos"),
+        F.col("event_tm").isNull().cast("int").alias("__untimed"),
+    )
 
 
 def fill_timeline(
@@ -190,39 +185,21 @@ def fill_timeline(
     close (``prior_close``: ``trade_dt`` it applies to, ``symbol``,
     ``exchange``, ``close_pr``) reaches every row of its day.
     """
-    width = minutes(bucket_minutes)
-    bucket = series_bucket(bucket_minutes)
-    rows = quote_trade_timeline(quotes, trades_ma).select(
-        "*", bucket.alias("__b"), F.col("event_tm").isNull().cast("int").alias("__untimed")
-    )
-    _, last = day_buckets(F.col("trade_dt"), width)
-    sources = trades_ma.select(
-        *GROUP,
-        bucket.alias("__b"),
-        "trade_pr",
-        "mov_avg_pr",
-        F.lit(None).cast("double").alias("close_pr"),
-        event_position("event_tm", "event_seq_nb", untimed="last").alias("__pos"),
-        last.alias("__last_b"),
-    )
+    rows = _with_bins(quote_trade_timeline(quotes, trades_ma), bucket_minutes)
+    first = None
     if prior_close is not None:
-        first, last = day_buckets(F.col("trade_dt"), width)
-        closes = prior_close.where(F.col("trade_dt").isNotNull()).select(
+        first = prior_close.where(F.col("trade_dt").isNotNull()).select(
             *GROUP,
-            (first - 1).alias("__b"),
             F.lit(None).cast(PRICE).alias("trade_pr"),
             F.lit(None).cast("double").alias("mov_avg_pr"),
             F.col("close_pr").cast("double").alias("close_pr"),
-            F.lit(0).cast("decimal(38,0)").alias("__pos"),
-            last.alias("__last_b"),
         )
-        sources = sources.unionByName(closes)
     return carry_forward(
         rows,
-        sources,
         ["trade_pr", "mov_avg_pr", "close_pr"],
         GROUP,
         ["__untimed", "event_tm", "__kind", "event_seq_nb"],
+        first,
     )
 
 
@@ -341,19 +318,9 @@ def prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_minutes: float
         "ask_pr",
         F.lit(0).alias("__kind"),
     )
-    bucket = series_bucket(bucket_minutes)
-    rows = t.unionByName(q).select("*", bucket.alias("__b"), F.col("event_tm").isNull().cast("int").alias("__untimed"))
-    _, last = day_buckets(F.col("trade_dt"), minutes(bucket_minutes))
-    sources = quotes.where(timed).select(
-        *GROUP,
-        bucket.alias("__b"),
-        "bid_pr",
-        "ask_pr",
-        event_position("event_tm", "event_seq_nb", untimed="last").alias("__pos"),
-        last.alias("__last_b"),
-    )
+    rows = _with_bins(t.unionByName(q), bucket_minutes)
     order = ["__untimed", "event_tm", "__kind", "event_seq_nb"]
-    filled = carry_forward(rows, sources, ["bid_pr", "ask_pr"], GROUP, order)
+    filled = carry_forward(rows, ["bid_pr", "ask_pr"], GROUP, order)
     bid = F.when(F.col("event_tm").isNotNull(), F.col("last_bid_pr"))
     ask = F.when(F.col("event_tm").isNotNull(), F.col("last_ask_pr"))
     twice_mid = bid + ask
@@ -367,7 +334,7 @@ def prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_minutes: float
         "trade_size",
         bid.alias("bid_pr"),
         ask.alias("ask_pr"),
-        (ask - bid).try_cast(PRICE).alias("spread"),
+        (ask - bid).cast(PRICE).alias("spread"),
         side.alias("side"),
     )
 

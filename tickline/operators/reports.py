@@ -22,8 +22,8 @@ DISTINCT_SKETCH_LG_K = 14
 
 
 def spread_of(bid: str, ask: str) -> Column:
-    """``ask - bid`` as DECIMAL(18,4); NULL if it does not fit rather than failing the job."""
-    return (F.col(ask) - F.col(bid)).try_cast(PRICE)
+    """``ask - bid`` as DECIMAL(18,4)."""
+    return (F.col(ask) - F.col(bid)).cast(PRICE)
 
 
 def _bar_aggregates() -> list:
@@ -32,7 +32,7 @@ def _bar_aggregates() -> list:
     last = event_position("event_tm", "event_seq_nb", untimed="first")
     return [
         F.count(F.lit(1)).alias("trades"),
-        F.try_sum("trade_size").cast("bigint").alias("volume"),
+        F.sum("trade_size").alias("volume"),
         F.min_by("trade_pr", first).alias("open_pr"),
         F.max("trade_pr").alias("high_pr"),
         F.min("trade_pr").alias("low_pr"),
@@ -69,7 +69,7 @@ def top_symbols(trades: DataFrame, n: int = 10) -> DataFrame:
     aggregated first, so the ranking window sees one row per day and symbol.
     """
     per_symbol = trades.groupBy("trade_dt", "symbol").agg(
-        F.count(F.lit(1)).alias("trades"), F.try_sum("trade_size").cast("bigint").alias("volume")
+        F.count(F.lit(1)).alias("trades"), F.sum("trade_size").alias("volume")
     )
     w = Window.partitionBy("trade_dt").orderBy(F.col("trades").desc(), F.col("symbol").asc())
     ranked = per_symbol.withColumn("rank", F.row_number().over(w))

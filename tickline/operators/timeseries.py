@@ -1,22 +1,20 @@
 """Time-series windows over irregular trade and quote events.
 
-Two building blocks, both split by *time bucket* inside each series so that
-a heavily traded symbol is spread over many tasks instead of landing in one:
+Two building blocks, both split by small *time bins* inside each series so
+that a heavily traded symbol is spread over many tasks instead of landing in
+one:
 
 ``moving_average``
-    Mean over ``[t - width, t]`` (both ends, every row tied at ``t``).  Each
-    row is placed in its own bucket; rows in the last ``width`` of a bucket
-    are also copied into the next bucket as context.  Within a bucket the
-    frame sum is the difference of two running sums, which Spark computes in
-    one streaming pass, instead of re-aggregating a sliding frame per row.
+    Mean over ``[t - width, t]`` (both ends, every row tied at ``t``).  A row
+    enters the sum at its own time and leaves it just after ``t + width``.
 
 ``carry_forward``
-    Last non-NULL value at or before each row.  Within a bucket it is a
-    running ``last(ignorenulls)``.  The last value of each bucket comes from
-    a small aggregate over the value-carrying rows, is made cumulative over
-    the buckets of a series, and enters each later bucket as one carry row,
-    so look-back is unbounded while no task holds more than one bucket of
-    one series and the large side is shuffled once.
+    Last non-NULL value at or before each row.
+
+Both work alike.  A partial aggregate gives what each bin adds; made
+cumulative over the bins of a series, it is what every bin starts from.  That
+start joins the bin as one more row, so the rows are shuffled once, no task
+holds more than one bin of one series, and look-back has no limit.
 
 The as-of join of quotes to trades is a union of both into one timeline
 followed by ``carry_forward`` (no inequality join, which is quadratic per
@@ -32,8 +30,12 @@ from pyspark.sql import functions as F
 
 from tickline.functions.timecols import epoch_micros, minutes, time_bucket
 
-# Default time-bucket width for splitting a series across tasks.
-BUCKET_MINUTES = 120
+# Default width of the time bins that split a series across tasks.
+BUCKET_MINUTES = 1
+# Tasks that share the rows without a time of one series.
+UNTIMED_SLICES = 64
+# Sequence numbers to a bin where rows have no time.
+UNTIMED_BIN = 10_000
 
 
 def moving_average(
@@ -49,106 +51,101 @@ def moving_average(
     """Add ``out``: the mean of ``value`` over ``[time - width, time]`` per ``keys``.
 
     The mean is ``CAST(sum AS DOUBLE) / count`` with an exact decimal sum;
-    with ``weight`` it is ``CAST(sum(value * weight) AS DOUBLE) / sum(weight)``.
-    Rows with a NULL ``time`` are peers of each other, as in a SQL range
-    frame: each gets the mean over the NULL-time rows of its ``keys``.
+    with ``weight`` it is ``CAST(sum(value * weight) AS DOUBLE) / sum(weight)``
+    and NULL where all weights are zero.  Rows with a NULL ``time`` are peers
+    of each other, as in a SQL range frame: each gets the mean over the
+    NULL-time rows of its ``keys``.
     """
-    width = minutes(width_minutes)
-    bucket = minutes(bucket_minutes)
-    if bucket < width:
-        raise ValueError("bucket_minutes must be at least width_minutes")
-    t = epoch_micros(time)
-    home = time_bucket(t, bucket)
-    # Rows in the last `width` of their bucket also serve the next bucket.
-    is_tail = t >= (home + 1) * F.lit(bucket) - F.lit(width)
-    targets = F.when(is_tail, F.array(home, home + 1)).otherwise(F.array(home))
     cols = df.columns
-    spread = df.select(
-        *cols,
-        t.alias("__t"),
-        home.alias("__home"),
-        F.explode_outer(targets).alias("__b"),
-    )
-    w = Window.partitionBy(*keys, "__b").orderBy("__t")
-    upto = w.rangeBetween(Window.unboundedPreceding, 0)
-    before = w.rangeBetween(Window.unboundedPreceding, -(width + 1))
     if weight is None:
-        v = F.col(value)
-        n = F.count(v)
-        n_over = [n.over(upto), F.count(v).over(before), F.count(v)]
+        amount, share = F.col(value), F.col(value).isNotNull().cast("int")
     else:
-        v = F.col(value) * F.col(weight)
-        n_over = [F.sum(weight).over(upto), F.sum(weight).over(before), F.sum(weight)]
-    total = F.sum(v).over(upto) - F.coalesce(F.sum(v).over(before), F.lit(0))
-    count = n_over[0] - F.coalesce(n_over[1], F.lit(0))
-    timed = F.try_divide(total.cast("double"), count)  # NULL where all weights are zero
-    # NULL-time rows all sit in the NULL bucket of their keys, and only there.
-    peers = Window.partitionBy(*keys, "__b")
-    untimed = F.try_divide(F.sum(v).over(peers).cast("double"), n_over[2].over(peers))
-    mean = F.when(F.col("__t").isNotNull(), timed).otherwise(untimed)
-    return (
-        spread.select(*cols, "__home", "__b", mean.alias(out))
-        .where(F.col("__b").eqNullSafe(F.col("__home")))
-        .select(*cols, out)
+        amount, share = F.col(value) * F.col(weight), F.col(weight).cast("decimal(20,0)")
+    t = epoch_micros(time)
+    # Every timed row enters the sum (1) and leaves it (-1).
+    signs = F.when(t.isNotNull(), F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(1)))
+    signed = df.select(*cols, t.alias("__t"), amount.alias("__v"), share.alias("__n"), F.explode(signs).alias("__sign"))
+    enters = F.col("__sign") == 1
+    at = F.when(enters, F.col("__t")).otherwise(F.col("__t") + F.lit(minutes(width_minutes) + 1))
+    moves = signed.select(
+        *[c if c in keys else F.when(enters, F.col(c)).alias(c) for c in cols],
+        "__sign",
+        at.alias("__at"),
+        time_bucket(at, minutes(bucket_minutes)).alias("__b"),
+        *[F.when(enters, F.col(c)).otherwise(-F.col(c)).alias(c) for c in ("__v", "__n")],
     )
 
+    per_bin = moves.groupBy(*keys, "__b").agg(F.sum("__v").alias("__v"), F.sum("__n").alias("__n"))
+    earlier = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    untimed = F.col("__b").isNull()
 
-def day_buckets(day: Column, width_micros: int) -> tuple[Column, Column]:
-    """First and last bucket index of the calendar day ``day`` (NULL for a NULL day)."""
-    start = epoch_micros(day.cast("timestamp_ntz"))
-    first = time_bucket(start, width_micros)
-    last = time_bucket(start + F.lit(86_400_000_000 - 1), width_micros)
-    return first, last
+    def at_start(c: str) -> Column:
+        # The rows without a time are one bin, which starts from its own total.
+        return F.when(untimed, F.col(c)).otherwise(F.sum(F.when(~untimed, F.col(c))).over(earlier)).alias(c)
+
+    every_slice = F.when(untimed, F.sequence(F.lit(0), F.lit(UNTIMED_SLICES - 1))).otherwise(F.array(F.lit(0)))
+    starts = per_bin.select(*keys, "__b", at_start("__v"), at_start("__n")).withColumn("__slice", F.explode(every_slice))
+    own_slice = F.when(untimed, F.pmod(F.xxhash64(*cols), F.lit(UNTIMED_SLICES)).cast("int")).otherwise(0)
+    rows = moves.select(
+        *cols, "__sign", "__at", "__b", own_slice.alias("__slice"), *[F.when(~untimed, F.col(c)).alias(c) for c in ("__v", "__n")]
+    )
+    # Starts have no time of their own, so they order before the rows of their bin.
+    running = (
+        Window.partitionBy(*keys, "__b", "__slice")
+        .orderBy("__at")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    mean = F.try_divide(F.sum("__v").over(running).cast("double"), F.sum("__n").over(running))
+    stacked = rows.unionByName(starts, allowMissingColumns=True)
+    return stacked.select(*cols, "__sign", mean.alias(out)).where(enters).select(*cols, out)
+
+
+def series_bin(bucket_minutes: float) -> Column:
+    """The bin of a timeline row, ordered like the rows of its series.
+
+    Rows with a time go by it.  Rows without one come last, by ``__kind`` and
+    ``event_seq_nb``.
+    """
+    timed = F.col("event_tm").isNotNull()
+    place = time_bucket(epoch_micros("event_tm"), minutes(bucket_minutes))
+    return F.struct(
+        (~timed).cast("int").alias("untimed"),
+        F.when(timed, 0).otherwise(F.col("__kind")).alias("kind"),
+        F.when(timed, place).otherwise(time_bucket(F.col("event_seq_nb"), UNTIMED_BIN)).alias("place"),
+    )
 
 
 def carry_forward(
     rows: DataFrame,
-    sources: DataFrame,
     cols: Sequence[str],
     keys: Sequence[str],
     order: Sequence[str],
+    first: DataFrame | None = None,
     prefix: str = "last_",
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c``: its last non-NULL value at or before each row.
 
-    ``rows`` hold the series to fill, with a bucket column ``__b`` (buckets
-    of a series are ordered like its rows) and their own values of ``cols``;
-    within a bucket they are ordered by the ``order`` columns (ascending,
-    NULLs first), which must order them totally.  ``sources`` are the rows
-    whose values reach later buckets: ``keys``, ``__b``, ``cols``, ``__pos``
-    (one fixed-width value ordering them within a bucket, such as
-    ``functions.event_position``) and ``__last_b`` (the last bucket of their
-    series).  A source may sit in a bucket before the first row bucket, such
-    as a close that applies to a whole day.
-
-    Plan: the last value of each bucket is a hash aggregate over the sources
-    with map-side partial results; a window over those per-bucket rows (one
-    per bucket) makes it cumulative; each bucket then receives one carry row
-    from the latest earlier source bucket.  Carry rows are added to the rows
-    before their single shuffle on ``(keys, bucket)``, so the large side is
-    read once and moved once, with no join back.
+    ``rows`` hold the series to fill, with their bin ``__b`` (bins of a series
+    are ordered like its rows) and ``__pos``, one fixed-width value that
+    orders the rows with values inside a bin, such as
+    ``functions.event_position``.  The ``order`` columns (ascending, NULLs
+    first) order all rows of a bin.  ``first`` may give values, one row per
+    ``keys``, that hold from the start of a series.
     """
-    last_values = sources.groupBy(*keys, "__b").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__pos"))).alias(c) for c in cols],
-        F.max("__last_b").alias("__last_b"),
-    )
-    by_bucket = Window.partitionBy(*keys).orderBy("__b")
-    so_far = by_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = last_values.select(
-        *keys,
-        "__b",
-        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in cols],
-        F.coalesce(F.lead("__b").over(by_bucket), F.col("__last_b")).alias("__until"),
+    latest = rows.groupBy(*keys, "__b").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__pos"))).alias(c) for c in cols]
     )
-    reach = F.when(F.col("__until") >= F.col("__b") + 1, F.sequence(F.col("__b") + 1, F.col("__until")))
-    carry = cumulative.select(*keys, F.explode(reach).alias("__b"), *cols, F.lit(0).alias("__is_row"))
-    stacked = rows.withColumn("__is_row", F.lit(1)).unionByName(carry, allowMissingColumns=True)
+    if first is not None:  # without a bin, which orders before all others
+        latest = latest.unionByName(first.select(*keys, *cols), allowMissingColumns=True)
+    earlier = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = latest.select(
+        *keys, "__b", *[F.last(c, ignorenulls=True).over(earlier).alias(c) for c in cols], F.lit(0).alias("__is_row")
+    ).where(F.col("__b").isNotNull())
+    stacked = rows.drop("__pos").withColumn("__is_row", F.lit(1)).unionByName(starts, allowMissingColumns=True)
     running = (
         Window.partitionBy(*keys, "__b")
         .orderBy("__is_row", *order)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    filled = stacked.select(
-        "*", *[F.last(c, ignorenulls=True).over(running).alias(prefix + c) for c in cols]
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    filled = stacked.select("*", *[F.last(c, ignorenulls=True).over(running).alias(prefix + c) for c in cols])
     return filled.where(F.col("__is_row") == 1).drop("__is_row")
