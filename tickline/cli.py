@@ -1,11 +1,14 @@
 """Command-line entry to the pipeline jobs, for ``spark-submit``.
 
+    spark-submit tickline/cli.py daily --csv <uri> --json <uri> --out <folder>
     spark-submit tickline/cli.py daily --tables <folder> --out <folder>
     spark-submit tickline/cli.py ingest --csv <uri> --json <uri> --out <folder>
     spark-submit tickline/cli.py merge --csv <uri> --json <uri> --out <folder>
     spark-submit tickline/cli.py eod --events <folder> --out <folder>
-    spark-submit tickline/cli.py analytics --out <folder> [--day 2025-06-10 ...] [--prior trading]
+    spark-submit tickline/cli.py analytics --out <folder> [--day 2025-06-10 ...] [--prior trading | --prior 2025-06-06]
 
+``daily`` with raw files merges them into the days already loaded and enriches
+the days that changed; with tables it loads and enriches everything they hold.
 ``--tables`` is a folder holding ``event_landing``, ``csv_feed_lines`` and
 ``json_feed_lines`` Parquet tables; ``--csv``/``--json`` are folders or URIs
 of raw submission files; ``--out`` is the deployment folder (events, trade,
@@ -19,9 +22,17 @@ import argparse
 import sys
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tickline.plans.jobs import Layout, parse_feeds, run_analytics, run_daily, run_eod, upsert_corrections
+from tickline.plans.jobs import (
+    Layout,
+    parse_feeds,
+    run_analytics,
+    run_daily,
+    run_eod,
+    run_new_submissions,
+    upsert_corrections,
+)
 from tickline.sources import storage
 from tickline.sources.tables import csv_feed_lines, event_landing, json_feed_lines
 from tickline.sources.text import read_raw_lines
@@ -30,8 +41,10 @@ from tickline.sources.text import read_raw_lines
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tickline", description="Trade and quote pipeline jobs on Spark.")
     sub = p.add_subparsers(dest="job", required=True)
-    daily = sub.add_parser("daily", help="ingest feed tables, merge with landed events, load and enrich")
-    daily.add_argument("--tables", required=True)
+    daily = sub.add_parser("daily", help="ingest, load and enrich in one run")
+    daily.add_argument("--tables")
+    daily.add_argument("--csv")
+    daily.add_argument("--json")
     daily.add_argument("--out", required=True)
     ingest = sub.add_parser("ingest", help="parse raw submission files into the class-partitioned event folder")
     ingest.add_argument("--csv", required=True)
@@ -47,20 +60,27 @@ def _parser() -> argparse.ArgumentParser:
     enrich = sub.add_parser("analytics", help="enrich the quotes of some or all days")
     enrich.add_argument("--out", required=True)
     enrich.add_argument("--day", action="append", type=date.fromisoformat)
-    enrich.add_argument("--prior", choices=["calendar", "trading"], default="calendar")
+    enrich.add_argument("--prior", type=_prior, default="calendar", help="calendar, trading or a date (with --day)")
     return p
 
 
-def _lines(spark: SparkSession, uri: str) -> DataFrame:
-    """The lines of raw files, without the file names and line numbers that only feed reports need."""
-    return read_raw_lines(spark, uri)
+def _prior(text: str) -> str | date:
+    """Which day's close movements are measured from."""
+    return text if text in ("calendar", "trading") else date.fromisoformat(text)
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "daily" and not (args.tables or (args.csv and args.json)):
+        parser.error("daily needs --tables, or --csv and --json")
+    if args.job == "analytics" and isinstance(args.prior, date) and not args.day:
+        parser.error("a prior date needs --day")
     spark = spark or SparkSession.builder.appName(f"tickline-{args.job}").getOrCreate()
     layout = Layout(args.out.rstrip("/"))
-    if args.job == "daily":
+    if args.job == "daily" and not args.tables:
+        run_new_submissions(spark, read_raw_lines(spark, args.csv), read_raw_lines(spark, args.json), layout)
+    elif args.job == "daily":
         run_daily(
             spark,
             csv_feed_lines(spark, args.tables),
@@ -69,10 +89,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             layout,
         )
     elif args.job == "ingest":
-        events = parse_feeds(_lines(spark, args.csv), _lines(spark, args.json))
+        events = parse_feeds(read_raw_lines(spark, args.csv), read_raw_lines(spark, args.json))
         storage.write_events(events, layout.events)
     elif args.job == "merge":
-        upsert_corrections(spark, parse_feeds(_lines(spark, args.csv), _lines(spark, args.json)), layout)
+        events = parse_feeds(read_raw_lines(spark, args.csv), read_raw_lines(spark, args.json))
+        upsert_corrections(spark, events, layout)
     elif args.job == "eod":
         run_eod(spark, storage.read_events(spark, args.events, ["T", "Q"]), layout)
     else:

@@ -12,7 +12,6 @@ from tickline.functions.timecols import (
     bar_start,
     epoch_micros,
     minutes,
-    previous_day,
     time_bucket,
 )
 
@@ -26,6 +25,5 @@ __all__ = [
     "parse_long",
     "parse_price",
     "parse_time",
-    "previous_day",
     "time_bucket",
 ]

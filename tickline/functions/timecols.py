@@ -45,12 +45,6 @@ def bar_start(ts: Column | str, width_minutes: int) -> Column:
     )
 
 
-def previous_day(day: Column | str, days: int = 1) -> Column:
-    """The calendar day ``days`` before ``day``."""
-    day = F.col(day) if isinstance(day, str) else day
-    return F.date_sub(day, days)
-
-
 # Packing of (time, kind, sequence) into one DECIMAL(38,0) (see event_position).
 _SEQ_SHIFT = Decimal(2**63 + 1)  # makes any BIGINT sequence number positive
 _SEQ_SPAN = Decimal(2**64 + 1)  # so shifted sequence numbers never overlap

@@ -11,6 +11,9 @@ timeline and no join against the large side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +63,14 @@ def next_day_close(closes: DataFrame) -> DataFrame:
     )
 
 
+def close_of_date(closes: DataFrame, prior: date, days: Sequence[date]) -> DataFrame:
+    """The closes of the date ``prior``, filed under each of ``days`` as ``close_pr``."""
+    filed = F.explode(F.array(*[F.lit(d) for d in days]).cast("array<date>"))
+    return closes.where(F.col("trade_dt") == F.lit(prior)).select(
+        filed.alias("trade_dt"), "symbol", "exchange", F.col("last_pr").alias("close_pr")
+    )
+
+
 def prior_trading_day_close(quotes: DataFrame, closes: DataFrame) -> DataFrame:
     """For each day, symbol and exchange with quotes, the latest earlier close.
 
@@ -344,6 +355,7 @@ __all__ = [
     "prevailing_quote",
     "attach_close",
     "attach_close_by_symbol",
+    "close_of_date",
     "daily_close",
     "enrich_quotes",
     "fill_timeline",

@@ -52,20 +52,27 @@ def first_lines(lines: DataFrame, n: int = 5) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Distinct non-empty line texts occurring at least twice within a feed.
 
-    Two aggregation levels, both partial on the map side: per (feed, line,
-    file) and then per (feed, line).
+    Lines are counted by digest, with partial results per task.  The text of
+    a repeated line is then fetched from one of the places where it stands.
     """
-    per_file = (
-        lines.where(F.length("line") > 0)
-        .groupBy("feed", "line", "file_name")
-        .agg(F.count(F.lit(1)).alias("__n"))
+    filled = lines.where(F.length("line") > 0).withColumn("__digest", F.unhex(F.sha2("line", 256)))
+    per_file = filled.groupBy("feed", "__digest", "file_name").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("line_no").alias("line_no")
     )
-    return (
-        per_file.groupBy("feed", "line")
-        .agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("files"))
+    repeated = (
+        per_file.groupBy("feed", "__digest")
+        .agg(
+            F.sum("__n").alias("copies"),
+            F.count(F.lit(1)).alias("files"),
+            F.min(F.struct("file_name", "line_no")).alias("at"),
+        )
         .where(F.col("copies") >= 2)
-        .select("feed", "line", F.col("copies").cast("bigint"), F.col("files").cast("bigint"))
     )
+    a, b = filled.alias("a"), repeated.alias("b")
+    same_place = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.at.{c}")) for c in ("file_name", "line_no")]
+    found = a.join(b, [F.col("a.feed") == F.col("b.feed"), F.col("a.__digest") == F.col("b.__digest"), *same_place])
+    # A table may hold the row of one place more than once.
+    return found.select("a.feed", "line", F.col("copies").cast("bigint"), F.col("files").cast("bigint")).distinct()
 
 
 def submission_day(file_name: Column) -> Column:
@@ -86,18 +93,32 @@ def bad_records_by_day(parsed: DataFrame) -> DataFrame:
 # Positions of the JSON keys in a CSV line of each record type.
 _CSV_TRADE_KEYS = JSON_KEYS[:7] + ["price", "size"]
 _CSV_QUOTE_KEYS = JSON_KEYS[:7] + ["bid_pr", "bid_size", "ask_pr", "ask_size"]
+_NUMBER_KEYS = ("event_seq_nb", "price", "size", "bid_pr", "bid_size", "ask_pr", "ask_size")
+# Text that can stand in JSON as a number without changing its value or its decimals.
+_JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d{1,4})?\z"
+
+
+def _json_object(parts: Column, keys: list[str]) -> Column:
+    """The fields of a CSV line as a JSON object: numbers as numbers, everything else as strings."""
+    values = {k: field(parts, i) for i, k in enumerate(keys)}
+    is_number = {k: values[k].rlike(_JSON_NUMBER) for k in keys if k in _NUMBER_KEYS}
+    texts = F.to_json(
+        F.struct(*[(F.when(~is_number[k], v) if k in is_number else v).alias(k) for k, v in values.items()])
+    )
+    inner = F.nullif(texts.substr(F.lit(2), F.length(texts) - 2), F.lit(""))
+    numbers = [F.when(found, F.concat(F.lit(f'"{k}":'), values[k])) for k, found in is_number.items()]
+    return F.concat(F.lit("{"), F.concat_ws(",", inner, *numbers), F.lit("}"))
 
 
 def csv_as_json(lines: DataFrame) -> DataFrame:
     """Render each CSV line as its JSON twin: the same values under the JSON keys.
 
-    Values are rendered as JSON strings holding the CSV text; missing fields
-    become missing keys.
+    Numbers are rendered as JSON numbers, other values as JSON strings holding
+    the CSV text; missing fields become missing keys.
     """
     parts = F.split(F.col("line"), ",", -1)
     is_trade = field(parts, 2) == "T"
-    trade = F.to_json(F.struct(*[field(parts, i).alias(k) for i, k in enumerate(_CSV_TRADE_KEYS)]))
-    quote = F.to_json(F.struct(*[field(parts, i).alias(k) for i, k in enumerate(_CSV_QUOTE_KEYS)]))
+    trade, quote = _json_object(parts, _CSV_TRADE_KEYS), _json_object(parts, _CSV_QUOTE_KEYS)
     twin = F.when(F.coalesce(is_trade, F.lit(False)), trade).otherwise(quote)
     return lines.select("file_name", "line_no", "line", twin.alias("twin"))
 

@@ -26,7 +26,7 @@ from tickline.functions.parsing import (
     parse_price,
     parse_time,
 )
-from tickline.schemas import COMMON_EVENT, COMMON_EVENT_COLUMNS, PRICE
+from tickline.schemas import COMMON_EVENT_COLUMNS, PRICE
 
 # Number of comma-separated fields a trade and a quote line need at least.
 CSV_TRADE_FIELDS = 9
@@ -256,26 +256,14 @@ def combine(*events: DataFrame) -> DataFrame:
     return out
 
 
-def bad_records(events: DataFrame) -> DataFrame:
-    """The quarantined rows: those classified ``B``."""
-    return events.where(F.col("partition") == "B")
-
-
 def good_records(events: DataFrame) -> DataFrame:
     """Trades and quotes only, bad rows set aside."""
     return events.where(F.col("partition").isin("T", "Q"))
 
 
-def empty_events(spark) -> DataFrame:
-    """A typed, empty common event table."""
-    return spark.createDataFrame([], COMMON_EVENT)
-
-
 __all__ = [
     "COMMON_EVENT_COLUMNS",
-    "bad_records",
     "combine",
-    "empty_events",
     "good_records",
     "parse_csv_lines",
     "parse_json_lines",

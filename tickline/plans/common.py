@@ -32,11 +32,6 @@ def trades_with_average(spark: SparkSession, root: str, pooled: bool = True) ->
     return analytics.with_moving_average(corrected_trades(spark, root), pooled=pooled)
 
 
-def on_days(df: DataFrame, *days: date) -> DataFrame:
-    """Rows of the given trading days; the filter reaches the Parquet scan."""
-    return df.where(F.col("trade_dt").isin(list(days)))
-
-
 def staged(df: DataFrame) -> DataFrame:
     """``df`` written once as a Parquet table in the shared work folder and read back.
 

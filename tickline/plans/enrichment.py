@@ -1,10 +1,10 @@
 """Named queries of the analytical stage: averages, closes, as-of and enrichment.
 
 Each query takes ``(spark, root)``, where ``root`` holds the landed event
-table, and returns a lazy DataFrame; only the queries whose purpose is a
-write (``quote_analytics``, ``sink_quote_analytics``, ``stage_close_table``)
-write, into a fresh folder under the session's shared work folder, and
-return what they read back.
+table, and returns a DataFrame.  Intermediates that several branches of a
+plan read are written when the query is called; queries whose purpose is a
+write return what they read back.  Both go to fresh folders under the
+session's shared work folder.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import analytics
-from tickline.plans.common import REPORT_DAY, corrected_quotes, corrected_trades, on_days, staged, trades_with_average
+from tickline.plans.common import REPORT_DAY, corrected_quotes, corrected_trades, staged, trades_with_average
 from tickline.schemas import GROUP, KEY, QUOTE_ANALYTICS_COLUMNS
 from tickline.session import run_folder
 from tickline.sources import storage, views
@@ -149,47 +149,56 @@ def quote_analytics_prior_trading_day(spark: SparkSession, root: str) -> DataFra
 
 
 def enriched_quotes_of_days(
-    spark: SparkSession, root: str, first: date, last: date, with_close: bool = True
+    spark: SparkSession, root: str, first: date, last: date, with_close: bool = True, prior: date | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Enriched quotes of the days ``first`` to ``last``, reading only those days and the day before.
 
     Returns ``(enriched, closes)``: ``closes`` are each day's previous
     calendar-day closes, filed under the day they apply to.  With
     ``with_close=False`` the movements are left NULL (the closes are still
-    returned).
+    returned).  ``prior`` names another date whose closes apply to all days.
     """
-    days = {"first": first, "last": last, "before": first - timedelta(days=1)}
+    days = {"first": first, "last": last}
+    before = prior or first - timedelta(days=1)
     trades = views.query(
         spark,
-        "SELECT * FROM {trades} WHERE trade_dt BETWEEN :before AND :last",
-        days,
+        "SELECT * FROM {trades} WHERE trade_dt BETWEEN :first AND :last OR trade_dt = :before",
+        {**days, "before": before},
         trades=corrected_trades(spark, root),
     )
     quotes = views.query(
         spark, "SELECT * FROM {quotes} WHERE trade_dt BETWEEN :first AND :last", days, quotes=corrected_quotes(spark, root)
     )
     ma = staged(analytics.with_moving_average(trades))
-    closes = analytics.next_day_close(analytics.daily_close(ma)).where(F.col("trade_dt").between(first, last))
+    closes = analytics.daily_close(ma)
+    if prior is None:
+        closes = analytics.next_day_close(closes).where(F.col("trade_dt").between(first, last))
+    else:
+        span = (last - first).days + 1
+        closes = analytics.close_of_date(closes, prior, [first + timedelta(days=n) for n in range(span)])
     in_range = ma.where(F.col("trade_dt").between(first, last))
     enriched = analytics.enrich_quotes(quotes, in_range, closes if with_close else None)
     return enriched, closes
 
 
 def enriched_quotes_of_day(
-    spark: SparkSession, root: str, day: date, with_close: bool = True
+    spark: SparkSession, root: str, day: date, with_close: bool = True, prior: date | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Enriched quotes of ``day`` and its prior-day closes, reading only ``day`` and the day before."""
-    return enriched_quotes_of_days(spark, root, day, day, with_close)
+    """Enriched quotes of ``day`` and the closes of ``prior`` (else the day before), reading only these two days."""
+    return enriched_quotes_of_days(spark, root, day, day, with_close, prior)
 
 
-def quote_analytics_of_day(spark: SparkSession, root: str, day: date, out: str) -> DataFrame:
+def quote_analytics_of_day(
+    spark: SparkSession, root: str, day: date, out: str, prior: date | None = None
+) -> DataFrame:
     """The daily job: enrich the quotes of ``day`` and replace ``day`` under ``out``.
 
-    Only ``day`` and the day before are read; the write replaces the
-    ``date=day`` partition and leaves other dates.  Returns the written day
-    read back.
+    Movements are measured from the closes of ``prior``, by default the day
+    before (on a Monday, name the Friday).  Only these two days are read; the
+    write replaces the ``date=day`` partition and leaves other dates.  Returns
+    the written day read back.
     """
-    enriched, _ = enriched_quotes_of_day(spark, root, day)
+    enriched, _ = enriched_quotes_of_day(spark, root, day, prior=prior)
     storage.write_quote_analytics(enriched, out)
     schema = enriched.schema
     return storage.read_quote_analytics(spark, out, schema, [day]).select(*QUOTE_ANALYTICS_COLUMNS)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ from tickline.schemas import (
     CORRECTED_TRADE,
     CORRECTED_TRADE_COLUMNS,
     GROUP,
-    KEY,
     QUOTE_ANALYTICS_COLUMNS,
+    QUOTE_PAYLOAD,
+    TRADE_PAYLOAD,
 )
-from tickline.session import run_folder
 from tickline.sources import storage
 
 
@@ -98,6 +98,7 @@ def run_eod(spark: SparkSession, events: DataFrame, layout: Layout, keep: str =
     Only days present in ``events`` are replaced; bad rows are not loaded;
     empty input writes nothing.
     """
+    finish_stopped_merges(spark, layout)
     storage.write_daily_trades(corrections.correct_trades(events, keep), layout.trades)
     storage.write_daily_quotes(corrections.correct_quotes(events, keep), layout.quotes)
 
@@ -119,57 +120,62 @@ def touched_days(events: DataFrame) -> list[date | None]:
     return sorted(d for d in days if d is not None) + ([None] if None in days else [])
 
 
-def upsert_corrections(spark: SparkSession, new_events: DataFrame, layout: Layout) -> None:
+def finish_stopped_merges(spark: SparkSession, layout: Layout) -> None:
+    """Complete the corrected days that a stopped merge left incomplete."""
+    storage.finish_merges(spark, layout.trades, storage.write_daily_trades)
+    storage.finish_merges(spark, layout.quotes, storage.write_daily_quotes)
+
+
+def upsert_corrections(spark: SparkSession, new_events: DataFrame, layout: Layout) -> list[date | None]:
     """Merge new versions into the corrected folders already loaded.
 
     Per class and event key the version with the greatest arrival (then the
     greatest payload) over old and new rows wins; new keys are inserted and
     nothing is deleted.  Only the days the new events touch are read and
-    rewritten.  The merged days are staged before the write, so the write
-    never reads the files it replaces; merging twice changes nothing.
+    rewritten.  Merging twice changes nothing, and a merge that was stopped
+    is finished first.  Returns the touched days.
     """
+    finish_stopped_merges(spark, layout)
     new = good_records(new_events).cache()
-    days = touched_days(new)
-    if days:
-        old_trades = storage.read_daily_trades(spark, layout.trades, days)
-        old_quotes = storage.read_daily_quotes(spark, layout.quotes, days).drop("quote_dt")
-        merged_trades = corrections.resolve_versions(
-            old_trades.unionByName(corrections.correct_trades(new)), ["trade_pr", "trade_size"]
-        )
-        merged_quotes = corrections.resolve_versions(
-            old_quotes.unionByName(corrections.correct_quotes(new)), ["bid_pr", "bid_size", "ask_pr", "ask_size"]
-        )
-        staging = run_folder(spark, "merge")
-        storage.replace_days_from(
-            merged_trades, f"{staging}/trade", lambda df: storage.write_daily_trades(df, layout.trades)
-        )
-        storage.replace_days_from(
-            merged_quotes, f"{staging}/quote", lambda df: storage.write_daily_quotes(df, layout.quotes)
-        )
-    new.unpersist()
+    try:
+        days = touched_days(new)
+        if days:
+            old_trades = storage.read_daily_trades(spark, layout.trades, days)
+            old_quotes = storage.read_daily_quotes(spark, layout.quotes, days).drop("quote_dt")
+            merged_trades = corrections.resolve_versions(
+                old_trades.unionByName(corrections.correct_trades(new)), TRADE_PAYLOAD
+            )
+            merged_quotes = corrections.resolve_versions(
+                old_quotes.unionByName(corrections.correct_quotes(new)), QUOTE_PAYLOAD
+            )
+            storage.merge_days(merged_trades, layout.trades, storage.write_daily_trades)
+            storage.merge_days(merged_quotes, layout.quotes, storage.write_daily_quotes)
+    finally:
+        new.unpersist()
+    return days
 
 
 def run_analytics(
     spark: SparkSession,
     layout: Layout,
     days: Sequence[date] | None = None,
-    prior: str = "calendar",
+    prior: str | date = "calendar",
 ) -> DataFrame:
     """Enrich the quotes of ``days`` (all days when None) and replace those dates.
 
     Reads the corrected folders: quotes of ``days``; trades of ``days`` and,
-    for the close, of the day before each (``prior="calendar"``) or of every
-    earlier day (``prior="trading"``).  Returns the written dates read back.
+    for the close, of the day before each (``prior="calendar"``), of every
+    earlier day (``prior="trading"``) or of the date given as ``prior``.
+    Returns the written dates read back.
     """
     quote_days = list(days) if days is not None else None
     trade_days = None
-    if days is not None and prior == "calendar":
-        from datetime import timedelta
-
-        known = [d for d in quote_days if d is not None]
-        trade_days = sorted(set(known) | {d - timedelta(days=1) for d in known})
-        if None in quote_days:
-            trade_days.append(None)
+    if isinstance(prior, date):
+        if quote_days is None:
+            raise ValueError("a chosen prior date needs the days to enrich")
+        trade_days = [*quote_days, prior]
+    elif days is not None and prior == "calendar":
+        trade_days = [*quote_days, *(d - timedelta(days=1) for d in quote_days if d is not None and d > date.min)]
     trades = storage.read_daily_trades(spark, layout.trades, trade_days)
     quotes = storage.read_daily_quotes(spark, layout.quotes, quote_days).drop("quote_dt")
     # Stage the trades with their moving average once; the closes and the
@@ -179,7 +185,9 @@ def run_analytics(
         spark, layout.moving_averages, MOVING_AVERAGE_SCHEMA, "trade_dt", T.DateType(), trade_days
     ).select(*CORRECTED_TRADE_COLUMNS, "mov_avg_pr")
     closes = analytics.daily_close(ma)
-    if prior == "calendar":
+    if isinstance(prior, date):
+        close = analytics.close_of_date(closes, prior, [d for d in quote_days if d is not None])
+    elif prior == "calendar":
         close = analytics.next_day_close(closes)
     else:
         close = analytics.prior_trading_day_close(quotes, closes).select(
@@ -215,15 +223,30 @@ def run_daily(
     return run_analytics(spark, layout)
 
 
+def run_new_submissions(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame, layout: Layout) -> DataFrame:
+    """The daily flow for new submissions: parse, merge into the loaded days, enrich what changed.
+
+    The event folder is replaced by these submissions, malformed lines
+    included.  Only the days they touch are merged and rewritten; those and
+    the day after each, whose previous close may have changed, are enriched
+    again.  Returns the enriched quotes of these days.
+    """
+    days = upsert_corrections(spark, run_ingestion(spark, csv_lines, json_lines, layout.events), layout)
+    following = {d + timedelta(days=1) for d in days if d is not None and d < date.max}
+    return run_analytics(spark, layout, [*days, *sorted(following - set(days))])
+
+
 __all__ = [
     "MOVING_AVERAGE_SCHEMA",
     "Layout",
+    "finish_stopped_merges",
     "parse_feeds",
     "read_corrected",
     "run_analytics",
     "run_daily",
     "run_eod",
     "run_ingestion",
+    "run_new_submissions",
     "stack_corrected",
     "touched_days",
     "upsert_corrections",

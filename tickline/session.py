@@ -1,63 +1,26 @@
-"""Session settings the jobs rely on.
+"""Where jobs keep intermediate tables and query output.
 
-Jobs never build their own session and never change its settings; the
-caller supplies it.  ``configure`` is an opt-in helper that applies the SQL
-settings the plans are designed for (all defaults in current Spark), and
-``work_root`` names the shared folder for intermediate tables and output.
+Jobs never build their own session and never change its SQL settings; the
+caller supplies it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the plans are designed for.  Adaptive execution re-plans joins
-# and shuffle partition counts from runtime sizes and splits skewed joins;
-# partitioned writes pass dynamic overwrite themselves.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.filterPushdown": "true",
-}
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``RECOMMENDED_CONF`` to a running session and return it."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-    return spark
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder in use, else the one the session's settings name."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
-
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only when unset.
 
-    On a cluster the folder must be shared storage named by
-    ``spark.checkpoint.dir``; a machine-local temporary folder is only chosen
-    for a ``local`` master, where every task runs on this machine.
+    ``spark.checkpoint.dir`` should name shared storage.  Without it, a folder
+    in the session's warehouse is used, which all executors can reach too.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if named:
-        sc.setCheckpointDir(named)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickline-checkpoint-"))
-    else:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
 
 

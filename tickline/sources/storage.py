@@ -10,7 +10,8 @@ filters on the partition column prune folders before any file is opened.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,27 +92,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def replace_days_from(df: DataFrame, staging: str, write) -> None:
-    """Write ``df`` through a staging copy, then hand the copy to ``write``.
+def merge_days(merged: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> None:
+    """Replace days under ``path`` by rows that were computed from those very days.
 
-    For merges that read the very days they replace: the merged rows are
-    computed once into ``staging`` (a folder this call creates), the final
-    write reads the staged copy rather than the files it overwrites.  The
-    staging folder is removed once the write has succeeded; after a failed
-    write it is the only whole copy of those days, so it stays and the error
-    names it.
+    ``merged`` is first written whole to a folder beside ``path``; ``write``
+    then files it from there, so it never reads the files it replaces.  The
+    folder goes once that has succeeded.  If the run stops before, the days
+    may be incomplete until ``finish_merges`` has filed the rows again.
     """
-    spark = df.sparkSession
-    df.write.parquet(staging)
-    try:
-        write(spark.read.schema(df.schema).parquet(staging))
-    except Exception as error:
-        error.add_note(f"The merged rows are kept in {staging}; the days they replace may be incomplete until they are written.")
-        raise
+    spark = merged.sparkSession
+    staging = f"{_merges_folder(path)}/{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
+    write(spark.read.schema(merged.schema).parquet(staging), path)
     fs, hadoop_path = _fs_path(spark, staging)
     fs.delete(hadoop_path, True)
 
 
+def finish_merges(spark: SparkSession, path: str, write: Callable[[DataFrame, str], None]) -> None:
+    """File the rows of a merge into ``path`` that stopped before it was done.
+
+    To be called before anything else changes ``path``.  A merge that stopped
+    while its rows were still being written beside ``path`` had not touched
+    any day, so it is passed over.  Folders of earlier runs are marked as
+    filed and left in place.
+    """
+    fs, folder = _fs_path(spark, _merges_folder(path))
+    if not fs.exists(folder):
+        return
+    child = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for status in fs.listStatus(folder):
+        staging = status.getPath()
+        filed = child(staging, "_FILED")
+        if fs.exists(child(staging, "_SUCCESS")) and not fs.exists(filed):
+            write(spark.read.parquet(staging.toString()), path)
+            fs.create(filed).close()
+
+
+def _merges_folder(path: str) -> str:
+    return f"{path}-merges"
+
+
 # Event table split by class (T, Q, B).
 
 

@@ -17,9 +17,3 @@ from pyspark.sql import DataFrame, SparkSession
 def query(spark: SparkSession, text: str, args: Mapping[str, Any] | None = None, **frames: DataFrame) -> DataFrame:
     """Run ``text`` with ``{name}`` bound to ``frames[name]`` and ``:name`` to ``args[name]``."""
     return spark.sql(text, args=dict(args or {}), **frames)
-
-
-def register_views(frames: Mapping[str, DataFrame]) -> None:
-    """Name each frame as a session temporary view, replacing any view of that name."""
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)

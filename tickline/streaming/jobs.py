@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickline.operators import analytics, corrections, reports
+from tickline.operators import analytics, reports
 from tickline.operators.ingest import parse_csv_lines, parse_json_lines
-from tickline.plans.jobs import Layout, touched_days
-from tickline.schemas import COMMON_EVENT, CORRECTED_QUOTE, CORRECTED_TRADE, KEY, QUOTE_PAYLOAD, TRADE_PAYLOAD
-from tickline.session import run_folder
+from tickline.plans.jobs import Layout, upsert_corrections
+from tickline.schemas import COMMON_EVENT, CORRECTED_QUOTE, CORRECTED_TRADE, KEY
 from tickline.sources import storage
 
 # Derived per-day tables a corrections stream can keep up to date.
@@ -72,41 +71,9 @@ class MaintainedTables:
     def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Upsert one micro-batch of events and refresh the days it touched."""
         spark = batch.sparkSession
-        # The batch is read by several actions; it is deterministic (fixed
-        # files), so keeping it cached is enough, with its lineage as backup.
-        events = batch.where(F.col("partition").isin("T", "Q")).persist()
-        try:
-            self._merge(spark, events)
-        finally:
-            events.unpersist()
-
-    def _merge(self, spark: SparkSession, events: DataFrame) -> None:
-        days = touched_days(events)
-        if not days:
-            return
-        has_trades = events.where(F.col("partition") == "T")
-        has_quotes = events.where(F.col("partition") == "Q")
-        merged_trades = corrections.resolve_versions(
-            storage.read_daily_trades(spark, self.layout.trades, days).unionByName(
-                corrections.correct_trades(has_trades)
-            ),
-            TRADE_PAYLOAD,
-        )
-        merged_quotes = corrections.resolve_versions(
-            storage.read_daily_quotes(spark, self.layout.quotes, days)
-            .drop("quote_dt")
-            .unionByName(corrections.correct_quotes(has_quotes)),
-            QUOTE_PAYLOAD,
-        )
-        # Stage the merge before replacing the days it was read from.
-        staging = run_folder(spark, "merge")
-        storage.replace_days_from(
-            merged_trades, f"{staging}/trade", lambda df: storage.write_daily_trades(df, self.layout.trades)
-        )
-        storage.replace_days_from(
-            merged_quotes, f"{staging}/quote", lambda df: storage.write_daily_quotes(df, self.layout.quotes)
-        )
-        self.refresh_days(spark, days)
+        days = upsert_corrections(spark, batch, self.layout)
+        if days:
+            self.refresh_days(spark, days)
 
     def refresh_days(self, spark: SparkSession, days: Sequence) -> None:
         """Recompute the derived tables for ``days`` from the corrected folders."""
