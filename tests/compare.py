@@ -10,9 +10,11 @@ from __future__ import annotations
 import decimal
 import math
 
+import duckdb
 import pandas as pd
 
 REL_TOL = 1e-9
+TABLES = ["event_landing", "csv_feed_lines", "json_feed_lines"]
 
 
 def _text(v) -> str | None:
@@ -80,3 +82,11 @@ def diff_frames(actual: pd.DataFrame, expected: pd.DataFrame, float_cols=()) ->
             bad = ~same
             problems.append(f"{c}: {int(bad.sum())} rows differ, e.g. {x[bad].head(3).tolist()} vs {y[bad].head(3).tolist()}")
     return problems
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the project's tables under ``root`` as views."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con

@@ -11,16 +11,12 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["event_landing", "csv_feed_lines", "json_feed_lines"]
-
-
 def data_dir() -> Path:
     value = os.environ.get("TEST_DATA_DIR")
     if not value:
@@ -60,11 +56,3 @@ def odd_dir() -> str:
     if not odd.exists():
         pytest.skip("no odd tables next to TEST_DATA_DIR")
     return str(odd)
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the project's tables under ``root`` as views."""
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con

@@ -7,8 +7,7 @@ rows and repeated keys.
 from __future__ import annotations
 
 import pytest
-from compare import diff_frames
-from conftest import duck
+from compare import diff_frames, duck
 
 from tickline.plans import enrichment, eod, ingestion, loads, reports, sql, streams
 
