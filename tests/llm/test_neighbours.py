@@ -28,6 +28,16 @@ def test_links_match_all_pairs(spark):
     assert found == {i: (degree[i], component[i]) for i in degree}
 
 
+def test_dense_regions_that_link(spark):
+    """Two sets whose members are nearer to each other than to the other set, yet link with all of it."""
+    random = np.random.default_rng(4)
+    first, across = np.eye(32)[:2]
+    second = 0.985 * first + np.sqrt(1 - 0.985**2) * across
+    near = [centre + 0.0005 * random.standard_normal(32) for centre in (first, second) for _ in range(20)]
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(near)], "vec_id long, embedding array<double>, label int")
+    assert {tuple(row)[1:] for row in neighbours.link_neighbours(table).collect()} == {(39, 0, True), (39, 0, False)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0], 0)]])
 def test_few_vectors(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")

@@ -6,9 +6,11 @@ round by round, every vector introduces the members of its neighbourhood to
 each other, so that neighbours of neighbours find their way into the lists,
 until the rounds find hardly any new links.
 
-A list whose every entry is a link is too short to show all of them.  The
-vectors with such lists form dense regions, and within its region each is
-compared with all members, block by block.
+A list whose every entry is a link is too short to show all of them.  So each
+group of vectors on the same sides also gives a few links that join all its
+members that link, whether or not they stay in a list.  Of the vectors joined
+in this way, directly or through others, those with full lists form a dense
+region, and each is compared with all members of its region, block by block.
 
 Finally a sample of vectors is compared with all others.  While the lists
 miss too many of the sample's links, new planes and rounds follow.
@@ -58,16 +60,18 @@ def link_neighbours(vectors: DataFrame, least: float = 0.98, recall: float = 0.9
     points = staged(
         given.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    lists, graph = None, None
+    lists, graph, components = None, None, None
+    joined = points.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     for seed in range(3):
-        lists = _descend(points, lists, least, seed)
-        graph = staged(_degrees(points, lists, least))
+        near = staged(_compared(_same_sides(points, seed), least))
+        joined = joined.union(_links(near, least))
+        lists = _descend(points, staged(_nearest(near, lists)), least)
+        components = connected_components(joined.union(_links(lists, least)))
+        graph = staged(_degrees(points, lists, components, least))
         found = _audit(points, graph, least, audited)
         log.info("recall of embedding links: %.3f", found)
         if found >= recall:
             break
-    links = lists.where(F.col("cosine") >= least).select(F.col("node").alias("a"), F.col("other").alias("b"))
-    components = connected_components(links)
     known = (
         points.join(graph, "node")
         .join(components, "node", "left")
@@ -85,13 +89,16 @@ def embedding_links(spark: SparkSession, root: str) -> DataFrame:
     return link_neighbours(read_table(spark, root, "embeddings"))
 
 
-def _descend(points: DataFrame, lists: DataFrame | None, least: float, seed: int) -> DataFrame:
+def _links(found: DataFrame, least: float) -> DataFrame:
+    return found.where(F.col("cosine") >= least).select(F.col("node").alias("a"), F.col("other").alias("b"))
+
+
+def _descend(points: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     """Neighbour lists as rows ``node``, ``other``, ``cosine``, refined until links stop turning up."""
-    lists = staged(_nearest(_compared(_same_sides(points, seed)), lists))
     links = lists.where(F.col("cosine") >= least).count()
     for _ in range(MAX_ROUNDS):
         before, links = links, 0
-        lists = staged(_nearest(_compared(_neighbourhoods(points, lists)), lists))
+        lists = staged(_nearest(_compared(_neighbourhoods(points, lists), least), lists))
         links = lists.where(F.col("cosine") >= least).count()
         if links <= 1.005 * before:
             break
@@ -138,12 +145,12 @@ def _neighbourhoods(points: DataFrame, lists: DataFrame) -> DataFrame:
     return members.join(points.select("node", "vector"), "node")
 
 
-def _compared(groups: DataFrame) -> DataFrame:
-    """For each member of a group its nearest others in it: ``node``, ``other``, ``cosine``."""
+def _compared(groups: DataFrame, least: float) -> DataFrame:
+    """``node``, ``other``, ``cosine``: for each member of a group its nearest others, and links that join all that link."""
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [part for (members,) in rows([batch]) for part in _closest(members)]
+            found = [part for (members,) in rows([batch]) for part in _closest(members, least)]
             if found:
                 columns = [np.concatenate(column) for column in zip(*found, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "other", "cosine"])
@@ -152,7 +159,7 @@ def _compared(groups: DataFrame) -> DataFrame:
     return members.select("members").where("size(members) > 1").mapInArrow(nearest, "node long, other long, cosine double")
 
 
-def _closest(members: list[dict]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _closest(members: list[dict], least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for nodes, units in _by_length(members):
         cosines = units @ units.T
         np.fill_diagonal(cosines, -2)
@@ -160,6 +167,23 @@ def _closest(members: list[dict]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         if n:
             others = np.argpartition(-cosines, n - 1, axis=1)[:, :n]
             yield np.repeat(nodes, n), nodes[others].ravel(), np.take_along_axis(cosines, others, 1).ravel()
+            reached = _reached_from(cosines >= least)
+            new = np.flatnonzero(reached != np.arange(len(nodes)))
+            yield nodes[new], nodes[reached[new]], cosines[new, reached[new]]
+
+
+def _reached_from(near: np.ndarray) -> np.ndarray:
+    """For each member one that it links with, or itself, so that these links join all members that ``near`` joins."""
+    reached, left = np.arange(len(near)), near.any(1)
+    while left.any():
+        front = [int(left.argmax())]
+        left[front] = False
+        while front:
+            at = front.pop()
+            new = np.flatnonzero(near[at] & left)
+            reached[new], left[new] = at, False
+            front += new.tolist()
+    return reached
 
 
 def _by_length(members: list[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -183,7 +207,7 @@ def _nearest(found: DataFrame, lists: DataFrame | None) -> DataFrame:
     return distinct.withColumn("nth", F.row_number().over(ranked)).where(F.col("nth") <= LIST).drop("nth")
 
 
-def _degrees(points: DataFrame, lists: DataFrame, least: float) -> DataFrame:
+def _degrees(points: DataFrame, lists: DataFrame, components: DataFrame, least: float) -> DataFrame:
     """``node`` and ``degree``: how many rows with other vectors each vector links with."""
     links = staged(lists.where(F.col("cosine") >= least).select("node", "other"))
     full = staged(links.groupBy("node").count().where(F.col("count") >= LIST).select("node"))
@@ -193,7 +217,7 @@ def _degrees(points: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     outside = both.exceptAll(inside.select("node", "other"))
     copies = points.select(F.col("node").alias("other"), "copies")
     listed = outside.join(copies, "other").select("node", F.col("copies").alias("n"))
-    regions = connected_components(inside.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    regions = staged(components.join(full, "node", "left_semi"))
     counted = listed.union(_within_regions(points, regions, least)).groupBy("node").agg(F.sum("n").alias("n"))
     return points.select("node").join(counted, "node", "left").select("node", F.coalesce("n", F.lit(0)).alias("degree"))
 
