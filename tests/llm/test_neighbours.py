@@ -38,6 +38,19 @@ def test_dense_regions_that_link(spark):
     assert {tuple(row)[1:] for row in neighbours.link_neighbours(table).collect()} == {(39, 0, True), (39, 0, False)}
 
 
+def test_one_label_much_larger_than_the_others(spark):
+    """Every pair is found in a label whose size the average of all labels does not show."""
+    random = np.random.default_rng(5)
+    base = random.standard_normal((6000, 24))
+    base[3000:3300] = base[:300] + 0.15 * random.standard_normal((300, 24))
+    units = base / np.linalg.norm(base, axis=1, keepdims=True)
+    near = units @ units.T >= 0.98
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(base)] + [(10_000 + i, [1.0] * 24, 1 + i) for i in range(6000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(8)
+    found = neighbours.link_neighbours(table, recall=1.0, audited=12_000).where("n_links > 0").collect()
+    assert {row.vec_id: row.n_links for row in found} == {i: n - 1 for i, n in enumerate(near.sum(0).tolist()) if n > 1}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0], 0)]])
 def test_few_vectors(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")

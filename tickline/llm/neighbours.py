@@ -12,8 +12,9 @@ members that link, whether or not they stay in a list.  Of the vectors joined
 in this way, directly or through others, those with full lists form a dense
 region, and each is compared with all members of its region, block by block.
 
-Finally a sample of vectors is compared with all others.  While the lists
-miss too many of the sample's links, new planes and rounds follow.
+Finally a sample of vectors is compared with all others.  While too many of
+the sample's links are missing, new planes and rounds follow; once these no
+longer help, all vectors of a label are compared with each other.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -60,9 +62,9 @@ def link_neighbours(vectors: DataFrame, least: float = 0.98, recall: float = 0.9
     points = staged(
         given.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    lists, graph, components = None, None, None
+    lists, graph, components, before = None, None, None, 0.0
     joined = points.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    for seed in range(3):
+    for seed in count():
         near = staged(_compared(_same_sides(points, seed), least))
         joined = joined.union(_links(near, least))
         lists = _descend(points, staged(_nearest(near, lists)), least)
@@ -72,6 +74,10 @@ def link_neighbours(vectors: DataFrame, least: float = 0.98, recall: float = 0.9
         log.info("recall of embedding links: %.3f", found)
         if found >= recall:
             break
+        if found <= before:
+            graph, components = _all_pairs(points, least)
+            break
+        before = found
     known = (
         points.join(graph, "node")
         .join(components, "node", "left")
@@ -107,20 +113,21 @@ def _descend(points: DataFrame, lists: DataFrame, least: float) -> DataFrame:
 
 def _same_sides(points: DataFrame, seed: int) -> DataFrame:
     """``group``, ``node``, ``vector``: vectors of one label on the same sides of a set of planes, in groups of ``BLOCK``."""
-    size, labels = points.agg(F.count("*"), F.count_distinct("label")).first()
-    planes = max(1, math.ceil(math.log2(max(size, 1) / max(labels, 1) / SIDE_LOAD + 1)))
+    fitting = F.greatest(F.lit(1), F.ceil(F.log2(F.count("*") / SIDE_LOAD + 1))).cast("int")
+    labels = staged(points.groupBy("label").agg(fitting.alias("planes")))
+    most = labels.agg(F.max("planes")).first()[0] or 1
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         normals: dict[int, np.ndarray] = {}
-        for node, vector in rows(batches):
+        for node, vector, planes in rows(batches):
             dim = len(vector)
             if dim not in normals:
-                normals[dim] = np.random.default_rng((seed, dim)).standard_normal((TABLES, planes, dim))
-            for table, bits in enumerate(normals[dim] @ np.array(vector, np.float64) > 0):
+                normals[dim] = np.random.default_rng((seed, dim)).standard_normal((TABLES, most, dim))
+            for table, bits in enumerate(normals[dim][:, :planes] @ np.array(vector, np.float64) > 0):
                 yield node, table, int(bits @ (1 << np.arange(planes)))
 
     schema = pa.schema([("node", pa.int64()), ("table", pa.int32()), ("side", pa.int64())])
-    found = points.select("node", "vector").mapInArrow(
+    found = points.join(labels, "label").select("node", "vector", "planes").mapInArrow(
         lambda batches: batched(sides(batches), schema), "node long, table int, side long"
     )
     placed = staged(found.join(points.select("node", "label"), "node"))
@@ -218,12 +225,26 @@ def _degrees(points: DataFrame, lists: DataFrame, components: DataFrame, least:
     copies = points.select(F.col("node").alias("other"), "copies")
     listed = outside.join(copies, "other").select("node", F.col("copies").alias("n"))
     regions = staged(components.join(full, "node", "left_semi"))
-    counted = listed.union(_within_regions(points, regions, least)).groupBy("node").agg(F.sum("n").alias("n"))
+    counted = listed.union(_within_regions(points, regions, least).select("node", "n")).groupBy("node").agg(F.sum("n").alias("n"))
     return points.select("node").join(counted, "node", "left").select("node", F.coalesce("n", F.lit(0)).alias("degree"))
 
 
+def _all_pairs(points: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """The degrees and the components of all vectors, comparing each with all others of its label and length."""
+    alike = ["label", F.size("vector").alias("length")]
+    first = staged(points.groupBy(*alike).agg(F.min("node").alias("component")))
+    regions = points.select("node", *alike).join(first, ["label", "length"]).select("node", "component")
+    found = staged(_within_regions(points, staged(regions), least))
+    degrees = found.groupBy("node").agg(F.sum("n").alias("degree"))
+    return degrees, connected_components(found.select(F.col("node").alias("a"), F.col("reached").alias("b")))
+
+
 def _within_regions(points: DataFrame, regions: DataFrame, least: float) -> DataFrame:
-    """``node`` and ``n``: links of each member with the others of its region, block by block."""
+    """Links of each member with the others of its region, block by block.
+
+    Returns ``node``, ``n`` (its links in one block) and ``reached`` (one of
+    them, or the node itself), so that these links join all that link.
+    """
     sizes = regions.groupBy("component").count()
     members = (
         regions.join(sizes, "component")
@@ -235,7 +256,7 @@ def _within_regions(points: DataFrame, regions: DataFrame, least: float) -> Data
     pair = ["component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
     blocks = members.groupBy(*pair).agg(F.collect_list(F.struct("node", "copies", "vector", "part")).alias("members"))
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
         for members, mixed in rows(batches):
             nodes, copies, parts = (np.array([m[name] for m in members]) for name in ("node", "copies", "part"))
             units = _units([m["vector"] for m in members])
@@ -243,10 +264,12 @@ def _within_regions(points: DataFrame, regions: DataFrame, least: float) -> Data
             np.fill_diagonal(near, False)
             if mixed:  # members of one part meet in a group of their own
                 near &= parts[:, None] != parts[None, :]
-            yield from zip(nodes.tolist(), (near @ copies).tolist(), strict=True)
+            yield from zip(nodes.tolist(), (near @ copies).tolist(), nodes[_reached_from(near)].tolist(), strict=True)
 
-    schema = pa.schema([("node", pa.int64()), ("n", pa.int64())])
-    return blocks.select("members", F.col("low") != F.col("high")).mapInArrow(lambda batches: batched(links(batches), schema), "node long, n long")
+    schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("reached", pa.int64())])
+    return blocks.select("members", F.col("low") != F.col("high")).mapInArrow(
+        lambda batches: batched(links(batches), schema), "node long, n long, reached long"
+    )
 
 
 def _audit(points: DataFrame, graph: DataFrame, least: float, audited: int) -> float:
