@@ -51,6 +51,15 @@ def test_one_label_much_larger_than_the_others(spark):
     assert {row.vec_id: row.n_links for row in found} == {i: n - 1 for i, n in enumerate(near.sum(0).tolist()) if n > 1}
 
 
+def test_recall_shows_lost_pairs_beside_a_large_group(spark):
+    random = np.random.default_rng(6)
+    group = [np.eye(32)[0] + 0.0005 * random.standard_normal(32) for _ in range(60)]
+    pairs = [v for v in random.standard_normal((10, 32)) for v in (v, v + 0.001)]
+    rows = [(i, v.tolist(), 0, 1, 59 if i < 60 else 0) for i, v in enumerate([*group, *pairs])]
+    table = spark.createDataFrame(rows, "node long, vector array<double>, label int, copies long, degree long")
+    assert neighbours._audit(table.drop("degree"), table.select("node", "degree"), 0.98, 500) == 0
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0], 0)]])
 def test_few_vectors(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")

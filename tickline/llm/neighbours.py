@@ -12,8 +12,8 @@ members that link, whether or not they stay in a list.  Of the vectors joined
 in this way, directly or through others, those with full lists form a dense
 region, and each is compared with all members of its region, block by block.
 
-Finally a sample of vectors is compared with all others.  While too many of
-the sample's links are missing, new planes and rounds follow; once these no
+Finally a sample of vectors is compared with all others, apart for dense regions
+and the rest.  While either misses too many links, new planes and rounds follow; once these no
 longer help, all vectors of a label are compared with each other.
 """
 
@@ -54,7 +54,8 @@ def link_neighbours(vectors: DataFrame, least: float = 0.98, recall: float = 0.9
     without a label or one of another length.  Equal vectors are compared
     once and all link with each other.  ``vec_id`` must not repeat.
 
-    At most ``audited`` vectors are sampled to measure the recall.
+    At most ``audited`` vectors with many links and as many others are sampled
+    to measure the recall, the mean share of a vector's links that was found.
     """
     given = vectors.select(vectors["vec_id"], vectors["label"], vectors["embedding"].alias("vector"))
     sound = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -101,12 +102,14 @@ def _links(found: DataFrame, least: float) -> DataFrame:
 
 def _descend(points: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     """Neighbour lists as rows ``node``, ``other``, ``cosine``, refined until links stop turning up."""
-    links = lists.where(F.col("cosine") >= least).count()
+    links = staged(_links(lists, least).groupBy("a").count())
     for _ in range(MAX_ROUNDS):
-        before, links = links, 0
+        before = links.withColumnRenamed("count", "before")
         lists = staged(_nearest(_compared(_neighbourhoods(points, lists), least), lists))
-        links = lists.where(F.col("cosine") >= least).count()
-        if links <= 1.005 * before:
+        links = staged(_links(lists, least).groupBy("a").count())
+        gained, open_lists = F.count_if(F.col("count") > F.coalesce("before", F.lit(0))), F.count_if(F.col("count") < LIST)
+        changed, left = links.join(before, "a", "left").agg(gained, open_lists).first()
+        if changed <= 0.005 * left:  # full lists say nothing about the others
             break
     return lists
 
@@ -273,8 +276,15 @@ def _within_regions(points: DataFrame, regions: DataFrame, least: float) -> Data
 
 
 def _audit(points: DataFrame, graph: DataFrame, least: float, audited: int) -> float:
-    """The share of a sample's links that was found, by comparing the sample with all vectors."""
-    sample = points.orderBy(F.xxhash64("node"), "node").limit(audited).join(graph, "node").collect()
+    """The mean share of a vector's links that was found, by comparing a sample with all vectors.
+
+    Vectors with many and with few links found are sampled and averaged apart, and the lower mean counts.
+    """
+    kinds = [
+        graph.where(kind).orderBy(F.xxhash64("node"), "node").limit(audited).join(points, "node").collect()
+        for kind in (F.col("degree") < LIST, F.col("degree") >= LIST)
+    ]
+    sample = [row for kind in kinds for row in kind]
     asked = points.sparkSession.sparkContext.broadcast([(row["label"], row["node"], row["vector"]) for row in sample])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
@@ -295,5 +305,5 @@ def _audit(points: DataFrame, graph: DataFrame, least: float, audited: int) -> f
         lambda batches: batched(links(batches), schema), "node long, n long"
     )
     true = {row["node"]: row["n"] for row in truth.groupBy("node").agg(F.sum("n").alias("n")).collect()}
-    found = sum(min(row["degree"], true.get(row["node"], 0)) for row in sample)
-    return found / sum(true.values()) if true else 1.0
+    shares = [[min(row["degree"] / true[row["node"]], 1.0) for row in kind if row["node"] in true] for kind in kinds]
+    return min((sum(kind) / len(kind) for kind in shares if kind), default=1.0)
