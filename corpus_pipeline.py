@@ -1,9 +1,11 @@
 """From raw documents to packed training rows.
 
 Each stage takes the documents that the one before it kept and returns them
-with the same columns; the last one returns where their tokens go.  ``run``
-applies all stages, writing each result to the session's shared work folder
-before the next stage reads it.
+with the same columns; the last one returns where their tokens go.  The first
+stage also gives each row a number, ``row_id``, by which later stages reject
+rows, since a ``doc_id`` can be null or repeat.  ``run`` applies all stages,
+writing each result to the session's shared work folder before the next stage
+reads it.  The numbers hold only in what is written.
 """
 
 from __future__ import annotations
@@ -23,19 +25,22 @@ from tickline.sources.tables import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on the labelled ones, accepts."""
-    return keep_good(docs, trained_on(docs, sf_dir))
+    """Documents that the quality classifier, trained on the labelled ones, accepts, with their ``row_id``."""
+    return keep_good(docs, trained_on(docs, sf_dir)).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies."""
-    found = near_copies(docs, words=4, radius=4)
-    return _without(docs, found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One row of each group of near-copies: of those with the smallest id (null before all others) the first."""
+    found = near_copies(_by_row(docs), words=4, radius=4).select(F.col("doc_id").alias("row_id"), "component_id")
+    groups = staged(found.join(docs.select("row_id", "doc_id"), "row_id"))
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_id"))["row_id"].alias("row_id"))
+    return _without(docs, groups.join(first.select("row_id"), "row_id", "left_anti"))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in benchmark items."""
-    return _without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    found = contamination(_by_row(docs), read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, found.where("contaminated").select(F.col("doc_id").alias("row_id")))
 
 
 def free_of_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the number of each row as its id."""
+    return docs.withColumn("doc_id", F.col("row_id"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``, written first so that Spark knows its size when it plans the join."""
-    gone = staged(rejected.select(F.col("doc_id").alias("gone")).distinct())
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    """``docs`` without the rows in ``rejected``, written first so that Spark knows its size when it plans the join."""
+    return docs.join(staged(rejected.select("row_id")), "row_id", "left_anti").select(docs.columns)
