@@ -14,6 +14,9 @@ and the named query that applies it to a whole table:
 - ``quality``         scores text quality with a trained classifier
 - ``token_files``     stores token ids in compressed, searchable shards
 - ``credentials``     finds leaked credentials
+- ``languages``       names the languages of a text and their shares
+- ``hard_negatives``  finds rows of another label that score close to an anchor's best
+- ``search``          ranks documents for queries
 - ``words``, ``graph``, ``tables``  shared helpers
 
 Documents are read whole.  Only ``doc_id`` and ``text`` are read from a
