@@ -9,12 +9,14 @@ from __future__ import annotations
 import pytest
 from compare import diff_frames, duck
 
-from tickline.plans import enrichment, eod, ingestion, loads, reports, sql, streams
+from tickline.plans import enrichment, eod, ingestion, loads, markets, reports, sql, streams
 
 MA = ("mov_avg_pr",)
 ENRICHED = ("last_mov_avg_pr", "bid_pr_mv", "ask_pr_mv")
 CLOSE_JOIN = ("close_pr", "bid_pr_mv", "ask_pr_mv")
 
+RESTATED = tuple(f"{at}_{c}" for at in ("pub", "fin") for c in ENRICHED)
+
 CASES = [
     (eod.correct_trades, sql.CORRECTED_TRADES_SQL, ()),
     (eod.correct_quotes, sql.CORRECTED_QUOTES_SQL, ()),
@@ -67,6 +69,13 @@ CASES = [
     (reports.symbol_activity_top10, sql.SYMBOL_ACTIVITY_TOP10_SQL, ()),
     (enrichment.spread_at_trade, sql.SPREAD_AT_TRADE_SQL, ()),
     (enrichment.intraday_vwap_30m, sql.INTRADAY_VWAP_30M_SQL, ("vwap_30m",)),
+    (markets.consolidated_best_quote, sql.CONSOLIDATED_BEST_QUOTE_SQL, ()),
+    (markets.trading_cost_report, sql.TRADING_COST_REPORT_SQL, ()),
+    (markets.time_weighted_spread, sql.TIME_WEIGHTED_SPREAD_SQL, ("avg_spread",)),
+    (markets.high_low_30m, sql.HIGH_LOW_30M_SQL, ()),
+    (markets.restatement_audit, sql.RESTATEMENT_AUDIT_SQL, RESTATED),
+    (ingestion.rejected_line_faults, sql.REJECTED_LINE_FAULTS_SQL, ()),
+    (loads.daily_runs_from_files, sql.DAILY_RUNS_FROM_FILES_SQL, ENRICHED),
     (streams.streaming_ingestion, sql.INGESTION_JOB_SQL, ()),
     (streams.streaming_eod_dedupe, sql.CORRECTED_TRADES_SQL, ()),
     (streams.streaming_trade_bars_30m, sql.TRADE_BARS_30M_SQL, ()),

@@ -1,6 +1,6 @@
 """Command-line entry to the pipeline jobs, for ``spark-submit``.
 
-    spark-submit tickline/cli.py daily --csv <uri> --json <uri> --out <folder>
+    spark-submit tickline/cli.py daily --csv <uri> --json <uri> --out <folder> [--run 20250612]
     spark-submit tickline/cli.py daily --tables <folder> --out <folder>
     spark-submit tickline/cli.py ingest --csv <uri> --json <uri> --out <folder>
     spark-submit tickline/cli.py merge --csv <uri> --json <uri> --out <folder>
@@ -8,7 +8,8 @@
     spark-submit tickline/cli.py analytics --out <folder> [--day 2025-06-10 ...] [--prior trading | --prior 2025-06-06]
 
 ``daily`` with raw files merges them into the days already loaded and enriches
-the days that changed; with tables it loads and enriches everything they hold.
+the days that changed, keeping what each run (``--run``, by default the latest
+submission day in the file names) rejected and published; with tables it loads and enriches everything they hold.
 ``--tables`` is a folder holding ``event_landing``, ``csv_feed_lines`` and
 ``json_feed_lines`` Parquet tables; ``--csv``/``--json`` are folders or URIs
 of raw submission files; ``--out`` is the deployment folder (events, trade,
@@ -35,7 +36,7 @@ from tickline.plans.jobs import (
 )
 from tickline.sources import storage
 from tickline.sources.tables import csv_feed_lines, event_landing, json_feed_lines
-from tickline.sources.text import read_raw_lines
+from tickline.sources.text import read_lines, read_raw_lines
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--csv")
     daily.add_argument("--json")
     daily.add_argument("--out", required=True)
+    daily.add_argument("--run", help="name of the run, such as its submission day")
     ingest = sub.add_parser("ingest", help="parse raw submission files into the class-partitioned event folder")
     ingest.add_argument("--csv", required=True)
     ingest.add_argument("--json", required=True)
@@ -79,7 +81,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName(f"tickline-{args.job}").getOrCreate()
     layout = Layout(args.out.rstrip("/"))
     if args.job == "daily" and not args.tables:
-        run_new_submissions(spark, read_raw_lines(spark, args.csv), read_raw_lines(spark, args.json), layout)
+        run_new_submissions(spark, read_lines(spark, args.csv), read_lines(spark, args.json), layout, args.run)
     elif args.job == "daily":
         run_daily(
             spark,

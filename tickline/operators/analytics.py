@@ -177,8 +177,7 @@ def _with_bins(timeline: DataFrame, bucket_minutes: float) -> DataFrame:
     return timeline.select(
         "*",
         series_bin(bucket_minutes).alias("__b"),
-        event_position("event_tm", "event_seq_nb", untimed="last").alias("__pos"),
-        F.col("event_tm").isNull().cast("int").alias("__untimed"),
+        event_position("event_tm", "event_seq_nb", untimed="first").alias("__pos"),
     )
 
 
@@ -191,7 +190,7 @@ def fill_timeline(
     """The quote and trade timeline with trade price, moving average and close carried forward.
 
     Rows of a ``(trade_dt, symbol, exchange)`` are ordered by ``event_tm``
-    (NULL times last), then trades before quotes, then ``event_seq_nb``.
+    (NULL times first), then trades before quotes, then ``event_seq_nb``.
     Adds ``last_trade_pr``, ``last_mov_avg_pr`` and ``last_close_pr``; the
     close (``prior_close``: ``trade_dt`` it applies to, ``symbol``,
     ``exchange``, ``close_pr``) reaches every row of its day.
@@ -209,7 +208,7 @@ def fill_timeline(
         rows,
         ["trade_pr", "mov_avg_pr", "close_pr"],
         GROUP,
-        ["__untimed", "event_tm", "__kind", "event_seq_nb"],
+        ["event_tm", "__kind", "event_seq_nb"],
         first,
     )
 
@@ -330,7 +329,7 @@ def prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_minutes: float
         F.lit(0).alias("__kind"),
     )
     rows = _with_bins(t.unionByName(q), bucket_minutes)
-    order = ["__untimed", "event_tm", "__kind", "event_seq_nb"]
+    order = ["event_tm", "__kind", "event_seq_nb"]
     filled = carry_forward(rows, ["bid_pr", "ask_pr"], GROUP, order)
     bid = F.when(F.col("event_tm").isNotNull(), F.col("last_bid_pr"))
     ask = F.when(F.col("event_tm").isNotNull(), F.col("last_ask_pr"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.parsing import field
+from tickline.functions.parsing import field, non_empty, parse_date, parse_long, parse_price, parse_time
 from tickline.operators.ingest import JSON_KEYS, parse_csv_lines, parse_json_lines, with_json_record
 from tickline.schemas import COMMON_EVENT_COLUMNS
 
@@ -90,6 +90,53 @@ def bad_records_by_day(parsed: DataFrame) -> DataFrame:
     )
 
 
+# How the values of a line are read, and their columns in the event table where these differ.
+_PARSERS = {
+    "trade_dt": parse_date, "file_tm": parse_time, "symbol": non_empty, "event_tm": parse_time, "event_seq_nb": parse_long,
+    "exchange": non_empty, "price": parse_price, "size": parse_long, "bid_pr": parse_price, "bid_size": parse_long,
+    "ask_pr": parse_price, "ask_size": parse_long,
+}
+_EVENT_COLUMNS = {"file_tm": "arrival_tm", "event_type": "rec_type", "price": "trade_pr", "size": "trade_size"}
+
+
+def _faults(kind: Column, trade: dict[str, Column], quote: dict[str, Column]) -> Column:
+    """The faults of a line of type ``kind``: its type alone, or else each required value that is missing or invalid."""
+
+    def fault(name: str, text: Column, valid: Column) -> Column:
+        problem = F.when(F.coalesce(F.length(text), F.lit(0)) == 0, "missing").when(~valid, "invalid")
+        return F.struct(F.lit(_EVENT_COLUMNS.get(name, name)).alias("field"), problem.alias("problem"))
+
+    def of_values(texts: dict[str, Column]) -> Column:
+        return F.array(*[fault(name, text, _PARSERS[name](text).isNotNull()) for name, text in texts.items()])
+
+    found = F.when(kind == "T", of_values(trade)).when(kind == "Q", of_values(quote))
+    return F.filter(F.coalesce(found, F.array(fault("event_type", kind, F.lit(False)))), lambda f: f["problem"].isNotNull())
+
+
+def line_faults(lines: DataFrame) -> DataFrame:
+    """Every missing or invalid value of the lines that cannot become a trade or quote.
+
+    One row per line (``feed``, ``file_name``, ``line_no``) and faulty value:
+    ``field`` is its column in the event table and ``problem`` is ``missing``
+    or ``invalid``.  A line without a known record type has that one fault,
+    as its type decides what else it must hold.  A JSON line that is not one
+    object is ``unparsable``.  Good lines have no row.
+    """
+    place = ("feed", "file_name", "line_no")
+    csv = lines.where(F.col("feed") == "csv").select(*place, F.split("line", ",", -1).alias("parts"))
+    by_position = [
+        {key: field(F.col("parts"), i) for i, key in enumerate(keys) if key != "event_type"}
+        for keys in (_CSV_TRADE_KEYS, _CSV_QUOTE_KEYS)
+    ]
+    csv_faults = csv.select(*place, _faults(field(F.col("parts"), 2), *by_position).alias("faults"))
+    js = with_json_record(lines.where(F.col("feed") == "json"), "line", place)
+    by_key = [{key: F.col("__rec")[key] for key in keys if key != "event_type"} for keys in (_CSV_TRADE_KEYS, _CSV_QUOTE_KEYS)]
+    unparsable = F.array(F.struct(F.lit("").alias("field"), F.lit("unparsable").alias("problem")))
+    faults = F.when(F.col("__rec").isNull(), unparsable).otherwise(_faults(F.col("__rec")["event_type"], *by_key))
+    both = csv_faults.unionByName(js.select(*place, faults.alias("faults")))
+    return both.select(*place, F.inline("faults"))
+
+
 # Positions of the JSON keys in a CSV line of each record type.
 _CSV_TRADE_KEYS = JSON_KEYS[:7] + ["price", "size"]
 _CSV_QUOTE_KEYS = JSON_KEYS[:7] + ["bid_pr", "bid_size", "ask_pr", "ask_size"]

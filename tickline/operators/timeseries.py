@@ -100,16 +100,74 @@ def moving_average(
     return stacked.select(*cols, "__sign", mean.alias(out)).where(enters).select(*cols, out)
 
 
+def moving_extremes(
+    df: DataFrame,
+    value: str,
+    keys: Sequence[str],
+    time: str,
+    high: str,
+    low: str,
+    width_minutes: int = 30,
+    bucket_minutes: int = BUCKET_MINUTES,
+) -> DataFrame:
+    """Add ``high`` and ``low``: the extremes of ``value`` over ``[time - width, time]`` per ``keys``.
+
+    An extreme can't be taken back like a sum, so the frame of a row is put
+    together from three parts: its own bin up to the row, the whole bins
+    before, and the bin in which the frame begins, read from its end.  The
+    width must be a multiple of the bin.  Rows with a NULL ``time`` are peers
+    of each other, as in ``moving_average``.
+    """
+    if width_minutes % bucket_minutes:
+        raise ValueError(f"{width_minutes} minutes can't be cut into whole bins of {bucket_minutes}")
+    cols, whole = df.columns, width_minutes // bucket_minutes
+    t = epoch_micros(time)
+    rows = df.select(
+        *cols, t.alias("__t"), time_bucket(t, minutes(bucket_minutes)).alias("__b"), F.col(value).alias("__high"), F.col(value).alias("__low")
+    )
+    untimed = F.col("__b").isNull()
+    own_slice = F.when(untimed, F.pmod(F.xxhash64(*cols), F.lit(UNTIMED_SLICES)).cast("int")).otherwise(0)
+    every_slice = F.when(untimed, F.sequence(F.lit(0), F.lit(UNTIMED_SLICES - 1))).otherwise(F.array(F.lit(0)))
+    extremes = [F.max("__high").alias("__high"), F.min("__low").alias("__low")]
+    per_bin = rows.groupBy(*keys, "__b").agg(*extremes)
+    before = Window.partitionBy(*keys).orderBy("__b").rangeBetween(1 - whole, -1)
+    # The rows without a time are one bin, which starts from its own extremes.
+    starts = per_bin.select(
+        *keys, "__b", F.explode(every_slice).alias("__slice"),
+        *[F.when(untimed, F.col(c)).otherwise(best(c).over(before)).alias(c) for c, best in (("__high", F.max), ("__low", F.min))],
+    )
+    running = Window.partitionBy(*keys, "__b", "__slice").orderBy("__t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    stacked = rows.select("*", own_slice.alias("__slice"), F.lit(True).alias("__is_row")).unionByName(starts, allowMissingColumns=True)
+    ended = stacked.select(
+        *cols, "__t", "__b", "__slice", "__is_row", F.max("__high").over(running).alias(high), F.min("__low").over(running).alias(low)
+    ).where("__is_row")
+    # Each row goes to the bin in which its frame begins, where it meets the values from there to the end of that bin.
+    at_begin = ended.select(
+        *cols, high, low, "__slice", (F.col("__t") - minutes(width_minutes)).alias("__t"), (F.col("__b") - whole).alias("__b"), "__is_row"
+    )
+    values = rows.where(~untimed).select(*keys, "__t", "__b", F.lit(0).alias("__slice"), "__high", "__low")
+    later = Window.partitionBy(*keys, "__b", "__slice").orderBy(F.desc("__t")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        at_begin.unionByName(values, allowMissingColumns=True)
+        .select(
+            *cols, "__is_row",
+            F.greatest(high, F.max("__high").over(later)).alias(high), F.least(low, F.min("__low").over(later)).alias(low),
+        )
+        .where("__is_row")
+        .drop("__is_row")
+    )
+
+
 def series_bin(bucket_minutes: float) -> Column:
     """The bin of a timeline row, ordered like the rows of its series.
 
-    Rows with a time go by it.  Rows without one come last, by ``__kind`` and
+    Rows with a time go by it.  Rows without one come first, by ``__kind`` and
     ``event_seq_nb``.
     """
     timed = F.col("event_tm").isNotNull()
     place = time_bucket(epoch_micros("event_tm"), minutes(bucket_minutes))
     return F.struct(
-        (~timed).cast("int").alias("untimed"),
+        timed.cast("int").alias("timed"),
         F.when(timed, 0).otherwise(F.col("__kind")).alias("kind"),
         F.when(timed, place).otherwise(time_bucket(F.col("event_seq_nb"), UNTIMED_BIN)).alias("place"),
     )
@@ -122,6 +180,7 @@ def carry_forward(
     order: Sequence[str],
     first: DataFrame | None = None,
     prefix: str = "last_",
+    dealt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c``: its last non-NULL value at or before each row.
 
@@ -130,7 +189,9 @@ def carry_forward(
     orders the rows with values inside a bin, such as
     ``functions.event_position``.  The ``order`` columns (ascending, NULLs
     first) order all rows of a bin.  ``first`` may give values, one row per
-    ``keys``, that hold from the start of a series.
+    ``keys``, that hold from the start of a series.  ``dealt_by`` may name
+    some of the ``keys``: rows alike in these and in their bin then meet in
+    one task, for a later grouping that needs them together.
     """
     latest = rows.groupBy(*keys, "__b").agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__pos"))).alias(c) for c in cols]
@@ -142,6 +203,8 @@ def carry_forward(
         *keys, "__b", *[F.last(c, ignorenulls=True).over(earlier).alias(c) for c in cols], F.lit(0).alias("__is_row")
     ).where(F.col("__b").isNotNull())
     stacked = rows.drop("__pos").withColumn("__is_row", F.lit(1)).unionByName(starts, allowMissingColumns=True)
+    if dealt_by is not None:
+        stacked = stacked.repartition(*dealt_by, "__b")
     running = (
         Window.partitionBy(*keys, "__b")
         .orderBy("__is_row", *order)

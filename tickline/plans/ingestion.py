@@ -95,3 +95,8 @@ def ingest_feed_files(spark: SparkSession, csv_uri: str, json_uri: str) -> DataF
     csv = parse_csv_lines(read_lines(spark, csv_uri), keep=("file_name", "line_no"))
     js = parse_json_lines(read_lines(spark, json_uri), keep=("file_name", "line_no"))
     return csv.unionByName(js)
+
+
+def rejected_line_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Every missing or invalid value of the lines that were rejected, by file and line."""
+    return feeds.line_faults(feed_lines(spark, root))

@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.operators import analytics, corrections
+from tickline.operators.feeds import parse_feed_lines, quarantined_lines, submission_day
 from tickline.operators.ingest import combine, good_records, parse_csv_lines, parse_json_lines
 from tickline.schemas import (
     CORRECTED_EVENT_COLUMNS,
     CORRECTED_TRADE,
     CORRECTED_TRADE_COLUMNS,
+    FEED_LINES,
     GROUP,
+    QUOTE_ANALYTICS,
     QUOTE_ANALYTICS_COLUMNS,
     QUOTE_PAYLOAD,
     TRADE_PAYLOAD,
@@ -38,7 +41,7 @@ MOVING_AVERAGE_SCHEMA = T.StructType(CORRECTED_TRADE.fields + [T.StructField("mo
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders of one deployment: events, corrected trades and quotes, analytics."""
+    """Folders of one deployment: events, corrected trades and quotes, analytics, and what each run rejected and published."""
 
     root: str
 
@@ -62,6 +65,14 @@ class Layout:
     def moving_averages(self) -> str:
         return f"{self.root}/trade-moving-avg"
 
+    @property
+    def rejected(self) -> str:
+        return f"{self.root}/rejected-lines"
+
+    @property
+    def published(self) -> str:
+        return f"{self.root}/published-by-run"
+
 
 def parse_feeds(csv_lines: DataFrame | None, json_lines: DataFrame | None) -> DataFrame:
     """Both raw feeds parsed into one common event table (one row per line)."""
@@ -166,8 +177,10 @@ def run_analytics(
     Reads the corrected folders: quotes of ``days``; trades of ``days`` and,
     for the close, of the day before each (``prior="calendar"``), of every
     earlier day (``prior="trading"``) or of the date given as ``prior``.
-    Returns the written dates read back.
+    A merge that was stopped is finished first.  Returns the written dates
+    read back.
     """
+    finish_stopped_merges(spark, layout)
     quote_days = list(days) if days is not None else None
     trade_days = None
     if isinstance(prior, date):
@@ -223,25 +236,69 @@ def run_daily(
     return run_analytics(spark, layout)
 
 
-def run_new_submissions(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame, layout: Layout) -> DataFrame:
+REJECTED_LINE = T.StructType([T.StructField("feed", T.StringType()), *FEED_LINES.fields, T.StructField("run_day", T.StringType())])
+
+
+def _write_rejected(lines: DataFrame, path: str) -> None:
+    storage.write_partitioned(lines, path, "run_day")
+
+
+def read_rejected(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The rejected lines of all runs so far, with the run that brought each (``''`` for a run without a day)."""
+    lines = storage.read_partitioned(spark, layout.rejected, REJECTED_LINE, "run_day", T.StringType())
+    return lines.select("feed", "file_name", "line_no", F.coalesce("run_day", F.lit("")).alias("run_day"), "line")
+
+
+def keep_rejected(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame, layout: Layout, run_day: str) -> None:
+    """Add the lines that can't become a trade or quote to those of earlier runs; a line already kept stays one."""
+    storage.finish_merges(spark, layout.rejected, _write_rejected)
+    lines = csv_lines.withColumn("feed", F.lit("csv")).unionByName(json_lines.withColumn("feed", F.lit("json")))
+    rejected = quarantined_lines(parse_feed_lines(lines)).withColumn("run_day", F.lit(run_day))
+    earlier = read_rejected(spark, layout).where(F.col("run_day") == run_day)
+    storage.merge_days(earlier.unionByName(rejected).distinct(), layout.rejected, _write_rejected)
+
+
+def run_new_submissions(
+    spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame, layout: Layout, run_day: str | None = None
+) -> DataFrame:
     """The daily flow for new submissions: parse, merge into the loaded days, enrich what changed.
 
-    The event folder is replaced by these submissions, malformed lines
-    included.  Only the days they touch are merged and rewritten; those and
-    the day after each, whose previous close may have changed, are enriched
-    again.  Returns the enriched quotes of these days.
+    Lines have ``file_name``, ``line_no`` and ``line``.  ``run_day`` names
+    the run, by default after the latest submission day in the file names.
+    The event folder is replaced by these submissions, while their malformed
+    lines join those of earlier runs.  Only the days they touch are merged and
+    rewritten; those and the day after each, whose previous close may have
+    changed, are enriched again.  What the run published of these days is also
+    kept under its name, where no later run changes it.  Repeating a run
+    changes nothing.  Returns the quotes it published.
     """
+    if run_day is None:
+        files = csv_lines.select("file_name").unionByName(json_lines.select("file_name"))
+        run_day = files.agg(F.max(submission_day(F.col("file_name")))).first()[0] or ""
+    keep_rejected(spark, csv_lines, json_lines, layout, run_day)
     days = upsert_corrections(spark, run_ingestion(spark, csv_lines, json_lines, layout.events), layout)
     following = {d + timedelta(days=1) for d in days if d is not None and d < date.max}
-    return run_analytics(spark, layout, [*days, *sorted(following - set(days))])
+    enriched = run_analytics(spark, layout, [*days, *sorted(following - set(days))])
+    storage.write_partitioned(enriched.withColumn("run_day", F.lit(run_day)), layout.published, "run_day")
+    return read_published(spark, layout, [run_day]).drop("run_day")
+
+
+def read_published(spark: SparkSession, layout: Layout, runs: Sequence[str] | None = None) -> DataFrame:
+    """The enriched quotes as each run (or each of ``runs``) published them, with its ``run_day`` in front."""
+    filed = None if runs is None else [run or None for run in runs]  # an empty name is filed as NULL
+    rows = storage.read_partitioned(spark, layout.published, QUOTE_ANALYTICS, "run_day", T.StringType(), filed)
+    return rows.select(F.coalesce("run_day", F.lit("")).alias("run_day"), *QUOTE_ANALYTICS_COLUMNS)
 
 
 __all__ = [
     "MOVING_AVERAGE_SCHEMA",
     "Layout",
     "finish_stopped_merges",
+    "keep_rejected",
     "parse_feeds",
     "read_corrected",
+    "read_published",
+    "read_rejected",
     "run_analytics",
     "run_daily",
     "run_eod",

@@ -11,8 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import corrections
+from tickline.operators.feeds import submission_day
 from tickline.plans.common import REPORT_DAY, landed
-from tickline.plans.jobs import Layout, parse_feeds, read_corrected, run_eod, upsert_corrections
+from tickline.plans.jobs import (
+    Layout,
+    parse_feeds,
+    read_corrected,
+    read_published,
+    run_eod,
+    run_new_submissions,
+    upsert_corrections,
+)
 from tickline.session import run_folder
 from tickline.sources import storage
 from tickline.sources.tables import csv_feed_lines, json_feed_lines
@@ -76,3 +85,15 @@ def daily_full_run(spark: SparkSession, root: str) -> DataFrame:
 
     layout = Layout(run_folder(spark, "daily"))
     return run_daily(spark, csv_feed_lines(spark, root), json_feed_lines(spark, root), landed(spark, root), layout)
+
+
+def daily_runs_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed events, then run the daily flow once per submission day; what each run published."""
+    layout = Layout(run_folder(spark, "daily-runs"))
+    run_eod(spark, landed(spark, root), layout)
+    csv, js = csv_feed_lines(spark, root), json_feed_lines(spark, root)
+    day = submission_day(F.col("file_name"))
+    runs = csv.select(day.alias("run_day")).union(js.select(day)).distinct().orderBy("run_day").collect()
+    for (run_day,) in runs:
+        run_new_submissions(spark, csv.where(day == run_day), js.where(day == run_day), layout, run_day)
+    return read_published(spark, layout)

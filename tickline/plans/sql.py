@@ -198,7 +198,7 @@ FROM ma
 """
 
 # Each timeline row with the last trade (itself for a trade) at or before it,
-# in the order: time (unknown times last), trades before quotes, sequence.
+# in the order: time (unknown times first), trades before quotes, sequence.
 FORWARD_FILL_TIMELINE_SQL = f"""
 WITH cq AS ({CORRECTED_QUOTES_SQL}), ma AS ({MOVING_AVG_30M_SQL}),
 rows AS (
@@ -211,7 +211,7 @@ SELECT trade_dt, rec_type, symbol, exchange, event_tm, event_seq_nb,
        last_value(mov_avg_pr IGNORE NULLS) OVER w AS last_mov_avg_pr
 FROM rows
 WINDOW w AS (PARTITION BY trade_dt, symbol, exchange
-             ORDER BY event_tm ASC NULLS LAST, kind, event_seq_nb
+             ORDER BY event_tm ASC NULLS FIRST, kind, event_seq_nb
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
@@ -563,3 +563,149 @@ WINDOW w AS {_frame("trade_dt, symbol")}
 QUOTE_ANALYTICS_RANGE_SQL = f"""
 SELECT * FROM ({QUOTE_ANALYTICS_ALL_DAYS_SQL}) WHERE trade_dt BETWEEN DATE '2025-06-09' AND DATE '2025-06-11'
 """
+
+# Every exchange's last quote at or before each moment of a symbol's day, and the best of them.
+CONSOLIDATED_BEST_QUOTE_SQL = f"""
+WITH q AS (SELECT * FROM ({CORRECTED_QUOTES_SQL}) WHERE trade_dt IS NOT NULL AND event_tm IS NOT NULL),
+m AS (SELECT DISTINCT trade_dt, symbol, event_tm FROM q),
+standing AS (
+  SELECT m.trade_dt, m.symbol, m.event_tm, q.bid_pr, q.bid_size, q.ask_pr, q.ask_size
+  FROM m JOIN q ON q.trade_dt = m.trade_dt AND q.symbol = m.symbol AND q.event_tm <= m.event_tm
+  QUALIFY row_number() OVER (PARTITION BY m.trade_dt, m.symbol, m.event_tm, q.exchange
+                             ORDER BY q.event_tm DESC, q.event_seq_nb DESC) = 1),
+b AS (
+  SELECT *, max(bid_pr) OVER w AS best_bid_pr, min(ask_pr) OVER w AS best_ask_pr
+  FROM standing WINDOW w AS (PARTITION BY trade_dt, symbol, event_tm))
+SELECT trade_dt, symbol, event_tm, count(*) AS exchanges,
+       best_bid_pr, CAST(sum(bid_size) FILTER (WHERE bid_pr = best_bid_pr) AS BIGINT) AS best_bid_size,
+       best_ask_pr, CAST(sum(ask_size) FILTER (WHERE ask_pr = best_ask_pr) AS BIGINT) AS best_ask_size
+FROM b GROUP BY ALL
+"""
+
+TRADING_COST_REPORT_SQL = f"""
+WITH market AS (SELECT trade_dt, symbol, event_tm, best_bid_pr + best_ask_pr AS twice FROM ({CONSOLIDATED_BEST_QUOTE_SQL})),
+ct AS ({CORRECTED_TRADES_SQL}),
+now AS (
+  SELECT ct.*, m.twice FROM ct ASOF LEFT JOIN market m
+    ON ct.trade_dt = m.trade_dt AND ct.symbol = m.symbol AND ct.event_tm >= m.event_tm),
+later AS (
+  SELECT n.*, m.twice AS later FROM (SELECT *, event_tm + INTERVAL 5 MINUTES AS later_tm FROM now) n ASOF LEFT JOIN market m
+    ON n.trade_dt = m.trade_dt AND n.symbol = m.symbol AND n.later_tm >= m.event_tm)
+SELECT trade_dt, symbol, exchange, count(*) AS trades, count(twice) AS quoted_trades,
+       CAST(coalesce(sum(trade_size) FILTER (WHERE twice IS NOT NULL), 0) AS BIGINT) AS volume,
+       CAST(coalesce(sum(trade_size * abs(2 * trade_pr - twice)), 0) AS DECIMAL(38,4)) AS effective_cost,
+       CAST(coalesce(sum(trade_size * sign(2 * trade_pr - twice) * (2 * trade_pr - later)), 0) AS DECIMAL(38,4)) AS realized_cost
+FROM later GROUP BY trade_dt, symbol, exchange
+"""
+
+TIME_WEIGHTED_SPREAD_SQL = f"""
+WITH q AS (
+  SELECT trade_dt, symbol, exchange, event_tm, ask_pr - bid_pr AS spread
+  FROM ({CORRECTED_QUOTES_SQL}) WHERE trade_dt IS NOT NULL AND event_tm IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm ORDER BY event_seq_nb DESC) = 1),
+stood AS (
+  SELECT *, least(coalesce(lead(event_tm) OVER (PARTITION BY trade_dt, symbol, exchange ORDER BY event_tm), midnight), midnight) AS until
+  FROM (SELECT *, date_trunc('day', event_tm) + INTERVAL 1 DAY AS midnight FROM q)),
+parts AS (
+  SELECT trade_dt, symbol, exchange, spread, bar_start,
+         date_diff('microsecond', greatest(event_tm, bar_start), least(until, bar_start + INTERVAL 30 MINUTES)) AS us
+  FROM (SELECT *, unnest(generate_series(time_bucket(INTERVAL 30 MINUTES, event_tm), until, INTERVAL 30 MINUTES)) AS bar_start FROM stood))
+SELECT trade_dt, symbol, exchange, bar_start, CAST(sum(us) AS BIGINT) AS quoted_us,
+       CAST(sum(spread * us) AS DOUBLE) / sum(us) AS avg_spread
+FROM parts WHERE us > 0 GROUP BY trade_dt, symbol, exchange, bar_start
+"""
+
+HIGH_LOW_30M_SQL = f"""
+WITH ct AS ({CORRECTED_TRADES_SQL})
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_pr,
+       max(trade_pr) OVER w AS high_pr, min(trade_pr) OVER w AS low_pr
+FROM ct WINDOW w AS {_frame("trade_dt, symbol")}
+"""
+
+# The trades that a day's movements are measured from, filed under that day.
+_BEFORE_SQL = """
+SELECT e.* REPLACE (p.day AS trade_dt) FROM event_landing e JOIN (
+  SELECT d.trade_dt AS day, max(t.trade_dt) AS prior
+  FROM (SELECT DISTINCT trade_dt FROM event_landing) d
+  JOIN (SELECT trade_dt, min(CAST(arrival_tm AS DATE)) AS first FROM event_landing WHERE partition = 'T' GROUP BY ALL) t
+    ON t.trade_dt < d.trade_dt AND t.first <= d.trade_dt
+  GROUP BY d.trade_dt) p ON e.trade_dt = p.prior
+WHERE e.partition = 'T'
+"""
+_ARRIVED = "CAST(arrival_tm AS DATE) <= trade_dt"
+
+RESTATEMENT_AUDIT_SQL = f"""
+WITH fin AS ({ASOF_QUOTE_TRADE_SQL}), fin_close AS ({over_events(DAILY_CLOSE_SQL, _BEFORE_SQL)}),
+pub AS ({over_events(ASOF_QUOTE_TRADE_SQL, f"SELECT * FROM event_landing WHERE {_ARRIVED}")}),
+pub_close AS ({over_events(DAILY_CLOSE_SQL, f"SELECT * FROM ({_BEFORE_SQL}) WHERE {_ARRIVED}")})
+SELECT f.trade_dt, f.symbol, f.exchange, f.event_tm, f.event_seq_nb, p.trade_dt IS NOT NULL AS published,
+       p.bid_pr AS pub_bid_pr, p.ask_pr AS pub_ask_pr, p.last_trade_pr AS pub_last_trade_pr,
+       p.last_mov_avg_pr AS pub_last_mov_avg_pr,
+       CAST(p.bid_pr AS DOUBLE) - pc.last_pr AS pub_bid_pr_mv, CAST(p.ask_pr AS DOUBLE) - pc.last_pr AS pub_ask_pr_mv,
+       f.bid_pr AS fin_bid_pr, f.ask_pr AS fin_ask_pr, f.last_trade_pr AS fin_last_trade_pr,
+       f.last_mov_avg_pr AS fin_last_mov_avg_pr,
+       CAST(f.bid_pr AS DOUBLE) - fc.last_pr AS fin_bid_pr_mv, CAST(f.ask_pr AS DOUBLE) - fc.last_pr AS fin_ask_pr_mv
+FROM fin f
+LEFT JOIN pub p ON p.trade_dt = f.trade_dt AND p.symbol = f.symbol AND p.exchange = f.exchange
+               AND p.event_tm IS NOT DISTINCT FROM f.event_tm AND p.event_seq_nb IS NOT DISTINCT FROM f.event_seq_nb
+LEFT JOIN fin_close fc ON fc.trade_dt = f.trade_dt AND fc.symbol = f.symbol AND fc.exchange = f.exchange
+LEFT JOIN pub_close pc ON pc.trade_dt = f.trade_dt AND pc.symbol = f.symbol AND pc.exchange = f.exchange
+WHERE f.trade_dt IS NOT NULL
+"""
+
+# Every run sees the landed events and the files of all runs up to its own.  The run is put in front of the
+# symbol, so that one pass enriches each run's events apart from the others'.
+_RUN_EVENTS_SQL = f"""
+WITH parsed AS (SELECT regexp_extract(file_name, 'incoming/(\\d{{8}})/', 1) AS run, * FROM ({PARSED_FEED_LINES_SQL}) WHERE partition <> 'B'),
+runs AS (
+  SELECT DISTINCT regexp_extract(file_name, 'incoming/(\\d{{8}})/', 1) AS run_day
+  FROM (SELECT file_name FROM csv_feed_lines UNION ALL SELECT file_name FROM json_feed_lines))
+SELECT run_day, event_landing.* REPLACE (run_day || '|' || symbol AS symbol) FROM runs, event_landing
+UNION ALL
+SELECT run_day, parsed.* EXCLUDE (run, feed, file_name, line_no, line) REPLACE (run_day || '|' || symbol AS symbol)
+FROM runs JOIN parsed ON run <= run_day
+"""
+
+DAILY_RUNS_FROM_FILES_SQL = f"""
+WITH renewed AS (
+  SELECT DISTINCT regexp_extract(file_name, 'incoming/(\\d{{8}})/', 1) AS run_day, unnest([trade_dt, trade_dt + 1]) AS trade_dt
+  FROM ({PARSED_FEED_LINES_SQL}) WHERE partition <> 'B')
+SELECT run_day, a.* REPLACE (substr(symbol, strpos(symbol, '|') + 1) AS symbol)
+FROM ({over_events(QUOTE_ANALYTICS_ALL_DAYS_SQL, _RUN_EVENTS_SQL)}) a
+JOIN renewed r ON r.trade_dt = a.trade_dt AND r.run_day = split_part(symbol, '|', 1)
+"""
+
+
+def _faults_sql(feed: str) -> str:
+    values = {
+        "trade_dt": ("s_trade_dt", _DATE_RE, "DATE"), "arrival_tm": ("s_file_tm", _TIME_RE, "TIMESTAMP"),
+        "symbol": ("s_symbol", "(?s).+", "VARCHAR"), "event_tm": ("s_event_tm", _TIME_RE, "TIMESTAMP"),
+        "event_seq_nb": ("s_seq", _INT_RE, "BIGINT"), "exchange": ("s_exchange", "(?s).+", "VARCHAR"),
+    }
+    prices, sizes = (_PRICE_RE, "DECIMAL(18,4)"), (_INT_RE, "BIGINT")
+    own = {
+        "T": {"trade_pr": ("s_price", *prices), "trade_size": ("s_size", *sizes)},
+        "Q": {"bid_pr": ("s_bid_pr", *prices), "bid_size": ("s_bid_size", *sizes),
+              "ask_pr": ("s_ask_pr", *prices), "ask_size": ("s_ask_size", *sizes)},
+    }
+    cases = [
+        f"""SELECT feed, file_name, line_no, '{name}' AS field,
+  CASE WHEN coalesce({col}, '') = '' THEN 'missing'
+       WHEN NOT regexp_full_match({col}, '{shape}') OR TRY_CAST({col} AS {typ}) IS NULL THEN 'invalid' END AS problem
+FROM fields WHERE s_type = '{kind}'"""
+        for kind in own
+        for name, (col, shape, typ) in (values | own[kind]).items()
+    ]
+    readable = "TRUE" if feed == "csv" else "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE FALSE END"
+    return f"""
+WITH fields AS (SELECT '{feed}' AS feed, {readable} AS readable, * FROM ({_fields_sql(feed, ["file_name", "line_no"], "")}))
+SELECT feed, file_name, line_no, '' AS field, 'unparsable' AS problem FROM fields WHERE NOT readable
+UNION ALL
+SELECT feed, file_name, line_no, 'rec_type', CASE WHEN coalesce(s_type, '') = '' THEN 'missing' ELSE 'invalid' END
+FROM fields WHERE readable AND (s_type IS NULL OR s_type NOT IN ('T', 'Q'))
+UNION ALL
+SELECT * FROM ({" UNION ALL ".join(cases)}) WHERE problem IS NOT NULL
+"""
+
+
+REJECTED_LINE_FAULTS_SQL = f"SELECT * FROM ({_faults_sql('csv')}) UNION ALL SELECT * FROM ({_faults_sql('json')})"

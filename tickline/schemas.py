@@ -83,3 +83,9 @@ QUOTE_ANALYTICS_COLUMNS = [
     "bid_pr_mv",
     "ask_pr_mv",
 ]
+
+QUOTE_ANALYTICS = T.StructType(
+    _fields(QUOTE_ANALYTICS_COLUMNS[:9])
+    + [T.StructField("last_trade_pr", PRICE)]
+    + [T.StructField(name, T.DoubleType()) for name in QUOTE_ANALYTICS_COLUMNS[10:]]
+)
