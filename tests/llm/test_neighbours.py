@@ -47,17 +47,47 @@ def test_one_label_much_larger_than_the_others(spark):
     near = units @ units.T >= 0.98
     rows = [(i, v.tolist(), 0) for i, v in enumerate(base)] + [(10_000 + i, [1.0] * 24, 1 + i) for i in range(6000)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(8)
-    found = neighbours.link_neighbours(table, recall=1.0, audited=12_000).where("n_links > 0").collect()
+    found = neighbours.link_neighbours(table, recall=0.9999).where("n_links > 0").collect()
     assert {row.vec_id: row.n_links for row in found} == {i: n - 1 for i, n in enumerate(near.sum(0).tolist()) if n > 1}
 
 
-def test_recall_shows_lost_pairs_beside_a_large_group(spark):
-    random = np.random.default_rng(6)
-    group = [np.eye(32)[0] + 0.0005 * random.standard_normal(32) for _ in range(60)]
-    pairs = [v for v in random.standard_normal((10, 32)) for v in (v, v + 0.001)]
-    rows = [(i, v.tolist(), 0, 1, 59 if i < 60 else 0) for i, v in enumerate([*group, *pairs])]
-    table = spark.createDataFrame(rows, "node long, vector array<double>, label int, copies long, degree long")
-    assert neighbours._audit(table.drop("degree"), table.select("node", "degree"), 0.98, 500) == 0
+def test_known_share_shows_lost_pairs_beside_a_large_group(spark):
+    """Links of a dense region are known by the region; those of pairs must be listed."""
+    group, pairs = range(60), [(100 + i, 200 + i) for i in range(10)]
+    lists = spark.createDataFrame([(i, j, 1.0) for i in group for j in [*group][:40] if i != j], "node long, other long, cosine double")
+    components = spark.createDataFrame([(i, 0) for i in group], "node long, component long")
+    links = [(i, (i + 1) % 60) for i in group] + pairs
+    new = spark.createDataFrame(links, "a long, b long")
+    assert neighbours._known(new, lists, components, 0.98) == 0
+    assert neighbours._known(new.where("a < 100"), lists, components, 0.98) == 1
+    assert neighbours._known(new.limit(0), lists, components, 0.98) == 1
+
+
+def test_rare_pairs(spark):
+    random = np.random.default_rng(8)
+    base = random.standard_normal((10_000, 16))
+    base[:5] = base[5000:5005] * 1.5 + 0.01
+    near = base / np.linalg.norm(base, axis=1, keepdims=True)
+    truth = {(i, 1) for a, b in zip(*np.nonzero(np.triu(near @ near.T >= 0.98, 1))) for i in (int(a), int(b))}
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(base)], "vec_id long, embedding array<double>, label int")
+    found = neighbours.link_neighbours(table).where("n_links > 0").collect()
+    assert len(truth) >= 10 and {(row.vec_id, row.n_links) for row in found} == truth
+
+
+def test_large_group_is_counted(spark, monkeypatch):
+    """Near-copies around one centre, some at the rim that link with only part of the group, and copies of rows."""
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    random = np.random.default_rng(9)
+    centre = random.standard_normal(24)
+    rim = 0.045 * np.linalg.norm(centre) * random.standard_normal((60, 24)) / np.sqrt(1.5)
+    base = np.concatenate([centre + 0.01 * random.standard_normal((900, 24)), centre + rim])
+    base = np.concatenate([base, base[:40]])
+    near = base / np.linalg.norm(base, axis=1, keepdims=True)
+    degree = (near @ near.T >= 0.98).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(base)], "vec_id long, embedding array<double>, label int")
+    found = neighbours.link_neighbours(table).collect()
+    assert {row.vec_id: row.n_links for row in found} == dict(enumerate(degree.tolist()))
+    assert len(set(degree.tolist())) > 5
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0], 0)]])

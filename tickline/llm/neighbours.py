@@ -6,15 +6,17 @@ round by round, every vector introduces the members of its neighbourhood to
 each other, so that neighbours of neighbours find their way into the lists,
 until the rounds find hardly any new links.
 
-A list whose every entry is a link is too short to show all of them.  So each
-group of vectors on the same sides also gives a few links that join all its
-members that link, whether or not they stay in a list.  Of the vectors joined
-in this way, directly or through others, those with full lists form a dense
-region, and each is compared with all members of its region, block by block.
-
-Finally a sample of vectors is compared with all others, apart for dense regions
-and the rest.  While either misses too many links, new planes and rounds follow; once these no
-longer help, all vectors of a label are compared with each other.
+A list whose every entry is a link is too short to show all of them, so it
+grows.  Where even the longest lists are full, the vectors lie in a dense
+region.  Each group of vectors on the same sides also gives a few links that
+join all its members that link, which tells the regions apart.  Members within
+half the linking angle of a region's centre all link with each other, so they
+are counted; only the others are compared with the members of their region.
+
+Every new set of planes is drawn apart from those before.  So the share of the
+links it shows that were known already measures how many had been found,
+however rare links are.  New sets follow until that share is high enough, and
+until a pair that just links has had a fair chance to fall on the same sides.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -37,13 +39,14 @@ from tickline.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 LIST = 8  # neighbours kept for each vector
+LONG_LIST = 32  # of those that link
 TABLES = 4  # sets of random planes
 SIDE_LOAD = 64  # vectors to expect on the same sides of all planes of a set
 BLOCK = 256  # vectors compared with each other at once
 MAX_ROUNDS = 4
 
 
-def link_neighbours(vectors: DataFrame, least: float = 0.98, recall: float = 0.95, audited: int = 500) -> DataFrame:
+def link_neighbours(vectors: DataFrame, least: float = 0.98, recall: float = 0.99) -> DataFrame:
     """Which rows of ``vectors`` have a near-duplicate with the same label.
 
     Returns ``vec_id``, ``n_links`` (other rows with a cosine of at least
@@ -54,8 +57,8 @@ def link_neighbours(vectors: DataFrame, least: float = 0.98, recall: float = 0.9
     without a label or one of another length.  Equal vectors are compared
     once and all link with each other.  ``vec_id`` must not repeat.
 
-    At most ``audited`` vectors with many links and as many others are sampled
-    to measure the recall, the mean share of a vector's links that was found.
+    The search ends once at least ``recall`` of the links are found: both of
+    those that the last planes show, and in expectation of those at ``least``.
     """
     given = vectors.select(vectors["vec_id"], vectors["label"], vectors["embedding"].alias("vector"))
     sound = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -63,22 +66,19 @@ def link_neighbours(vectors: DataFrame, least: float = 0.98, recall: float = 0.9
     points = staged(
         given.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    lists, graph, components, before = None, None, None, 0.0
+    largest = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    lists, components = None, None
     joined = points.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     for seed in count():
         near = staged(_compared(_same_sides(points, seed), least))
+        found = 0.0 if lists is None else _known(_links(near, least), lists, components, least)
+        log.info("links of planes %d that were known: %.4f", seed, found)
         joined = joined.union(_links(near, least))
-        lists = _descend(points, staged(_nearest(near, lists)), least)
-        components = connected_components(joined.union(_links(lists, least)))
-        graph = staged(_degrees(points, lists, components, least))
-        found = _audit(points, graph, least, audited)
-        log.info("recall of embedding links: %.3f", found)
-        if found >= recall:
+        lists = _descend(points, staged(_nearest(near, lists, least)), least)
+        components = staged(connected_components(joined.union(_links(lists, least))))
+        if found >= recall and _chance(largest, least, seed + 1) >= recall:
             break
-        if found <= before:
-            graph, components = _all_pairs(points, least)
-            break
-        before = found
+    graph = staged(_degrees(points, lists, components, least))
     known = (
         points.join(graph, "node")
         .join(components, "node", "left")
@@ -100,14 +100,41 @@ def _links(found: DataFrame, least: float) -> DataFrame:
     return found.where(F.col("cosine") >= least).select(F.col("node").alias("a"), F.col("other").alias("b"))
 
 
+def _known(links: DataFrame, lists: DataFrame, components: DataFrame, least: float) -> float:
+    """The mean share of a vector's ``links`` that lists or dense regions show; vectors with few and many links apart.
+
+    Without any links it is 1.
+    """
+    listed = _links(lists, least)
+    full = listed.groupBy("a").count().where(F.col("count") >= LONG_LIST).select("a")
+    region = components.join(full, components["node"] == full["a"]).select("node", "component")
+    both = staged(listed.union(listed.select("b", "a")).distinct().withColumn("listed", F.lit(True)))
+    ends = [region.select(F.col("node").alias(end), F.col("component").alias(f"region_{end}")) for end in ("a", "b")]
+    judged = links.distinct().join(both, ["a", "b"], "left").join(ends[0], "a", "left").join(ends[1], "b", "left")
+    shown = F.coalesce(F.col("listed") | (F.col("region_a") == F.col("region_b")), F.coalesce("listed", F.lit(False)))
+    shares = judged.groupBy("a", F.col("region_a").isNotNull().alias("dense")).agg(F.avg(shown.cast("int")).alias("share"))
+    return min((row["share"] for row in shares.groupBy("dense").agg(F.avg("share").alias("share")).collect()), default=1.0)
+
+
+def _planes(vectors: int) -> int:
+    """Planes in a set for a label with so many vectors."""
+    return max(1, math.ceil(math.log2(vectors / SIDE_LOAD + 1)))
+
+
+def _chance(vectors: int, least: float, seeds: int) -> float:
+    """How likely two vectors with the cosine ``least`` in a label of so many fall on the same sides of any set of planes."""
+    missed = 1 - (1 - math.acos(least) / math.pi) ** _planes(vectors)
+    return 1 - missed ** (TABLES * seeds)
+
+
 def _descend(points: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     """Neighbour lists as rows ``node``, ``other``, ``cosine``, refined until links stop turning up."""
     links = staged(_links(lists, least).groupBy("a").count())
     for _ in range(MAX_ROUNDS):
         before = links.withColumnRenamed("count", "before")
-        lists = staged(_nearest(_compared(_neighbourhoods(points, lists), least), lists))
+        lists = staged(_nearest(_compared(_neighbourhoods(points, lists), least), lists, least))
         links = staged(_links(lists, least).groupBy("a").count())
-        gained, open_lists = F.count_if(F.col("count") > F.coalesce("before", F.lit(0))), F.count_if(F.col("count") < LIST)
+        gained, open_lists = F.count_if(F.col("count") > F.coalesce("before", F.lit(0))), F.count_if(F.col("count") < LONG_LIST)
         changed, left = links.join(before, "a", "left").agg(gained, open_lists).first()
         if changed <= 0.005 * left:  # full lists say nothing about the others
             break
@@ -116,7 +143,7 @@ def _descend(points: DataFrame, lists: DataFrame, least: float) -> DataFrame:
 
 def _same_sides(points: DataFrame, seed: int) -> DataFrame:
     """``group``, ``node``, ``vector``: vectors of one label on the same sides of a set of planes, in groups of ``BLOCK``."""
-    fitting = F.greatest(F.lit(1), F.ceil(F.log2(F.count("*") / SIDE_LOAD + 1))).cast("int")
+    fitting = F.greatest(F.lit(1), F.ceil(F.log2(F.count("*") / SIDE_LOAD + 1))).cast("int")  # as _planes counts them
     labels = staged(points.groupBy("label").agg(fitting.alias("planes")))
     most = labels.agg(F.max("planes")).first()[0] or 1
 
@@ -173,11 +200,14 @@ def _closest(members: list[dict], least: float) -> Iterator[tuple[np.ndarray, np
     for nodes, units in _by_length(members):
         cosines = units @ units.T
         np.fill_diagonal(cosines, -2)
-        n = min(LIST, len(nodes) - 1)
+        near = cosines >= least
+        n = min(max(LIST, min(LONG_LIST, int(near.sum(1).max()))), len(nodes) - 1)
         if n:
-            others = np.argpartition(-cosines, n - 1, axis=1)[:, :n]
-            yield np.repeat(nodes, n), nodes[others].ravel(), np.take_along_axis(cosines, others, 1).ravel()
-            reached = _reached_from(cosines >= least)
+            others = np.argsort(-cosines, axis=1, kind="stable")[:, :n]
+            found = np.take_along_axis(cosines, others, 1)
+            at, nth = np.nonzero((found >= least) | (np.arange(n) < LIST))
+            yield nodes[at], nodes[others[at, nth]], found[at, nth]
+            reached = _reached_from(near)
             new = np.flatnonzero(reached != np.arange(len(nodes)))
             yield nodes[new], nodes[reached[new]], cosines[new, reached[new]]
 
@@ -209,18 +239,19 @@ def _units(vectors: list[list[float]]) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _nearest(found: DataFrame, lists: DataFrame | None) -> DataFrame:
-    """The ``LIST`` nearest distinct neighbours of each vector among new and listed ones."""
+def _nearest(found: DataFrame, lists: DataFrame | None, least: float) -> DataFrame:
+    """The ``LIST`` nearest distinct neighbours of each vector among new and listed ones, and up to ``LONG_LIST`` that link."""
     both = found if lists is None else found.unionByName(lists)
     distinct = both.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
-    ranked = W.partitionBy("node").orderBy(F.desc("cosine"), "other")
-    return distinct.withColumn("nth", F.row_number().over(ranked)).where(F.col("nth") <= LIST).drop("nth")
+    ranked = distinct.withColumn("nth", F.row_number().over(W.partitionBy("node").orderBy(F.desc("cosine"), "other")))
+    kept = (F.col("nth") <= LIST) | ((F.col("nth") <= LONG_LIST) & (F.col("cosine") >= least))
+    return ranked.where(kept).drop("nth")
 
 
 def _degrees(points: DataFrame, lists: DataFrame, components: DataFrame, least: float) -> DataFrame:
     """``node`` and ``degree``: how many rows with other vectors each vector links with."""
     links = staged(lists.where(F.col("cosine") >= least).select("node", "other"))
-    full = staged(links.groupBy("node").count().where(F.col("count") >= LIST).select("node"))
+    full = staged(links.groupBy("node").count().where(F.col("count") >= LONG_LIST).select("node"))
     other_full = full.select(F.col("node").alias("other"))
     both = links.union(links.select("other", "node")).distinct()
     inside = both.join(full, "node", "left_semi").join(other_full, "other", "left_semi")
@@ -228,38 +259,49 @@ def _degrees(points: DataFrame, lists: DataFrame, components: DataFrame, least:
     copies = points.select(F.col("node").alias("other"), "copies")
     listed = outside.join(copies, "other").select("node", F.col("copies").alias("n"))
     regions = staged(components.join(full, "node", "left_semi"))
-    counted = listed.union(_within_regions(points, regions, least).select("node", "n")).groupBy("node").agg(F.sum("n").alias("n"))
+    counted = listed.union(_within_regions(points, regions, least)).groupBy("node").agg(F.sum("n").alias("n"))
     return points.select("node").join(counted, "node", "left").select("node", F.coalesce("n", F.lit(0)).alias("degree"))
 
 
-def _all_pairs(points: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
-    """The degrees and the components of all vectors, comparing each with all others of its label and length."""
-    alike = ["label", F.size("vector").alias("length")]
-    first = staged(points.groupBy(*alike).agg(F.min("node").alias("component")))
-    regions = points.select("node", *alike).join(first, ["label", "length"]).select("node", "component")
-    found = staged(_within_regions(points, staged(regions), least))
-    degrees = found.groupBy("node").agg(F.sum("n").alias("degree"))
-    return degrees, connected_components(found.select(F.col("node").alias("a"), F.col("reached").alias("b")))
-
-
 def _within_regions(points: DataFrame, regions: DataFrame, least: float) -> DataFrame:
-    """Links of each member with the others of its region, block by block.
+    """``node`` and ``n``: rows of its region that a member links with, in one or several parts.
 
-    Returns ``node``, ``n`` (its links in one block) and ``reached`` (one of
-    them, or the node itself), so that these links join all that link.
+    Members within half the linking angle of the centre link with each other.
+    The others meet all members of their region, block by block.
     """
-    sizes = regions.groupBy("component").count()
-    members = (
-        regions.join(sizes, "component")
-        .withColumn("parts", F.ceil(F.col("count") / BLOCK).cast("int"))
-        .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .join(points.select("node", "copies", "vector"), "node")
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    members = staged(
+        regions.join(points, "node")
+        .withColumn("unit", F.transform("vector", lambda x: x / norm))
+        .select("component", "node", "copies", "vector", "unit", F.size("vector").alias("length"))
     )
-    pair = ["component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
-    blocks = members.groupBy(*pair).agg(F.collect_list(F.struct("node", "copies", "vector", "part")).alias("members"))
+    region = ["component", "length"]
+    sums = members.select(*region, F.posexplode("unit").alias("at", "x")).groupBy(*region, "at").agg(F.sum("x").alias("x"))
+    centres = sums.groupBy(*region).agg(F.sort_array(F.collect_list(F.struct("at", "x")))["x"].alias("centre"))
+
+    def product(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+    to_centre = product("unit", "centre") / F.sqrt(product("centre", "centre"))
+    inside = F.coalesce(to_centre >= math.cos(math.acos(least) / 2) + 1e-9, F.lit(False))
+    placed = staged(members.join(centres, region).select(*region, "node", "copies", "vector", inside.alias("inside")))
+    sizes = placed.groupBy(*region).agg(
+        F.coalesce(F.sum(F.when(F.col("inside"), F.col("copies"))), F.lit(0)).alias("inner_rows"),
+        F.ceil(F.count_if("inside") / BLOCK).cast("int").alias("inner"), F.ceil(F.count_if(~F.col("inside")) / BLOCK).cast("int").alias("outer"),
+    )
+    sized = placed.join(sizes, region)
+    counted = sized.where("inside").select("node", (F.col("inner_rows") - F.col("copies")).alias("n"))
+    # Parts of outer members are numbered first; a part meets all outer parts, and an outer part all parts.
+    part = F.when(F.col("inside"), F.col("outer") + F.pmod(F.xxhash64("node"), "inner")).otherwise(F.pmod(F.xxhash64("node"), "outer"))
+    partners = F.when(F.col("inside"), F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
+    dealt = (
+        sized.where("outer > 0")
+        .select(*region, "node", "copies", "vector", part.cast("int").alias("part"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
+    )
+    pair = [*region, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+    blocks = dealt.groupBy(*pair).agg(F.collect_list(F.struct("node", "copies", "vector", "part")).alias("members"))
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
         for members, mixed in rows(batches):
             nodes, copies, parts = (np.array([m[name] for m in members]) for name in ("node", "copies", "part"))
             units = _units([m["vector"] for m in members])
@@ -267,43 +309,10 @@ def _within_regions(points: DataFrame, regions: DataFrame, least: float) -> Data
             np.fill_diagonal(near, False)
             if mixed:  # members of one part meet in a group of their own
                 near &= parts[:, None] != parts[None, :]
-            yield from zip(nodes.tolist(), (near @ copies).tolist(), nodes[_reached_from(near)].tolist(), strict=True)
-
-    schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("reached", pa.int64())])
-    return blocks.select("members", F.col("low") != F.col("high")).mapInArrow(
-        lambda batches: batched(links(batches), schema), "node long, n long, reached long"
-    )
-
-
-def _audit(points: DataFrame, graph: DataFrame, least: float, audited: int) -> float:
-    """The mean share of a vector's links that was found, by comparing a sample with all vectors.
-
-    Vectors with many and with few links found are sampled and averaged apart, and the lower mean counts.
-    """
-    kinds = [
-        graph.where(kind).orderBy(F.xxhash64("node"), "node").limit(audited).join(points, "node").collect()
-        for kind in (F.col("degree") < LIST, F.col("degree") >= LIST)
-    ]
-    sample = [row for kind in kinds for row in kind]
-    asked = points.sparkSession.sparkContext.broadcast([(row["label"], row["node"], row["vector"]) for row in sample])
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        queries: dict[tuple, tuple[list, list]] = {}
-        for label, node, vector in asked.value:
-            nodes, vectors = queries.setdefault((label, len(vector)), ([], []))
-            nodes.append(node)
-            vectors.append(vector)
-        ready = {key: (np.array(nodes), _units(vectors)) for key, (nodes, vectors) in queries.items()}
-        for label, node, copies, vector in rows(batches):
-            nodes, units = ready.get((label, len(vector)), (np.empty(0), None))
-            if len(nodes):
-                near = nodes[(units @ _units([vector])[0] >= least) & (nodes != node)]
-                yield from ((int(query), copies) for query in near)
+            yield from zip(nodes.tolist(), (near @ copies).tolist(), strict=True)
 
     schema = pa.schema([("node", pa.int64()), ("n", pa.int64())])
-    truth = points.select("label", "node", "copies", "vector").mapInArrow(
+    compared = blocks.select("members", F.col("low") != F.col("high")).mapInArrow(
         lambda batches: batched(links(batches), schema), "node long, n long"
     )
-    true = {row["node"]: row["n"] for row in truth.groupBy("node").agg(F.sum("n").alias("n")).collect()}
-    shares = [[min(row["degree"] / true[row["node"]], 1.0) for row in kind if row["node"] in true] for kind in kinds]
-    return min((sum(kind) / len(kind) for kind in shares if kind), default=1.0)
+    return counted.union(compared)

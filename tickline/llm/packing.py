@@ -22,9 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickline.llm.tables import batched, documents, id_and_text, original_id, rows, staged
 
@@ -33,7 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_GROUP = 400  # pieces of one length numbered in one task
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id: int = 0, tokenizer_file: str | None = None
+) -> DataFrame:
     """The token ids of every document, cut into pieces of at most ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document
@@ -42,14 +46,29 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
     and its id a line.  ``end_id`` closes each document, so null and empty
     texts have one id.  The first piece of a long document takes the odd
     length; the others are full.
+
+    tiktoken stops at a run of white space of about a million characters.
+    Such texts are encoded with tokenizers, far slower, from the same
+    vocabulary in ``tokenizer_file``; without that file they are an error.
     """
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    tokenizer = None
+    if tokenizer_file is not None:
+        with open(tokenizer_file, encoding="utf-8") as file:
+            tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoding = _encoding(ranks.value)
         for doc_id, text in rows(batches):
-            ids = np.append(encoding.encode_to_numpy(text.decode(), disallowed_special=()), end_id).astype("<u4")
+            try:
+                found = encoding.encode_to_numpy(text.decode(), disallowed_special=())
+            except ValueError:
+                if tokenizer is None:
+                    raise
+                found = _encoded_slowly(text.decode(), tokenizer)
+            ids = np.append(found, end_id).astype("<u4")
             ends = range(len(ids) - (len(ids) - 1) // capacity * capacity, len(ids) + 1, capacity)
             for piece, end in enumerate(ends):
                 start = max(0, end - capacity) if piece else 0
@@ -110,7 +129,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_table(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """Pack ``docs`` into rows of 2048 tokens, giving a checksum in place of each piece's ids."""
-    pieces = token_pieces(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    ranks_file, tokenizer_file = (os.path.join(tokenizer_dir, f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
+    pieces = token_pieces(docs, ranks_file, tokenizer_file=tokenizer_file)
     return pack(staged(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
 
 
@@ -120,6 +140,12 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def _encoded_slowly(text: str, definition: Broadcast[str]) -> list[int]:
+    tokenizer = Tokenizer.from_str(definition.value)
+    tokenizer.encode_special_tokens = True  # markers in a text are ordinary text, as for tiktoken above
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _plan(counts: dict[int, int], capacity: int) -> list[tuple[int, list[tuple[int, int]]]]:
     """Groups of equal rows: how many, and the (length, repeats) of their pieces in order."""
     left = dict(counts)

@@ -31,7 +31,7 @@ from tickline.llm.words import pieces, plain
 from tickline.sources.tables import read_table
 
 GROUP_DOCUMENTS = 1024
-GROUP_TERMS = 1 << 19
+GROUP_TERMS = 1 << 18
 BITS_A_TERM = 16
 LEVELS = (1, 2, 3, 4, 6, 9, 14)  # occurrences for which a term is entered
 BLOCK_TERMS = 1 << 18  # query terms sent to the tasks at once
@@ -63,7 +63,7 @@ def index_documents(docs: DataFrame) -> DataFrame:
                 yield _packed(alike.pop(len(found).bit_length()))
         yield from map(_packed, alike.values())
 
-    return id_and_text(docs).mapInArrow(lambda batches: batched(groups(batches), schema, size=8), INDEX)
+    return id_and_text(docs).mapInArrow(lambda batches: batched(groups(batches), schema, size=1), INDEX)
 
 
 def search(index: DataFrame, queries: DataFrame, best: int = 10) -> DataFrame:
