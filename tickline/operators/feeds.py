@@ -100,7 +100,7 @@ _EVENT_COLUMNS = {"file_tm": "arrival_tm", "event_type": "rec_type", "price": "t
 
 
 def _faults(kind: Column, trade: dict[str, Column], quote: dict[str, Column]) -> Column:
-    """The faults of a line of type ``kind``: its type alone, or else each required value that is missing or invalid."""
+    """The ``field`` and ``problem`` (NULL if there is none) of each value that a line of type ``kind`` needs, or of its type."""
 
     def fault(name: str, text: Column, valid: Column) -> Column:
         problem = F.when(F.coalesce(F.length(text), F.lit(0)) == 0, "missing").when(~valid, "invalid")
@@ -110,7 +110,7 @@ def _faults(kind: Column, trade: dict[str, Column], quote: dict[str, Column]) ->
         return F.array(*[fault(name, text, _PARSERS[name](text).isNotNull()) for name, text in texts.items()])
 
     found = F.when(kind == "T", of_values(trade)).when(kind == "Q", of_values(quote))
-    return F.filter(F.coalesce(found, F.array(fault("event_type", kind, F.lit(False)))), lambda f: f["problem"].isNotNull())
+    return F.coalesce(found, F.array(fault("event_type", kind, F.lit(False))))
 
 
 def line_faults(lines: DataFrame) -> DataFrame:
@@ -134,7 +134,8 @@ def line_faults(lines: DataFrame) -> DataFrame:
     unparsable = F.array(F.struct(F.lit("").alias("field"), F.lit("unparsable").alias("problem")))
     faults = F.when(F.col("__rec").isNull(), unparsable).otherwise(_faults(F.col("__rec")["event_type"], *by_key))
     both = csv_faults.unionByName(js.select(*place, faults.alias("faults")))
-    return both.select(*place, F.inline("faults"))
+    # An outer explosion, since Spark would test a plain one for rows before it parses, and so parse once for each value.
+    return both.select(*place, F.inline_outer("faults")).where(F.col("problem").isNotNull())
 
 
 # Positions of the JSON keys in a CSV line of each record type.

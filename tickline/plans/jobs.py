@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.operators import analytics, corrections
-from tickline.operators.feeds import parse_feed_lines, quarantined_lines, submission_day
+from tickline.operators.feeds import parse_feed_lines, submission_day
 from tickline.operators.ingest import combine, good_records, parse_csv_lines, parse_json_lines
 from tickline.schemas import (
+    COMMON_EVENT,
     CORRECTED_EVENT_COLUMNS,
     CORRECTED_TRADE,
     CORRECTED_TRADE_COLUMNS,
@@ -237,6 +238,8 @@ def run_daily(
 
 
 REJECTED_LINE = T.StructType([T.StructField("feed", T.StringType()), *FEED_LINES.fields, T.StructField("run_day", T.StringType())])
+# Events with the places of their lines, as a run of new submissions writes them.
+PLACED_EVENT = T.StructType([T.StructField("feed", T.StringType()), *FEED_LINES.fields[:2], *COMMON_EVENT.fields])
 
 
 def _write_rejected(lines: DataFrame, path: str) -> None:
@@ -249,11 +252,11 @@ def read_rejected(spark: SparkSession, layout: Layout) -> DataFrame:
     return lines.select("feed", "file_name", "line_no", F.coalesce("run_day", F.lit("")).alias("run_day"), "line")
 
 
-def keep_rejected(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame, layout: Layout, run_day: str) -> None:
-    """Add the lines that can't become a trade or quote to those of earlier runs; a line already kept stays one."""
+def keep_rejected(spark: SparkSession, layout: Layout, run_day: str) -> None:
+    """Add the malformed lines in the event folder to those of earlier runs; a line already kept stays one."""
     storage.finish_merges(spark, layout.rejected, _write_rejected)
-    lines = csv_lines.withColumn("feed", F.lit("csv")).unionByName(json_lines.withColumn("feed", F.lit("json")))
-    rejected = quarantined_lines(parse_feed_lines(lines)).withColumn("run_day", F.lit(run_day))
+    bad = storage.read_partitioned(spark, layout.events, PLACED_EVENT, "partition", T.StringType(), ["B"])
+    rejected = bad.select("feed", "file_name", "line_no", F.lit(run_day).alias("run_day"), F.col("errormsg").alias("line"))
     earlier = read_rejected(spark, layout).where(F.col("run_day") == run_day)
     storage.merge_days(earlier.unionByName(rejected).distinct(), layout.rejected, _write_rejected)
 
@@ -275,8 +278,10 @@ def run_new_submissions(
     if run_day is None:
         files = csv_lines.select("file_name").unionByName(json_lines.select("file_name"))
         run_day = files.agg(F.max(submission_day(F.col("file_name")))).first()[0] or ""
-    keep_rejected(spark, csv_lines, json_lines, layout, run_day)
-    days = upsert_corrections(spark, run_ingestion(spark, csv_lines, json_lines, layout.events), layout)
+    lines = csv_lines.withColumn("feed", F.lit("csv")).unionByName(json_lines.withColumn("feed", F.lit("json")))
+    storage.write_events(parse_feed_lines(lines, keep=("feed", "file_name", "line_no")), layout.events)
+    keep_rejected(spark, layout, run_day)
+    days = upsert_corrections(spark, storage.read_events(spark, layout.events), layout)
     following = {d + timedelta(days=1) for d in days if d is not None and d < date.max}
     enriched = run_analytics(spark, layout, [*days, *sorted(following - set(days))])
     storage.write_partitioned(enriched.withColumn("run_day", F.lit(run_day)), layout.published, "run_day")
