@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tickline.cli import main
-from tickline.plans.jobs import Layout
+from tickline.plans.jobs import Layout, read_history
 from tickline.sources import storage
 
 
@@ -34,3 +34,12 @@ def test_ingest_from_text_files(spark, small_dir, tmp_path):
     total = sum(spark.read.parquet(f"{small_dir}/{f}_feed_lines.parquet").count() for f in ("csv", "json"))
     assert events.count() == total
     assert events.where(F.col("partition") == "B").count() > 0
+
+
+def test_history_from_text_files(spark, tmp_path):
+    texts = {"csv": "2025-06-02,2025-06-02 18:00:00,T,ABC,2025-06-02 10:00:00,1,ALDER,10.00,5", "json": "{}"}
+    for feed, text in texts.items():  # made up for the test
+        spark.createDataFrame([(text,)], "line string").write.text(str(tmp_path / feed))
+    out = str(tmp_path / "deploy")
+    assert main(["history", "--csv", str(tmp_path / "csv"), "--json", str(tmp_path / "json"), "--out", out], spark) == 0
+    assert [(r.rec_type, r.trade_pr) for r in read_history(spark, Layout(out)).collect()] == [("T", 10)]

@@ -76,6 +76,10 @@ CASES = [
     (markets.restatement_audit, sql.RESTATEMENT_AUDIT_SQL, RESTATED),
     (ingestion.rejected_line_faults, sql.REJECTED_LINE_FAULTS_SQL, ()),
     (loads.daily_runs_from_files, sql.DAILY_RUNS_FROM_FILES_SQL, ENRICHED),
+    (loads.event_version_history, sql.EVENT_VERSION_HISTORY_SQL, ()),
+    (loads.rejected_line_followup, sql.REJECTED_LINE_FOLLOWUP_SQL, ()),
+    (ingestion.resent_chunks, sql.RESENT_CHUNKS_SQL, ()),
+    (markets.exchange_lead_lag, sql.EXCHANGE_LEAD_LAG_SQL, ("correlation",)),
     (streams.streaming_ingestion, sql.INGESTION_JOB_SQL, ()),
     (streams.streaming_eod_dedupe, sql.CORRECTED_TRADES_SQL, ()),
     (streams.streaming_trade_bars_30m, sql.TRADE_BARS_30M_SQL, ()),

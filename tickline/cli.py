@@ -4,12 +4,13 @@
     spark-submit tickline/cli.py daily --tables <folder> --out <folder>
     spark-submit tickline/cli.py ingest --csv <uri> --json <uri> --out <folder>
     spark-submit tickline/cli.py merge --csv <uri> --json <uri> --out <folder>
+    spark-submit tickline/cli.py history --csv <uri> --json <uri> --out <folder>
     spark-submit tickline/cli.py eod --events <folder> --out <folder>
     spark-submit tickline/cli.py analytics --out <folder> [--day 2025-06-10 ...] [--prior trading | --prior 2025-06-06]
 
 ``daily`` with raw files merges them into the days already loaded and enriches
 the days that changed, keeping what each run (``--run``, by default the latest
-submission day in the file names) rejected and published; with tables it loads and enriches everything they hold.
+submission day in the file names) rejected and published, and settling rejected lines whose event has come; with tables it loads and enriches everything they hold.
 ``--tables`` is a folder holding ``event_landing``, ``csv_feed_lines`` and
 ``json_feed_lines`` Parquet tables; ``--csv``/``--json`` are folders or URIs
 of raw submission files; ``--out`` is the deployment folder (events, trade,
@@ -27,11 +28,14 @@ from pyspark.sql import SparkSession
 
 from tickline.plans.jobs import (
     Layout,
+    latest_submission,
     parse_feeds,
+    record_history,
     run_analytics,
     run_daily,
     run_eod,
     run_new_submissions,
+    settle_rejected,
     upsert_corrections,
 )
 from tickline.sources import storage
@@ -56,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--csv", required=True)
     merge.add_argument("--json", required=True)
     merge.add_argument("--out", required=True)
+    history = sub.add_parser("history", help="merge raw submission files into the stored correction history")
+    history.add_argument("--csv", required=True)
+    history.add_argument("--json", required=True)
+    history.add_argument("--out", required=True)
     eod = sub.add_parser("eod", help="resolve versions of an event folder into per-day trade and quote folders")
     eod.add_argument("--events", required=True)
     eod.add_argument("--out", required=True)
@@ -81,7 +89,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName(f"tickline-{args.job}").getOrCreate()
     layout = Layout(args.out.rstrip("/"))
     if args.job == "daily" and not args.tables:
-        run_new_submissions(spark, read_lines(spark, args.csv), read_lines(spark, args.json), layout, args.run)
+        csv, js = read_lines(spark, args.csv), read_lines(spark, args.json)
+        run_day = args.run or latest_submission(csv, js)
+        run_new_submissions(spark, csv, js, layout, run_day)
+        settle_rejected(spark, layout, run_day)
     elif args.job == "daily":
         run_daily(
             spark,
@@ -96,6 +107,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.job == "merge":
         events = parse_feeds(read_raw_lines(spark, args.csv), read_raw_lines(spark, args.json))
         upsert_corrections(spark, events, layout)
+    elif args.job == "history":
+        record_history(spark, parse_feeds(read_raw_lines(spark, args.csv), read_raw_lines(spark, args.json)), layout)
     elif args.job == "eod":
         run_eod(spark, storage.read_events(spark, args.events, ["T", "Q"]), layout)
     else:

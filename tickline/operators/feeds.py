@@ -113,6 +113,26 @@ def _faults(kind: Column, trade: dict[str, Column], quote: dict[str, Column]) ->
     return F.coalesce(found, F.array(fault("event_type", kind, F.lit(False))))
 
 
+def named_events(lines: DataFrame) -> DataFrame:
+    """``lines`` with the ``trade_dt``, ``exchange`` and ``event_seq_nb`` that they name.
+
+    All three are NULL unless each is there and valid, whatever else is wrong
+    with the line.
+    """
+    keys = ("trade_dt", "exchange", "event_seq_nb")
+
+    def named(texts: list[Column]) -> list[Column]:
+        values = [_PARSERS[key](text) for key, text in zip(keys, texts)]
+        known = values[0].isNotNull() & values[1].isNotNull() & values[2].isNotNull()
+        return [F.when(known, value).alias(key) for key, value in zip(keys, values)]
+
+    csv = lines.where(F.col("feed") == "csv").withColumn("__parts", F.split("line", ",", -1))
+    js = with_json_record(lines.where(F.col("feed") == "json"), "line", lines.columns)
+    return csv.select(*lines.columns, *named([field(F.col("__parts"), JSON_KEYS.index(key)) for key in keys])).unionByName(
+        js.select(*lines.columns, *named([F.col("__rec")[key] for key in keys]))
+    )
+
+
 def line_faults(lines: DataFrame) -> DataFrame:
     """Every missing or invalid value of the lines that cannot become a trade or quote.
 

@@ -158,6 +158,24 @@ def moving_extremes(
     )
 
 
+def with_adjacent(rows: DataFrame, keys: Sequence[str], at: str, cols: Sequence[str], before: str, after: str) -> DataFrame:
+    """Add ``before`` and ``after``: ``at`` and ``cols`` of the rows next to each in its series, NULL at its ends.
+
+    ``rows`` have their bin ``__b``, and ``at`` orders the rows of a series
+    without ties.  Each bin also gets the nearest row of the bins around it.
+    """
+    row = F.struct(at, *cols)
+    ends = rows.groupBy(*keys, "__b").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    bins = Window.partitionBy(*keys).orderBy("__b")
+    around = F.array(F.lag("last").over(bins), F.lead("first").over(bins))
+    guests = ends.select(*keys, "__b", around.alias("around")).select(*keys, "__b", F.explode("around").alias("guest"))
+    known = guests.where(F.col("guest").isNotNull()).select(*keys, "__b", "guest.*", F.lit(0).alias("__is_row"))
+    stacked = rows.withColumn("__is_row", F.lit(1)).unionByName(known, allowMissingColumns=True)
+    series = Window.partitionBy(*keys, "__b").orderBy(at)
+    near = stacked.select("*", F.lag(row).over(series).alias(before), F.lead(row).over(series).alias(after))
+    return near.where(F.col("__is_row") == 1).drop("__is_row")
+
+
 def series_bin(bucket_minutes: float) -> Column:
     """The bin of a timeline row, ordered like the rows of its series.
 

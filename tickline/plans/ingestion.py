@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.operators import feeds
+from tickline.operators import feeds, resends
 from tickline.operators.ingest import parse_csv_lines, parse_json_lines
 from tickline.plans.jobs import parse_feeds, run_ingestion
 from tickline.schemas import COMMON_EVENT_COLUMNS
@@ -100,3 +100,8 @@ def ingest_feed_files(spark: SparkSession, csv_uri: str, json_uri: str) -> DataF
 def rejected_line_faults(spark: SparkSession, root: str) -> DataFrame:
     """Every missing or invalid value of the lines that were rejected, by file and line."""
     return feeds.line_faults(feed_lines(spark, root))
+
+
+def resent_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Chunks of lines that one submitted file repeats from another, with their place in both."""
+    return resends.resent_chunks(feed_lines(spark, root))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.operators import analytics, corrections
-from tickline.operators.feeds import parse_feed_lines, submission_day
+from tickline.operators.feeds import named_events, parse_feed_lines, submission_day
+from tickline.operators.history import HISTORY, HISTORY_COLUMNS, event_history, versions
 from tickline.operators.ingest import combine, good_records, parse_csv_lines, parse_json_lines
 from tickline.schemas import (
     COMMON_EVENT,
@@ -75,6 +76,15 @@ class Layout:
         return f"{self.root}/published-by-run"
 
 
+    @property
+    def settled(self) -> str:
+        return f"{self.root}/settled-lines"
+
+    @property
+    def history(self) -> str:
+        return f"{self.root}/event-history"
+
+
 def parse_feeds(csv_lines: DataFrame | None, json_lines: DataFrame | None) -> DataFrame:
     """Both raw feeds parsed into one common event table (one row per line)."""
     parts = []
@@ -261,6 +271,85 @@ def keep_rejected(spark: SparkSession, layout: Layout, run_day: str) -> None:
     storage.merge_days(earlier.unionByName(rejected).distinct(), layout.rejected, _write_rejected)
 
 
+# Where a rejected line stands, and what it names.
+LINE = ["feed", "file_name", "line_no"]
+NAMED_EVENT = ["trade_dt", "exchange", "event_seq_nb"]
+SETTLED_LINE = T.StructType([*PLACED_EVENT.fields[:3], T.StructField("settled_run", T.StringType())])
+
+
+def _write_settled(lines: DataFrame, path: str) -> None:
+    storage.write_partitioned(lines, path, "settled_run")
+
+
+def _read_settled(spark: SparkSession, layout: Layout) -> DataFrame:
+    lines = storage.read_partitioned(spark, layout.settled, SETTLED_LINE, "settled_run", T.StringType())
+    return lines.select(*LINE, F.coalesce("settled_run", F.lit("")).alias("settled_run"))
+
+
+def settle_rejected(spark: SparkSession, layout: Layout, run_day: str) -> None:
+    """Settle the rejected lines whose event is among the corrected trades and quotes after the run ``run_day``.
+
+    Lines of this and earlier runs are looked at that no other run has
+    settled.  To be called after each run, in their order; repeating it
+    changes nothing.
+    """
+    storage.finish_merges(spark, layout.settled, _write_settled)
+    elsewhere = _read_settled(spark, layout).where(F.col("settled_run") != run_day)
+    lines = named_events(read_rejected(spark, layout).where(F.col("run_day") <= run_day)).where("trade_dt IS NOT NULL")
+    waiting = lines.select(*LINE, *NAMED_EVENT).join(elsewhere, LINE, "left_anti")
+    wanted = waiting.select(*NAMED_EVENT).distinct()
+    days = [row.trade_dt for row in wanted.select("trade_dt").distinct().collect()]
+    held = read_corrected(spark, layout, days).select(*NAMED_EVENT)
+    found = held.join(wanted, NAMED_EVENT).distinct()
+    settled = waiting.join(found, NAMED_EVENT).select(*LINE, F.lit(run_day).alias("settled_run"))
+    storage.merge_days(settled, layout.settled, _write_settled)
+
+
+def read_followed_up(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The rejected lines of all runs, the event each names, and the run by which that event had come in good form."""
+    lines = named_events(read_rejected(spark, layout)).join(_read_settled(spark, layout), LINE, "left")
+    return lines.select(*LINE, "run_day", "line", *NAMED_EVENT, "settled_run")
+
+
+def _write_history(rows: DataFrame, path: str) -> None:
+    storage.write_partitioned(rows, path, "trade_dt")
+
+
+def record_history(spark: SparkSession, events: DataFrame, layout: Layout) -> None:
+    """Merge the trades and quotes of ``events`` into the stored history of the days they touch.
+
+    Loads may come in any order, and repeating one changes nothing.
+    """
+    storage.finish_merges(spark, layout.history, _write_history)
+    days = touched_days(events)
+    if days:
+        stored = storage.read_partitioned(spark, layout.history, HISTORY, "trade_dt", T.DateType(), days)
+        new = versions(events)
+        storage.merge_days(event_history(stored.select(*new.columns).unionByName(new)), layout.history, _write_history)
+
+
+def read_history(spark: SparkSession, layout: Layout, days: Sequence[date | None] | None = None) -> DataFrame:
+    """The stored history of all events, or of ``days``: a row for each change, with the time it held."""
+    rows = storage.read_partitioned(spark, layout.history, HISTORY, "trade_dt", T.DateType(), days)
+    return rows.where("changed").select(*HISTORY_COLUMNS)
+
+
+def latest_submission(csv_lines: DataFrame, json_lines: DataFrame) -> str:
+    """The latest submission day in the file names, after which a run is named by default."""
+    files = csv_lines.select("file_name").unionByName(json_lines.select("file_name"))
+    return files.agg(F.max(submission_day(F.col("file_name")))).first()[0] or ""
+
+
+def load_new_submissions(
+    spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame, layout: Layout, run_day: str
+) -> list[date | None]:
+    """Parse new submissions, keep their malformed lines and merge the rest into the loaded days; the touched days."""
+    lines = csv_lines.withColumn("feed", F.lit("csv")).unionByName(json_lines.withColumn("feed", F.lit("json")))
+    storage.write_events(parse_feed_lines(lines, keep=("feed", "file_name", "line_no")), layout.events)
+    keep_rejected(spark, layout, run_day)
+    return upsert_corrections(spark, storage.read_events(spark, layout.events), layout)
+
+
 def run_new_submissions(
     spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame, layout: Layout, run_day: str | None = None
 ) -> DataFrame:
@@ -276,12 +365,8 @@ def run_new_submissions(
     changes nothing.  Returns the quotes it published.
     """
     if run_day is None:
-        files = csv_lines.select("file_name").unionByName(json_lines.select("file_name"))
-        run_day = files.agg(F.max(submission_day(F.col("file_name")))).first()[0] or ""
-    lines = csv_lines.withColumn("feed", F.lit("csv")).unionByName(json_lines.withColumn("feed", F.lit("json")))
-    storage.write_events(parse_feed_lines(lines, keep=("feed", "file_name", "line_no")), layout.events)
-    keep_rejected(spark, layout, run_day)
-    days = upsert_corrections(spark, storage.read_events(spark, layout.events), layout)
+        run_day = latest_submission(csv_lines, json_lines)
+    days = load_new_submissions(spark, csv_lines, json_lines, layout, run_day)
     following = {d + timedelta(days=1) for d in days if d is not None and d < date.max}
     enriched = run_analytics(spark, layout, [*days, *sorted(following - set(days))])
     storage.write_partitioned(enriched.withColumn("run_day", F.lit(run_day)), layout.published, "run_day")
@@ -300,15 +385,21 @@ __all__ = [
     "Layout",
     "finish_stopped_merges",
     "keep_rejected",
+    "latest_submission",
+    "load_new_submissions",
     "parse_feeds",
     "read_corrected",
+    "read_followed_up",
+    "read_history",
     "read_published",
     "read_rejected",
+    "record_history",
     "run_analytics",
     "run_daily",
     "run_eod",
     "run_ingestion",
     "run_new_submissions",
+    "settle_rejected",
     "stack_corrected",
     "touched_days",
     "upsert_corrections",

@@ -6,6 +6,7 @@ returns what it reads back, so the result shows what the load left on disk.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,16 @@ from tickline.operators.feeds import submission_day
 from tickline.plans.common import REPORT_DAY, landed
 from tickline.plans.jobs import (
     Layout,
+    load_new_submissions,
     parse_feeds,
     read_corrected,
+    read_followed_up,
+    read_history,
     read_published,
+    record_history,
     run_eod,
     run_new_submissions,
+    settle_rejected,
     upsert_corrections,
 )
 from tickline.session import run_folder
@@ -87,13 +93,37 @@ def daily_full_run(spark: SparkSession, root: str) -> DataFrame:
     return run_daily(spark, csv_feed_lines(spark, root), json_feed_lines(spark, root), landed(spark, root), layout)
 
 
-def daily_runs_from_files(spark: SparkSession, root: str) -> DataFrame:
-    """Load the landed events, then run the daily flow once per submission day; what each run published."""
-    layout = Layout(run_folder(spark, "daily-runs"))
-    run_eod(spark, landed(spark, root), layout)
+def _submissions(spark: SparkSession, root: str) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """The submission days in their order, each with its CSV and JSON lines."""
     csv, js = csv_feed_lines(spark, root), json_feed_lines(spark, root)
     day = submission_day(F.col("file_name"))
     runs = csv.select(day.alias("run_day")).union(js.select(day)).distinct().orderBy("run_day").collect()
     for (run_day,) in runs:
-        run_new_submissions(spark, csv.where(day == run_day), js.where(day == run_day), layout, run_day)
+        yield run_day, csv.where(day == run_day), js.where(day == run_day)
+
+
+def daily_runs_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed events, then run the daily flow once per submission day; what each run published."""
+    layout = Layout(run_folder(spark, "daily-runs"))
+    run_eod(spark, landed(spark, root), layout)
+    for run_day, csv, js in _submissions(spark, root):
+        run_new_submissions(spark, csv, js, layout, run_day)
     return read_published(spark, layout)
+
+
+def rejected_line_followup(spark: SparkSession, root: str) -> DataFrame:
+    """Load each submission day in turn; every rejected line with the run by which its event had come in good form."""
+    layout = Layout(run_folder(spark, "followed-up"))
+    run_eod(spark, landed(spark, root), layout)
+    for run_day, csv, js in _submissions(spark, root):
+        load_new_submissions(spark, csv, js, layout, run_day)
+        settle_rejected(spark, layout, run_day)
+    return read_followed_up(spark, layout)
+
+
+def event_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Record the landed events, then merge the feeds into the stored history; every change of every trade and quote."""
+    layout = Layout(run_folder(spark, "history"))
+    record_history(spark, landed(spark, root), layout)
+    record_history(spark, parse_feeds(csv_feed_lines(spark, root), json_feed_lines(spark, root)), layout)
+    return read_history(spark, layout)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickline.operators import analytics, corrections, markets, restatements
+from tickline.operators.lead_lag import lead_lag, midpoint_changes
 from tickline.operators.timeseries import moving_extremes
 from tickline.plans.common import corrected_quotes, corrected_trades, landed, staged
 from tickline.schemas import KEY
@@ -31,6 +32,11 @@ def high_low_30m(spark: SparkSession, root: str) -> DataFrame:
     return moving_extremes(trades, "trade_pr", ["trade_dt", "symbol"], "event_tm", high="high_pr", low="low_pr")
 
 
+def exchange_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How price changes of one exchange correlate with another's at several time shifts, per symbol."""
+    return lead_lag(staged(midpoint_changes(corrected_quotes(spark, root))))
+
+
 def _enriched(events: DataFrame, before: DataFrame) -> DataFrame:
     """Every quote of ``events``, with movements from the closes of the trades ``before``, filed by the day they serve."""
     trades = staged(analytics.with_moving_average(corrections.correct_trades(events)))

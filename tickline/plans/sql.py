@@ -709,3 +709,101 @@ SELECT * FROM ({" UNION ALL ".join(cases)}) WHERE problem IS NOT NULL
 
 
 REJECTED_LINE_FAULTS_SQL = f"SELECT * FROM ({_faults_sql('csv')}) UNION ALL SELECT * FROM ({_faults_sql('json')})"
+
+
+_GOOD_EVENTS_SQL = f"""
+SELECT partition, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, trade_pr, trade_size, bid_pr, bid_size, ask_pr, ask_size
+FROM event_landing WHERE partition IN ('T', 'Q')
+UNION ALL
+SELECT partition, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, trade_pr, trade_size, bid_pr, bid_size, ask_pr, ask_size
+FROM ({PARSED_FEED_LINES_SQL}) WHERE partition <> 'B'
+"""
+
+EVENT_VERSION_HISTORY_SQL = f"""
+WITH own AS (
+  SELECT partition AS rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm AS valid_from,
+         CASE WHEN partition = 'T' THEN trade_pr END AS trade_pr, CASE WHEN partition = 'T' THEN trade_size END AS trade_size,
+         CASE WHEN partition = 'Q' THEN bid_pr END AS bid_pr, CASE WHEN partition = 'Q' THEN bid_size END AS bid_size,
+         CASE WHEN partition = 'Q' THEN ask_pr END AS ask_pr, CASE WHEN partition = 'Q' THEN ask_size END AS ask_size
+  FROM ({_GOOD_EVENTS_SQL})),
+states AS (
+  SELECT * FROM own QUALIFY row_number() OVER (
+    PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, valid_from
+    ORDER BY trade_pr DESC NULLS LAST, trade_size DESC NULLS LAST, bid_pr DESC NULLS LAST, bid_size DESC NULLS LAST,
+             ask_pr DESC NULLS LAST, ask_size DESC NULLS LAST) = 1),
+changes AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb ORDER BY valid_from NULLS FIRST)
+  QUALIFY row_number() OVER w = 1
+    OR row(trade_pr, trade_size, bid_pr, bid_size, ask_pr, ask_size)
+       IS DISTINCT FROM lag(row(trade_pr, trade_size, bid_pr, bid_size, ask_pr, ask_size)) OVER w)
+SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, valid_from,
+       lead(valid_from) OVER (PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb
+                              ORDER BY valid_from NULLS FIRST) AS valid_to,
+       trade_pr, trade_size, bid_pr, bid_size, ask_pr, ask_size
+FROM changes
+"""
+
+
+def _named_sql(feed: str) -> str:
+    """The event that every line of a feed names; its three values are there together or not at all."""
+    return f"""
+SELECT '{feed}' AS feed, file_name, line_no, TRY_CAST(s_trade_dt AS DATE) AS trade_dt, s_exchange AS exchange,
+       TRY_CAST(s_seq AS BIGINT) AS event_seq_nb
+FROM ({_fields_sql(feed, ["file_name", "line_no"], "")})
+WHERE regexp_full_match(s_trade_dt, '{_DATE_RE}') AND TRY_CAST(s_trade_dt AS DATE) IS NOT NULL AND length(s_exchange) > 0
+  AND regexp_full_match(s_seq, '{_INT_RE}') AND TRY_CAST(s_seq AS BIGINT) IS NOT NULL"""
+
+
+# A line is settled in its own run, or in the first later one that brings its event.
+REJECTED_LINE_FOLLOWUP_SQL = f"""
+WITH parsed AS (SELECT DISTINCT regexp_extract(file_name, 'incoming/(\\d{{8}})/', 1) AS run_day, * FROM ({PARSED_FEED_LINES_SQL})),
+held AS (
+  SELECT trade_dt, exchange, event_seq_nb, min(run_day) AS first_run FROM (
+    SELECT '' AS run_day, trade_dt, exchange, event_seq_nb FROM event_landing WHERE partition IN ('T', 'Q')
+    UNION ALL SELECT run_day, trade_dt, exchange, event_seq_nb FROM parsed WHERE partition <> 'B') GROUP BY ALL),
+named AS (SELECT DISTINCT * FROM ({_named_sql("csv")} UNION ALL {_named_sql("json")}))
+SELECT p.feed, p.file_name, p.line_no, p.run_day, p.line, n.trade_dt, n.exchange, n.event_seq_nb,
+       CASE WHEN h.first_run IS NOT NULL THEN greatest(p.run_day, h.first_run) END AS settled_run
+FROM parsed p
+LEFT JOIN named n ON n.feed = p.feed AND n.file_name = p.file_name AND n.line_no = p.line_no
+LEFT JOIN held h ON h.trade_dt = n.trade_dt AND h.exchange = n.exchange AND h.event_seq_nb = n.event_seq_nb
+WHERE p.partition = 'B'
+"""
+
+# Equal lines of two files, joined into stretches by their offset.
+RESENT_CHUNKS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT 'csv' AS feed, file_name, line_no, line FROM csv_feed_lines
+  UNION ALL SELECT DISTINCT 'json', file_name, line_no, line FROM json_feed_lines),
+met AS (
+  SELECT a.feed, a.file_name AS file_a, a.line_no AS at_a, b.file_name AS file_b, b.line_no AS at_b, a.line,
+         a.line_no - row_number() OVER (PARTITION BY a.feed, a.file_name, b.file_name, b.line_no - a.line_no ORDER BY a.line_no) AS stretch
+  FROM lines a JOIN lines b ON a.feed = b.feed AND a.line = b.line AND a.file_name < b.file_name)
+SELECT feed, file_a, min(at_a) AS start_a, file_b, min(at_b) AS start_b, count(*) AS lines
+FROM met GROUP BY feed, file_a, file_b, at_b - at_a, stretch HAVING count(DISTINCT line) > 1
+"""
+
+# Every pair of changes whose intervals overlap.
+EXCHANGE_LEAD_LAG_SQL = f"""
+WITH p AS (
+  SELECT trade_dt, symbol, exchange, event_tm, bid_pr + ask_pr AS price
+  FROM ({CORRECTED_QUOTES_SQL}) WHERE trade_dt IS NOT NULL AND event_tm IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm ORDER BY event_seq_nb DESC) = 1),
+c AS (
+  SELECT trade_dt, symbol, exchange, lag(event_tm) OVER w AS since, event_tm AS until,
+         CAST((price - lag(price) OVER w) * 10000 AS HUGEINT) AS change
+  FROM p WINDOW w AS (PARTITION BY trade_dt, symbol, exchange ORDER BY event_tm)),
+own AS (SELECT symbol, exchange, sum(change * change) AS own FROM c GROUP BY ALL HAVING sum(change * change) > 0),
+shifts AS (SELECT unnest([-300, -60, -10, -1, 0, 1, 10, 60, 300]) AS lag_s),
+together AS (
+  SELECT a.symbol, a.exchange AS exchange_a, b.exchange AS exchange_b, lag_s, sum(a.change * b.change) AS together
+  FROM shifts, c a JOIN c b ON a.trade_dt = b.trade_dt AND a.symbol = b.symbol AND a.exchange < b.exchange
+  WHERE a.change <> 0 AND b.change <> 0
+    AND a.since + to_seconds(lag_s) < b.until AND b.since < a.until + to_seconds(lag_s)
+  GROUP BY ALL)
+SELECT a.symbol, a.exchange AS exchange_a, b.exchange AS exchange_b, CAST(s.lag_s AS INTEGER) AS lag_s,
+       coalesce(CAST(t.together AS DOUBLE), 0) / sqrt(CAST(a.own AS DOUBLE) * CAST(b.own AS DOUBLE)) AS correlation
+FROM own a JOIN own b ON a.symbol = b.symbol AND a.exchange < b.exchange CROSS JOIN shifts s
+LEFT JOIN together t ON t.symbol = a.symbol AND t.exchange_a = a.exchange AND t.exchange_b = b.exchange AND t.lag_s = s.lag_s
+"""
