@@ -3,9 +3,10 @@
 An item is cut into windows of ``window`` consecutive words (an item with
 fewer words, but not none, is one window).  A document's text is cut into
 blocks of half a window, so every occurrence of a window holds one block
-whole.  Each block is looked up in the set of all such parts of windows, and
-a match is confirmed by comparing the whole window word by word.  All of it
-is done with Spark's own functions.
+whole.  The hash of each block is looked up in the set of all such parts of
+windows.  The matches, few beside the text, then go back to their documents,
+where the whole window is compared word by word.  All of it is done with
+Spark's own functions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.tables import documents
+from tickline.llm.tables import documents, staged
 from tickline.sources.tables import read_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -37,30 +38,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
     sizes = sorted(row[0] for row in parts.select("size").distinct().collect())  # at most half a window
     if parts.count() <= MAX_BROADCAST_PARTS:
         parts = F.broadcast(parts)
-    split = docs.select(
-        docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"), _words(docs["text"]).alias("words")
-    ).withColumn("n_words", F.size("words").cast("long"))
-    # The first entry stands for the document itself, so that one without hits keeps its row.
-    blocks = F.concat(F.array(F.xxhash64("text_hash")), *[_block_hashes("words", size) for size in sizes])
-    looked_up = split.select("doc_id", "text_hash", "words", "n_words", F.posexplode(blocks).alias("at", "hash"))
-    before, start = F.lit(1), F.lit(-1)
-    for size in sizes:
-        start = F.when(F.col("size") == size, (F.col("at") - before) * size - F.col("skipped")).otherwise(start)
-        before = before + F.floor(F.col("n_words") / size).cast("int")
-    confirmed = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("run")) == F.col("run"))
-    hits = (
-        looked_up.join(parts, "hash", "left")
-        .where((F.col("at") == 0) | F.col("size").isNotNull())
-        .select(
-            "doc_id", "text_hash", "n_words",
-            F.when(confirmed, F.struct(start.alias("start"), (start + F.size("run")).alias("end"))).alias("span"),
-            F.when(confirmed, F.col("item_ids")).alias("item_ids"),
-        )
-    )
-    found = hits.groupBy("doc_id", "text_hash", "n_words").agg(
-        _covered(F.sort_array(F.collect_set("span"))).alias("n_hit"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items"),
+    texts = docs.select(docs["doc_id"], docs["text"], F.xxhash64(docs["text"]).alias("text_hash"))
+    claims = staged(_claims(texts, parts, sizes))
+    same = texts["doc_id"].eqNullSafe(claims["claimed_id"]) & (texts["text_hash"] == claims["claimed_hash"])
+    read = texts.join(claims, same, "left").select("doc_id", "text_hash", _words(F.col("text")).alias("words"), "claims")
+    confirmed = F.filter("claims", lambda claim: F.slice("words", claim["start"] + 1, F.size(claim["run"])) == claim["run"])
+    hits = read.select(
+        "doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
+        F.coalesce(confirmed, F.array().cast(claims.schema["claims"].dataType)).alias("hits"),
     )
+    spans = F.transform("hits", lambda hit: F.struct(hit["start"].alias("start"), (hit["start"] + F.size(hit["run"])).alias("end")))
+    items = F.flatten(F.transform("hits", lambda hit: hit["item_ids"]))
+    found = hits.select(
+        "doc_id", "text_hash", "n_words", _covered(F.sort_array(spans)).alias("n_hit"), F.sort_array(F.array_distinct(items)).alias("items")
+    ).distinct()
     bad = (F.col("n_hit") > 0) & (F.col("n_hit") >= share * F.col("n_words"))
     return found.select("doc_id", "n_words", "n_hit", "items", bad.alias("contaminated"))
 
@@ -74,6 +65,26 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _claims(texts: DataFrame, parts: DataFrame, sizes: list[int]) -> DataFrame:
+    """For each text with a block that is part of a window: the windows that may stand there, and where.
+
+    Only the hashes of blocks and their places meet the windows, not the words.
+    """
+    blocks = F.concat(F.array().cast("array<bigint>"), *[_block_hashes("words", size) for size in sizes])
+    split = texts.select("doc_id", "text_hash", _words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
+    looked_up = split.select("doc_id", "text_hash", "n_words", F.posexplode(blocks).alias("at", "hash"))
+    before, start = F.lit(0), F.lit(-1)
+    for size in sizes:
+        start = F.when(F.col("size") == size, (F.col("at") - before) * size - F.col("skipped")).otherwise(start)
+        before = before + F.floor(F.col("n_words") / size).cast("int")
+    placed = looked_up.join(parts, "hash").select("doc_id", "text_hash", start.alias("start"), "run", "item_ids")
+    return (
+        placed.where(F.col("start") >= 0)
+        .groupBy(F.col("doc_id").alias("claimed_id"), F.col("text_hash").alias("claimed_hash"))
+        .agg(F.collect_set(F.struct("start", "run", "item_ids")).alias("claims"))
+    )
+
+
 def _words(text: Column) -> Column:
     lower = F.translate(F.coalesce(text.cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
