@@ -134,3 +134,13 @@ def test_range_job_reads_only_its_days(spark, small_dir):
     for scan in scans:
         pushed = scan.split("PushedFilters:")[1]
         assert "GreaterThanOrEqual(trade_dt" in pushed and "LessThanOrEqual(trade_dt" in pushed, scan
+
+
+@pytest.mark.parametrize("fn", [eod.correction_summary])
+def test_parts_of_events_keep_their_size_as_the_table_grows(spark, small_dir, monkeypatch, fn):
+    from tickline.operators import corrections
+    from tickline.plans.common import landed
+
+    monkeypatch.setattr(corrections, "PART_ROWS", 100)
+    parts = -(-landed(spark, small_dir).where("rec_type IN ('T', 'Q')").count() // 100)
+    assert f", {parts}), REPARTITION_BY_NUM" in _plan(fn(spark, small_dir))

@@ -26,6 +26,9 @@ from tickline.schemas import (
     TRADE_PAYLOAD,
 )
 
+# Rows of a part where whole events are counted. A task's memory follows from it, whatever the size of the table.
+PART_ROWS = 250_000
+
 LATEST = "latest"
 EARLIEST = "earliest"
 
@@ -89,6 +92,15 @@ def correct_quotes(events: DataFrame, keep: str = LATEST) -> DataFrame:
     return resolve_versions(quotes, QUOTE_PAYLOAD, keep=keep).select(*CORRECTED_QUOTE_COLUMNS)
 
 
+def dealt_by_event(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with those of an event (``keys``) together, in parts of about ``PART_ROWS`` rows.
+
+    The rows are counted first, so that a larger table gives more parts and
+    not larger ones.
+    """
+    return rows.repartition(max(1, -(-rows.count() // PART_ROWS)), *keys)
+
+
 def _payload_struct() -> Column:
     """The class's own payload as one comparable value (T: price and size)."""
     trade = F.struct(
@@ -156,10 +168,9 @@ def correction_summary(events: DataFrame) -> DataFrame:
     or more distinct arrival times.  Rows count repeats too.
     """
     keys = ["rec_type"] + KEY
+    rows = events.where(F.col("rec_type").isin("T", "Q")).select(*keys, "arrival_tm")
     per_event = (
-        events.where(F.col("rec_type").isin("T", "Q"))
-        .select(*keys, "arrival_tm")
-        .repartition(*keys)
+        dealt_by_event(rows, keys)
         .groupBy(*keys)
         .agg(
             F.count_distinct("arrival_tm").alias("__arrivals"),
