@@ -136,7 +136,7 @@ def test_range_job_reads_only_its_days(spark, small_dir):
         assert "GreaterThanOrEqual(trade_dt" in pushed and "LessThanOrEqual(trade_dt" in pushed, scan
 
 
-@pytest.mark.parametrize("fn", [eod.correction_summary])
+@pytest.mark.parametrize("fn", [eod.correction_summary, eod.version_conflicts])
 def test_parts_of_events_keep_their_size_as_the_table_grows(spark, small_dir, monkeypatch, fn):
     from tickline.operators import corrections
     from tickline.plans.common import landed

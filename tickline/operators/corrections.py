@@ -150,7 +150,7 @@ def version_conflicts(events: DataFrame) -> DataFrame:
     )
     keys = ["rec_type"] + KEY
     w = Window.partitionBy(*keys)
-    at_latest = rows.withColumn("__last", F.max("arrival_tm").over(w)).where(
+    at_latest = dealt_by_event(rows, keys).withColumn("__last", F.max("arrival_tm").over(w)).where(
         F.col("arrival_tm") == F.col("__last")
     )
     return (
