@@ -1,17 +1,17 @@
 """What the quotes of all exchanges together say about a symbol.
 
 The consolidated market takes, at every moment, the best of the quotes that
-stand on the exchanges.  Quotes are dealt by day, symbol and one-minute bin,
+stand on the exchanges.  Quotes are dealt by day, symbol and time bin,
 each bin starting from the quotes that stand when it begins, so that a busy
 symbol is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickline.functions.timecols import epoch_micros, minutes, time_bucket
+from tickline.functions.timecols import epoch_micros, event_position, minutes, time_bucket
 from tickline.operators.timeseries import BUCKET_MINUTES, carry_forward
 from tickline.schemas import GROUP, QUOTE_PAYLOAD
 
@@ -31,21 +31,34 @@ def best_quotes(quotes: DataFrame, bucket_minutes: float = BUCKET_MINUTES) -> Da
     """The best bid and ask over all exchanges at each moment with a quote.
 
     One row per day, symbol and ``event_tm`` of ``quotes`` (corrected, read
-    three times).  An exchange's quote stands until its next one or the end
+    several times).  An exchange's quote stands until its next one or the end
     of the day; of several at one moment the greatest ``event_seq_nb``
     stands.  Sizes are summed over the exchanges at the best price.  Quotes
     without a day or time are left out.
     """
-    known = timed(quotes)
-    venues = known.groupBy(*SYMBOL_DAY).agg(F.collect_set("exchange").alias("venues"))
-    moments = known.select(*SYMBOL_DAY, "event_tm").distinct()
-    asked = moments.join(venues, SYMBOL_DAY).select(*SYMBOL_DAY, F.explode("venues").alias("exchange"), "event_tm")
-    given = known.select(*GROUP, "event_tm", F.struct("event_seq_nb", *QUOTE_PAYLOAD).alias("quote"))
-    # Every exchange at every moment of the symbol, with its new quote where it has one.
-    changes = given.unionByName(asked, allowMissingColumns=True).groupBy(*GROUP, "event_tm").agg(F.max("quote").alias("quote"))
-    rows = changes.select("*", _bin(bucket_minutes), epoch_micros("event_tm").alias("__pos"))
-    standing = carry_forward(rows, ["quote"], GROUP, ["event_tm"], dealt_by=SYMBOL_DAY)
-    market = standing.groupBy(*SYMBOL_DAY, "__b", "event_tm").agg(F.collect_list("last_quote").alias("quotes"))
+    known = timed(quotes).select(*GROUP, "event_tm", "event_seq_nb", _bin(bucket_minutes), *QUOTE_PAYLOAD)
+    # One row per exchange reaches Spark's driver.
+    exchanges = [row.exchange for row in known.select("exchange").distinct().collect()] or [None]
+    quote = F.struct(*QUOTE_PAYLOAD)
+
+    def standing(frame: WindowSpec) -> Column:
+        held = [F.last(F.when(F.col("exchange").eqNullSafe(F.lit(e)), quote), ignorenulls=True).over(frame) for e in exchanges]
+        return F.array(*held)
+
+    at = event_position("event_tm", "event_seq_nb")
+    ends = known.groupBy(*GROUP, "__b").agg(*[F.max_by(c, at).alias(c) for c in QUOTE_PAYLOAD])
+    earlier = Window.partitionBy(*SYMBOL_DAY).orderBy("__b").rangeBetween(Window.unboundedPreceding, -1)
+    # Each bin begins with the quotes that stand then, which have no time and so come first.
+    begins = ends.select(*SYMBOL_DAY, "__b", standing(earlier).alias("held")).dropDuplicates([*SYMBOL_DAY, "__b"])
+    places = F.array(*[F.lit(e) for e in exchanges]).cast("array<string>")
+    given = begins.select(*SYMBOL_DAY, "__b", F.explode(F.arrays_zip(places.alias("exchange"), F.col("held").alias("quote"))).alias("at"))
+    held = given.select(*SYMBOL_DAY, "__b", "at.exchange", "at.quote.*").where(F.col("at.quote").isNotNull())
+    stacked = known.unionByName(held, allowMissingColumns=True)
+    in_bin = Window.partitionBy(*SYMBOL_DAY, "__b").orderBy("event_tm", "event_seq_nb")
+    running = in_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moments = stacked.select(*SYMBOL_DAY, "event_tm", standing(running).alias("all"), F.lead("event_tm").over(in_bin).alias("next_tm"))
+    last = F.col("event_tm").isNotNull() & ~F.col("event_tm").eqNullSafe(F.col("next_tm"))
+    market = moments.where(last).select(*SYMBOL_DAY, "event_tm", F.array_compact("all").alias("quotes"))
 
     def at_best(side: str, best: Column) -> list[Column]:
         there = F.filter("quotes", lambda q: q[f"{side}_pr"] == best)
