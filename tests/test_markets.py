@@ -26,3 +26,12 @@ def test_standing_quotes_reach_later_bins_without_a_row_for_each_exchange_and_mo
             (1, 10, 12), (2, 12, 12), (2, 12, 13), (2, 11, 11)
         ]
         assert "explode(venues" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_ordinary_series_has_several_rows_in_a_time_bin(spark):
+    from tickline.functions.timecols import epoch_micros, minutes, time_bucket
+    from tickline.operators.timeseries import BUCKET_MINUTES
+
+    quotes = spark.createDataFrame([quote("ALDER", n, 10) for n in range(300)], CORRECTED_QUOTE)
+    bins = quotes.select(time_bucket(epoch_micros("event_tm"), minutes(BUCKET_MINUTES))).distinct().count()
+    assert bins <= 300 / 5

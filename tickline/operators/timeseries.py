@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 from tickline.functions.timecols import epoch_micros, minutes, time_bucket
 
-# Default width of the time bins that split a series across tasks.
-BUCKET_MINUTES = 1
+# Default width of the time bins that split a series across tasks. Each bin costs
+# rows of its own, so it should hold many of an ordinary series.
+BUCKET_MINUTES = 10
 # Tasks that share the rows without a time of one series.
 UNTIMED_SLICES = 64
 # Sequence numbers to a bin where rows have no time.
