@@ -118,3 +118,15 @@ def test_an_exchange_that_follows_a_second_later_shows_at_that_shift(spark):
     assert set(found) == {("ALDER", "BIRCH", 1), ("ALDER", "BIRCH", 300)}
     assert found["ALDER", "BIRCH", 1] == 1
     assert abs(found["ALDER", "BIRCH", 300]) < 0.4
+
+
+def test_lead_lag_does_not_depend_on_the_hours_compared_in_one_piece(spark):
+    random, rows = Random(5), []
+    for exchange, top in (("ALDER", 500), ("BIRCH", 500), ("CEDAR", 10**13)):  # the last one's products exceed 64 bits
+        for n in range(120):
+            at = NOON + timedelta(seconds=random.randrange(4 * 3600))
+            bid = Decimal(random.randrange(1, top))
+            rows.append((DAY, "ABC", exchange, at, n, at, bid, 1, bid + 1, 1))
+    prices = midpoint_changes(spark.createDataFrame(rows, CORRECTED_QUOTE)).cache()
+    found = [sorted(map(tuple, lead_lag(prices, span_minutes=n).collect())) for n in (10, 120, 24 * 60)]
+    assert len(found[0]) == 27 and found[0] == found[1] == found[2]
