@@ -35,3 +35,16 @@ def test_an_ordinary_series_has_several_rows_in_a_time_bin(spark):
     quotes = spark.createDataFrame([quote("ALDER", n, 10) for n in range(300)], CORRECTED_QUOTE)
     bins = quotes.select(time_bucket(epoch_micros("event_tm"), minutes(BUCKET_MINUTES))).distinct().count()
     assert bins <= 300 / 5
+
+
+def test_a_quote_keeps_its_published_version_beside_the_final_one(spark):
+    from tickline.operators.restatements import both_versions
+    from tickline.schemas import COMMON_EVENT
+
+    def version(seq: int, days: int, bid: int):
+        none = Decimal(0)
+        return (DAY, "Q", "ABC", "ALDER", NOON, seq, NOON + timedelta(days=days), none, 0, Decimal(bid), 1, Decimal(bid), 1, "Q", "")
+
+    events = spark.createDataFrame([version(1, 0, 10), version(1, 0, 11), version(1, 1, 9), version(2, 2, 5)], COMMON_EVENT)
+    found = {r.event_seq_nb: (r.pub and r.pub.bid_pr, r.fin.bid_pr) for r in both_versions(events).collect()}
+    assert found == {1: (11, 9), 2: (None, 5)}

@@ -172,7 +172,7 @@ def quote_trade_timeline(
     return out
 
 
-def _with_bins(timeline: DataFrame, bucket_minutes: float) -> DataFrame:
+def with_bins(timeline: DataFrame, bucket_minutes: float) -> DataFrame:
     """The timeline with the bin and the positions that ``carry_forward`` needs."""
     return timeline.select(
         "*",
@@ -195,7 +195,7 @@ def fill_timeline(
     close (``prior_close``: ``trade_dt`` it applies to, ``symbol``,
     ``exchange``, ``close_pr``) reaches every row of its day.
     """
-    rows = _with_bins(quote_trade_timeline(quotes, trades_ma), bucket_minutes)
+    rows = with_bins(quote_trade_timeline(quotes, trades_ma), bucket_minutes)
     first = None
     if prior_close is not None:
         first = prior_close.where(F.col("trade_dt").isNotNull()).select(
@@ -328,7 +328,7 @@ def prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_minutes: float
         "ask_pr",
         F.lit(0).alias("__kind"),
     )
-    rows = _with_bins(t.unionByName(q), bucket_minutes)
+    rows = with_bins(t.unionByName(q), bucket_minutes)
     order = ["event_tm", "__kind", "event_seq_nb"]
     filled = carry_forward(rows, ["bid_pr", "ask_pr"], GROUP, order)
     bid = F.when(F.col("event_tm").isNotNull(), F.col("last_bid_pr"))

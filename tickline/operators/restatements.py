@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.schemas import KEY
+from tickline.operators.analytics import KIND_QUOTE, KIND_TRADE, asof_trades, movement, with_bins
+from tickline.operators.timeseries import BUCKET_MINUTES, carry_forward
+from tickline.schemas import GROUP, KEY, QUOTE_PAYLOAD
 
 RESTATED = ["bid_pr", "ask_pr", "last_trade_pr", "last_mov_avg_pr", "bid_pr_mv", "ask_pr_mv"]
+VALUES_AT = ("pub", "fin")
 
 
 def arrived_by(events: DataFrame, day: str = "trade_dt") -> DataFrame:
@@ -46,16 +49,47 @@ def filed_under_next(events: DataFrame, prior: dict[date, date]) -> DataFrame:
     return trades.join(F.broadcast(days), "trade_dt").withColumn("trade_dt", F.col("next_dt")).drop("next_dt")
 
 
-def restatements(published: DataFrame, final: DataFrame) -> DataFrame:
-    """One row per quote of ``final`` with its values as ``published`` (``pub_``) and final (``fin_``).
+def both_versions(events: DataFrame) -> DataFrame:
+    """One row per quote of ``events`` with its version as published (``pub``, NULL if none had arrived) and final (``fin``).
 
-    Both are enriched quotes.  ``pub_`` values are NULL for a quote that was
+    Each is the latest version by arrival, then the one with the greatest payload.
+    """
+    version = F.struct("arrival_tm", *QUOTE_PAYLOAD)
+    early = F.when(F.to_date("arrival_tm") <= F.col("trade_dt"), version)
+    quotes = events.where(F.col("partition") == "Q").select(*KEY, version.alias("fin"), early.alias("pub"))
+    return quotes.groupBy(*KEY).agg(F.max("pub").alias("pub"), F.max("fin").alias("fin"))
+
+
+def restatements(
+    quotes: DataFrame, trades: dict[str, DataFrame], closes: dict[str, DataFrame], bucket_minutes: float = BUCKET_MINUTES
+) -> DataFrame:
+    """One row per quote of ``both_versions`` with its values as published (``pub_``) and final (``fin_``).
+
+    ``trades``, with their moving averages, and the ``closes`` to measure from
+    are given for ``pub`` and ``fin``.  All share one timeline, so that quotes
+    are shuffled once for both.  ``pub_`` values are NULL for a quote that was
     not published.
     """
-    both = final.select(*KEY, F.lit(False).alias("__early"), F.struct(*RESTATED).alias("__values")).unionByName(
-        published.select(*KEY, F.lit(True).alias("__early"), F.struct(*RESTATED).alias("__values"))
-    )
-    # Each quote has one final row and at most one published row.
-    early, late = (F.any_value(F.when(F.col("__early") == F.lit(at), F.col("__values")), ignoreNulls=True) for at in (True, False))
-    paired = both.groupBy(*KEY).agg(F.bool_or("__early").alias("published"), early.alias("pub"), late.alias("fin"))
-    return paired.select(*KEY, "published", *[F.col(f"{at}.{c}").alias(f"{at}_{c}") for at in ("pub", "fin") for c in RESTATED])
+    rows = quotes.select(*KEY, F.struct("pub.bid_pr", "pub.ask_pr").alias("pub"), F.struct("fin.bid_pr", "fin.ask_pr").alias("fin"),
+                         F.col("pub").isNotNull().alias("published"), F.lit(KIND_QUOTE).alias("__kind"))
+    first = []
+    for at in VALUES_AT:
+        known = asof_trades(trades[at]).select(
+            *KEY, F.lit(KIND_TRADE).alias("__kind"), F.col("trade_pr").alias(f"{at}_trade"), F.col("mov_avg_pr").alias(f"{at}_average")
+        )
+        rows = rows.unionByName(known, allowMissingColumns=True).withColumn(f"{at}_close", F.lit(None).cast("double"))
+        first.append(closes[at].select(*GROUP, F.col("last_pr").alias(f"{at}_close")))
+    carried = [f"{at}_{c}" for at in VALUES_AT for c in ("trade", "average", "close")]
+    starts = first[0].unionByName(first[1], allowMissingColumns=True)
+    missing = {c: F.lit(None).cast(rows.schema[c].dataType) for c in carried if c not in starts.columns}
+    filled = carry_forward(with_bins(rows, bucket_minutes), carried, GROUP, ["event_tm", "__kind", "event_seq_nb"], starts.withColumns(missing))
+
+    def values(at: str) -> list[Column]:
+        # A quote without a time has no trade at or before it.
+        timed = F.col("event_tm").isNotNull()
+        found = [F.col(f"{at}.bid_pr"), F.col(f"{at}.ask_pr"), F.when(timed, F.col(f"last_{at}_trade")), F.when(timed, F.col(f"last_{at}_average"))]
+        found += [movement(f"{at}.{c}", f"last_{at}_close") for c in ("bid_pr", "ask_pr")]
+        given = F.col("published") if at == "pub" else F.lit(True)
+        return [F.when(given, value).alias(f"{at}_{c}") for value, c in zip(found, RESTATED)]
+
+    return filled.where(F.col("__kind") == KIND_QUOTE).select(*KEY, "published", *values("pub"), *values("fin"))

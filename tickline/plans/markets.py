@@ -37,16 +37,12 @@ def exchange_lead_lag(spark: SparkSession, root: str) -> DataFrame:
     return lead_lag(staged(midpoint_changes(corrected_quotes(spark, root))))
 
 
-def _enriched(events: DataFrame, before: DataFrame) -> DataFrame:
-    """Every quote of ``events``, with movements from the closes of the trades ``before``, filed by the day they serve."""
-    trades = staged(analytics.with_moving_average(corrections.correct_trades(events)))
-    closes = analytics.daily_close(analytics.with_moving_average(corrections.correct_trades(before)))
-    return analytics.enrich_quotes(corrections.correct_quotes(events), trades, closes.withColumnRenamed("last_pr", "close_pr"))
-
-
 def restatement_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every quote as published on its own evening, beside its values after all later corrections."""
     events = landed(spark, root).where("trade_dt IS NOT NULL")
     before = staged(restatements.filed_under_next(events, restatements.prior_days(events)))
-    published = _enriched(restatements.arrived_by(events), restatements.arrived_by(before))
-    return restatements.restatements(published, _enriched(events, before))
+    trades, closes = {}, {}
+    for at, rows, earlier in (("pub", restatements.arrived_by(events), restatements.arrived_by(before)), ("fin", events, before)):
+        trades[at] = staged(analytics.with_moving_average(corrections.correct_trades(rows)))
+        closes[at] = analytics.daily_close(analytics.with_moving_average(corrections.correct_trades(earlier)))
+    return restatements.restatements(staged(restatements.both_versions(events)), trades, closes)
