@@ -10,6 +10,7 @@ from tickline.operators.corrections import correct_trades
 from tickline.operators.history import as_of
 from tickline.operators.lead_lag import lead_lag, midpoint_changes
 from tickline.operators.resends import resent_chunks
+from tickline.plans import loads
 from tickline.plans.jobs import Layout, load_new_submissions, read_followed_up, read_history, record_history, settle_rejected
 from tickline.schemas import COMMON_EVENT, CORRECTED_QUOTE, FEED_LINES, KEY, TRADE_PAYLOAD
 
@@ -130,3 +131,11 @@ def test_lead_lag_does_not_depend_on_the_hours_compared_in_one_piece(spark):
     prices = midpoint_changes(spark.createDataFrame(rows, CORRECTED_QUOTE)).cache()
     found = [sorted(map(tuple, lead_lag(prices, span_minutes=n).collect())) for n in (10, 120, 24 * 60)]
     assert len(found[0]) == 27 and found[0] == found[1] == found[2]
+
+
+def test_feed_lines_are_parsed_before_the_history_reads_them(spark, small_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr(loads, "record_history", lambda spark, events, layout: read.append(events))
+    monkeypatch.setattr(loads, "read_history", lambda spark, layout: None)
+    loads.event_version_history(spark, small_dir)
+    assert all("/staged/" in path for path in read[1].inputFiles())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickline.operators import corrections
 from tickline.operators.feeds import submission_day
-from tickline.plans.common import REPORT_DAY, landed
+from tickline.plans.common import REPORT_DAY, landed, staged
 from tickline.plans.jobs import (
     Layout,
     load_new_submissions,
@@ -125,5 +125,6 @@ def event_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Record the landed events, then merge the feeds into the stored history; every change of every trade and quote."""
     layout = Layout(run_folder(spark, "history"))
     record_history(spark, landed(spark, root), layout)
-    record_history(spark, parse_feeds(csv_feed_lines(spark, root), json_feed_lines(spark, root)), layout)
+    # The merge reads the new events twice and filters them, so their lines are parsed and written first.
+    record_history(spark, staged(parse_feeds(csv_feed_lines(spark, root), json_feed_lines(spark, root))), layout)
     return read_history(spark, layout)
