@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -82,6 +83,35 @@ def test_daily_folders_prune_partitions(spark, small_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(trade_dt" in plan and "2025-06-10" in plan
 
 
+def test_days_are_filed_in_few_files_from_one_shuffle(spark, small_dir, tmp_path, monkeypatch):
+    from tickline.plans.common import landed
+    from tickline.plans.jobs import Layout, run_analytics, run_eod
+    from tickline.sources import storage
+
+    plans, write = [], storage.write_partitioned
+
+    def noted(rows, path: str, column: str, mode: str = "dynamic", rebalance: bool = True) -> None:
+        plans.append((rebalance, _plan(rows)))
+        write(rows, path, column, mode, rebalance)
+
+    monkeypatch.setattr(storage, "write_partitioned", noted)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # small test data would otherwise be coalesced into one task
+    try:
+        layout = Layout(str(tmp_path))
+        run_eod(spark, landed(spark, small_dir), layout)
+        run_analytics(spark, layout)
+    finally:
+        spark.conf.set(key, before)
+    assert len(plans) == 3
+    assert all(not rebalance and "rangepartitioning(trade_dt" in plan for rebalance, plan in plans)
+    assert [plan.count("Exchange ") for _, plan in plans[:2]] == [1, 1]
+    for folder in (layout.trades, layout.quotes, layout.analytics):
+        days, files = len(list(Path(folder).glob("*=*"))), len(list(Path(folder).glob("*=*/*.parquet")))
+        assert days <= files < days + 8  # the session shuffles into 8 partitions
+
+
 def test_hot_symbol_is_split_across_tasks(spark):
     # Made-up trades: one symbol trading every second from 04:00 to 20:00 on one day.
     from pyspark.sql import functions as F

@@ -186,6 +186,7 @@ def fill_timeline(
     trades_ma: DataFrame,
     prior_close: DataFrame | None = None,
     bucket_minutes: float = BUCKET_MINUTES,
+    in_day_order: bool = False,
 ) -> DataFrame:
     """The quote and trade timeline with trade price, moving average and close carried forward.
 
@@ -193,11 +194,15 @@ def fill_timeline(
     (NULL times first), then trades before quotes, then ``event_seq_nb``.
     Adds ``last_trade_pr``, ``last_mov_avg_pr`` and ``last_close_pr``; the
     close (``prior_close``: ``trade_dt`` it applies to, ``symbol``,
-    ``exchange``, ``close_pr``) reaches every row of its day.
+    ``exchange``, ``close_pr``) reaches every row of its day.  With
+    ``in_day_order`` each task holds one day or a few, ready to be filed.
     """
     rows = with_bins(quote_trade_timeline(quotes, trades_ma), bucket_minutes)
+    # Only trades have values to carry, so quotes need no position.
+    rows = rows.withColumn("__pos", F.when(F.col("__kind") == KIND_TRADE, F.col("__pos")))
     first = None
     if prior_close is not None:
+        rows = rows.drop("close_pr")  # comes with the start of each series alone
         first = prior_close.where(F.col("trade_dt").isNotNull()).select(
             *GROUP,
             F.lit(None).cast(PRICE).alias("trade_pr"),
@@ -210,6 +215,7 @@ def fill_timeline(
         GROUP,
         ["event_tm", "__kind", "event_seq_nb"],
         first,
+        in_order=in_day_order,
     )
 
 
@@ -228,13 +234,15 @@ def enrich_quotes(
     trades_ma: DataFrame,
     prior_close: DataFrame | None,
     bucket_minutes: float = BUCKET_MINUTES,
+    in_day_order: bool = False,
 ) -> DataFrame:
     """The 13-column enriched quote table.
 
     ``prior_close`` has ``trade_dt`` (the day it applies to), ``symbol``,
     ``exchange`` and ``close_pr``; None leaves movements NULL.
+    ``in_day_order`` is for rows that are filed by day next.
     """
-    filled = fill_timeline(quotes, asof_trades(trades_ma), prior_close, bucket_minutes)
+    filled = fill_timeline(quotes, asof_trades(trades_ma), prior_close, bucket_minutes, in_day_order)
     # A quote without a time has no trade at or before it.
     timed = F.col("event_tm").isNotNull()
     filled = filled.withColumn("last_trade_pr", F.when(timed, F.col("last_trade_pr"))).withColumn(

@@ -80,16 +80,33 @@ def resolve_versions(
     return df.withColumn("__pick", F.row_number().over(w)).where(F.col("__pick") == 1).drop("__pick")
 
 
+def in_day_order(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt to tasks by ranges of the event key, so that each task holds one day or a few.
+
+    Versions of an event stay together.  Their resolution then needs no other
+    shuffle, and its result can be filed by day as it is.
+    """
+    return rows.repartitionByRange(*KEY)
+
+
+def trade_versions(events: DataFrame) -> DataFrame:
+    """All versions of the trades in an event table."""
+    return events.where(F.col("partition") == "T").select(*CORRECTED_TRADE_COLUMNS)
+
+
+def quote_versions(events: DataFrame) -> DataFrame:
+    """All versions of the quotes in an event table."""
+    return events.where(F.col("partition") == "Q").select(*CORRECTED_QUOTE_COLUMNS)
+
+
 def correct_trades(events: DataFrame, keep: str = LATEST) -> DataFrame:
     """One trade per event key, from the ``T`` class of an event table."""
-    trades = events.where(F.col("partition") == "T").select(*CORRECTED_TRADE_COLUMNS)
-    return resolve_versions(trades, TRADE_PAYLOAD, keep=keep).select(*CORRECTED_TRADE_COLUMNS)
+    return resolve_versions(trade_versions(events), TRADE_PAYLOAD, keep=keep).select(*CORRECTED_TRADE_COLUMNS)
 
 
 def correct_quotes(events: DataFrame, keep: str = LATEST) -> DataFrame:
     """One quote per event key, from the ``Q`` class of an event table."""
-    quotes = events.where(F.col("partition") == "Q").select(*CORRECTED_QUOTE_COLUMNS)
-    return resolve_versions(quotes, QUOTE_PAYLOAD, keep=keep).select(*CORRECTED_QUOTE_COLUMNS)
+    return resolve_versions(quote_versions(events), QUOTE_PAYLOAD, keep=keep).select(*CORRECTED_QUOTE_COLUMNS)
 
 
 def dealt_by_event(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -200,6 +200,7 @@ def carry_forward(
     first: DataFrame | None = None,
     prefix: str = "last_",
     dealt_by: Sequence[str] | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c``: its last non-NULL value at or before each row.
 
@@ -210,10 +211,12 @@ def carry_forward(
     first) order all rows of a bin.  ``first`` may give values, one row per
     ``keys``, that hold from the start of a series.  ``dealt_by`` may name
     some of the ``keys``: rows alike in these and in their bin then meet in
-    one task, for a later grouping that needs them together.
+    one task, for a later grouping that needs them together.  With
+    ``in_order`` tasks get ranges of the ``keys`` and bins instead.  A column
+    that only ``first`` has may be missing in ``rows``.
     """
     latest = rows.groupBy(*keys, "__b").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__pos"))).alias(c) for c in cols]
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__pos"))).alias(c) for c in cols if c in rows.columns]
     )
     if first is not None:  # without a bin, which orders before all others
         latest = latest.unionByName(first.select(*keys, *cols), allowMissingColumns=True)
@@ -224,6 +227,8 @@ def carry_forward(
     stacked = rows.drop("__pos").withColumn("__is_row", F.lit(1)).unionByName(starts, allowMissingColumns=True)
     if dealt_by is not None:
         stacked = stacked.repartition(*dealt_by, "__b")
+    elif in_order:
+        stacked = stacked.repartitionByRange(*keys, "__b")
     running = (
         Window.partitionBy(*keys, "__b")
         .orderBy("__is_row", *order)

@@ -25,10 +25,9 @@ from tickline.operators.ingest import combine, good_records, parse_csv_lines, pa
 from tickline.schemas import (
     COMMON_EVENT,
     CORRECTED_EVENT_COLUMNS,
-    CORRECTED_TRADE,
-    CORRECTED_TRADE_COLUMNS,
     FEED_LINES,
     GROUP,
+    KEY,
     QUOTE_ANALYTICS,
     QUOTE_ANALYTICS_COLUMNS,
     QUOTE_PAYLOAD,
@@ -37,10 +36,6 @@ from tickline.schemas import (
 from tickline.sources import storage
 
 
-# Corrected trades with their pooled 30-minute moving average, as staged.
-MOVING_AVERAGE_SCHEMA = T.StructType(CORRECTED_TRADE.fields + [T.StructField("mov_avg_pr", T.DoubleType())])
-
-
 @dataclass(frozen=True)
 class Layout:
     """Folders of one deployment: events, corrected trades and quotes, analytics, and what each run rejected and published."""
@@ -114,6 +109,18 @@ def stack_corrected(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return t.unionByName(q, allowMissingColumns=True).select(*CORRECTED_EVENT_COLUMNS)
 
 
+def write_corrected_trades(events: DataFrame, path: str, keep: str = corrections.LATEST) -> None:
+    """Resolve the trades of ``events`` and file them by day, with one shuffle for both."""
+    dealt = corrections.in_day_order(corrections.trade_versions(events))
+    storage.write_daily_trades(corrections.resolve_versions(dealt, TRADE_PAYLOAD, keep=keep), path)
+
+
+def write_corrected_quotes(events: DataFrame, path: str, keep: str = corrections.LATEST) -> None:
+    """Resolve the quotes of ``events`` and file them by day, with one shuffle for both."""
+    dealt = corrections.in_day_order(corrections.quote_versions(events))
+    storage.write_daily_quotes(corrections.resolve_versions(dealt, QUOTE_PAYLOAD, keep=keep), path)
+
+
 def run_eod(spark: SparkSession, events: DataFrame, layout: Layout, keep: str = corrections.LATEST) -> None:
     """Resolve the trade and quote classes of ``events`` and file each row under its day.
 
@@ -121,8 +128,8 @@ def run_eod(spark: SparkSession, events: DataFrame, layout: Layout, keep: str =
     empty input writes nothing.
     """
     finish_stopped_merges(spark, layout)
-    storage.write_daily_trades(corrections.correct_trades(events, keep), layout.trades)
-    storage.write_daily_quotes(corrections.correct_quotes(events, keep), layout.quotes)
+    write_corrected_trades(events, layout.trades, keep)
+    write_corrected_quotes(events, layout.quotes, keep)
 
 
 def read_corrected(spark: SparkSession, layout: Layout, days: Sequence[date] | None = None) -> DataFrame:
@@ -157,23 +164,25 @@ def upsert_corrections(spark: SparkSession, new_events: DataFrame, layout: Layou
     rewritten.  Merging twice changes nothing, and a merge that was stopped
     is finished first.  Returns the touched days.
     """
-    finish_stopped_merges(spark, layout)
     new = good_records(new_events).cache()
     try:
-        days = touched_days(new)
-        if days:
-            old_trades = storage.read_daily_trades(spark, layout.trades, days)
-            old_quotes = storage.read_daily_quotes(spark, layout.quotes, days).drop("quote_dt")
-            merged_trades = corrections.resolve_versions(
-                old_trades.unionByName(corrections.correct_trades(new)), TRADE_PAYLOAD
-            )
-            merged_quotes = corrections.resolve_versions(
-                old_quotes.unionByName(corrections.correct_quotes(new)), QUOTE_PAYLOAD
-            )
-            storage.merge_days(merged_trades, layout.trades, storage.write_daily_trades)
-            storage.merge_days(merged_quotes, layout.quotes, storage.write_daily_quotes)
+        return merge_written(spark, new, layout)
     finally:
         new.unpersist()
+
+
+def merge_written(spark: SparkSession, new: DataFrame, layout: Layout) -> list[date | None]:
+    """``upsert_corrections`` of events that are cheap to read several times, as those in a folder are."""
+    finish_stopped_merges(spark, layout)
+    days = touched_days(new)
+    if days:
+        trades = storage.read_daily_trades(spark, layout.trades, days).unionByName(corrections.trade_versions(new))
+        quotes = storage.read_daily_quotes(spark, layout.quotes, days).drop("quote_dt")
+        quotes = quotes.unionByName(corrections.quote_versions(new))
+        merged_trades = corrections.resolve_versions(corrections.in_day_order(trades), TRADE_PAYLOAD)
+        merged_quotes = corrections.resolve_versions(corrections.in_day_order(quotes), QUOTE_PAYLOAD)
+        storage.merge_days(merged_trades, layout.trades, storage.write_daily_trades)
+        storage.merge_days(merged_quotes, layout.quotes, storage.write_daily_quotes)
     return days
 
 
@@ -203,11 +212,10 @@ def run_analytics(
     trades = storage.read_daily_trades(spark, layout.trades, trade_days)
     quotes = storage.read_daily_quotes(spark, layout.quotes, quote_days).drop("quote_dt")
     # Stage the trades with their moving average once; the closes and the
-    # quote timeline both read the staged days instead of recomputing them.
-    storage.write_partitioned(analytics.with_moving_average(trades), layout.moving_averages, "trade_dt")
-    ma = storage.read_partitioned(
-        spark, layout.moving_averages, MOVING_AVERAGE_SCHEMA, "trade_dt", T.DateType(), trade_days
-    ).select(*CORRECTED_TRADE_COLUMNS, "mov_avg_pr")
+    # quote timeline both read the staged trades instead of recomputing them.
+    averaged = analytics.with_moving_average(trades.select(*KEY, "trade_pr"))
+    averaged.write.mode("overwrite").parquet(layout.moving_averages)
+    ma = spark.read.schema(averaged.schema).parquet(layout.moving_averages)
     closes = analytics.daily_close(ma)
     if isinstance(prior, date):
         close = analytics.close_of_date(closes, prior, [d for d in quote_days if d is not None])
@@ -217,8 +225,8 @@ def run_analytics(
         close = analytics.prior_trading_day_close(quotes, closes).select(
             *GROUP, F.col("prior_close").alias("close_pr")
         )
-    enriched = analytics.enrich_quotes(quotes, ma, close)
-    storage.write_quote_analytics(enriched, layout.analytics)
+    enriched = analytics.enrich_quotes(quotes, ma, close, in_day_order=True)
+    storage.write_quote_analytics(enriched, layout.analytics, rebalance=False)
     written = storage.read_quote_analytics(spark, layout.analytics, enriched.schema, quote_days)
     return written.select(*QUOTE_ANALYTICS_COLUMNS)
 
@@ -381,7 +389,6 @@ def read_published(spark: SparkSession, layout: Layout, runs: Sequence[str] | No
 
 
 __all__ = [
-    "MOVING_AVERAGE_SCHEMA",
     "Layout",
     "finish_stopped_merges",
     "keep_rejected",
@@ -403,4 +410,6 @@ __all__ = [
     "stack_corrected",
     "touched_days",
     "upsert_corrections",
+    "write_corrected_quotes",
+    "write_corrected_trades",
 ]

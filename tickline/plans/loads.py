@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.operators import corrections
 from tickline.operators.feeds import submission_day
 from tickline.plans.common import REPORT_DAY, landed, staged
 from tickline.plans.jobs import (
@@ -27,6 +26,8 @@ from tickline.plans.jobs import (
     run_new_submissions,
     settle_rejected,
     upsert_corrections,
+    write_corrected_quotes,
+    write_corrected_trades,
 )
 from tickline.session import run_folder
 from tickline.sources import storage
@@ -43,14 +44,14 @@ def eod_load_job(spark: SparkSession, root: str) -> DataFrame:
 def sink_daily_trades(spark: SparkSession, root: str) -> DataFrame:
     """Corrected trades written under ``trade_dt`` partitions and read back."""
     out = run_folder(spark, "trade")
-    storage.write_daily_trades(corrections.correct_trades(landed(spark, root)), out)
+    write_corrected_trades(landed(spark, root), out)
     return storage.read_daily_trades(spark, out)
 
 
 def sink_daily_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Corrected quotes written under ``quote_dt`` partitions and read back with it."""
     out = run_folder(spark, "quote")
-    storage.write_daily_quotes(corrections.correct_quotes(landed(spark, root)), out)
+    write_corrected_quotes(landed(spark, root), out)
     return storage.read_daily_quotes(spark, out)
 
 

@@ -33,7 +33,8 @@ def write_partitioned(
     heavy value into several advisory-sized tasks), so each day is written as
     a few large files rather than one small file per upstream task.  Skip it
     when every task already holds few partition values (as after a parse,
-    where a task writes at most one file per class).
+    where a task writes at most one file per class, or when the rows were
+    dealt in the order of their days); it would shuffle all rows once more.
     """
     overwrite_mode = "dynamic" if mode == "dynamic" else "static"
     if rebalance:
@@ -152,17 +153,18 @@ def read_events(spark: SparkSession, path: str, classes: Sequence[str] | None =
     return df.select(*COMMON_EVENT.fieldNames())
 
 
-# Corrected trades and quotes, one folder partition per day.
+# Corrected trades and quotes, one folder partition per day.  They come in the order of their
+# days (``corrections.in_day_order``), so that each task writes few files and nothing is shuffled.
 
 
 def write_daily_trades(trades: DataFrame, path: str) -> None:
     """File each corrected trade under its own ``trade_dt``; replace only those days."""
-    write_partitioned(trades, path, "trade_dt")
+    write_partitioned(trades, path, "trade_dt", rebalance=False)
 
 
 def write_daily_quotes(quotes: DataFrame, path: str) -> None:
     """File each corrected quote under ``quote_dt`` (a copy of ``trade_dt``)."""
-    write_partitioned(quotes.withColumn("quote_dt", F.col("trade_dt")), path, "quote_dt")
+    write_partitioned(quotes.withColumn("quote_dt", F.col("trade_dt")), path, "quote_dt", rebalance=False)
 
 
 def read_daily_trades(spark: SparkSession, path: str, days: Sequence | None = None) -> DataFrame:
@@ -180,9 +182,9 @@ def read_daily_quotes(spark: SparkSession, path: str, days: Sequence | None = No
 # Enriched quotes, one folder partition per date.
 
 
-def write_quote_analytics(enriched: DataFrame, path: str) -> None:
+def write_quote_analytics(enriched: DataFrame, path: str, rebalance: bool = True) -> None:
     """Write enriched quotes under ``date`` (a copy of ``trade_dt``); replace only those dates."""
-    write_partitioned(enriched.withColumn("date", F.col("trade_dt")), path, "date")
+    write_partitioned(enriched.withColumn("date", F.col("trade_dt")), path, "date", rebalance=rebalance)
 
 
 def read_quote_analytics(spark: SparkSession, path: str, schema: T.StructType, days: Sequence | None = None):
