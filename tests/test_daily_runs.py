@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +51,19 @@ def test_later_runs_keep_what_earlier_ones_rejected_and_published(spark, tmp_pat
     assert kept(spark, layout) == both
 
 
+def test_runs_file_their_rows_without_another_shuffle(spark, tmp_path, monkeypatch):
+    shuffled, write = {}, storage.write_partitioned
+
+    def noted(rows, path: str, *args, rebalance: bool = True, **options) -> None:
+        shuffled[Path(path).name] = rebalance
+        write(rows, path, *args, rebalance=rebalance, **options)
+
+    monkeypatch.setattr(storage, "write_partitioned", noted)
+    run_new_submissions(spark, *submitted(spark, "20250602", FIRST), Layout(str(tmp_path)))
+    large = ("trade", "quote", "quote-trade-analytical", "published-by-run")
+    assert {name: shuffled[name] for name in large} == dict.fromkeys(large, False)
+
+
 def test_analytics_finish_a_stopped_merge_first(spark, tmp_path):
     layout = Layout(str(tmp_path / "market"))
     run_new_submissions(spark, *submitted(spark, "20250602", FIRST), layout)

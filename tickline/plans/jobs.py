@@ -355,7 +355,7 @@ def load_new_submissions(
     lines = csv_lines.withColumn("feed", F.lit("csv")).unionByName(json_lines.withColumn("feed", F.lit("json")))
     storage.write_events(parse_feed_lines(lines, keep=("feed", "file_name", "line_no")), layout.events)
     keep_rejected(spark, layout, run_day)
-    return upsert_corrections(spark, storage.read_events(spark, layout.events), layout)
+    return merge_written(spark, good_records(storage.read_events(spark, layout.events)), layout)
 
 
 def run_new_submissions(
@@ -377,7 +377,8 @@ def run_new_submissions(
     days = load_new_submissions(spark, csv_lines, json_lines, layout, run_day)
     following = {d + timedelta(days=1) for d in days if d is not None and d < date.max}
     enriched = run_analytics(spark, layout, [*days, *sorted(following - set(days))])
-    storage.write_partitioned(enriched.withColumn("run_day", F.lit(run_day)), layout.published, "run_day")
+    published = enriched.withColumn("run_day", F.lit(run_day))  # all for one folder, so nothing to rebalance
+    storage.write_partitioned(published, layout.published, "run_day", rebalance=False)
     return read_published(spark, layout, [run_day]).drop("run_day")
 
 
