@@ -15,27 +15,31 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tickline.llm.tables import batched, documents, id_and_text, original_id, rows
-from tickline.llm.words import spaced
+from tickline.llm.words import pieces
 from tickline.session import run_folder
 
 SHARD_TOKENS = 1_000_000
-CACHED_WORDS = 400_000
+TEXT_BYTES = 4 << 20  # of documents encoded together
+KNOWN_BYTES = 8 << 20  # of words whose ids are remembered
+MERGED_WORDS = 100  # in one call of the tokenizer
 BLOCK_BYTES = 64  # of a plane, for each of which the ones before it are stored
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # without the apostrophe, which starts contractions
-_LATIN_WORD = re.compile(f"([{_LETTERS}A-ZÀ-ÖØ-Þ]+)([{re.escape(_MARKS)}]*)")
+_LATIN_WORD = f"^[{_LETTERS}{_CAPITALS}]+[{re.escape(_MARKS)}]*$"
+_LATIN_PART = f"^([{_LETTERS}]+|[{re.escape(_MARKS)}]+)$"
 SHARD_SCHEMA = "part long, shard long, doc_ids array<long>, lengths array<long>, n_tokens long, bits int, planes binary, ones binary"
 
 
@@ -146,11 +150,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoder, part, shard = _WordEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, part, shard = _TextEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
-        for doc_id, text in rows(batches):
+        for doc_id, found in encoder.encoded(rows(batches)):
             doc_ids.append(doc_id)
-            ids.append(np.append(encoder.ids(text), np.uint32(end_id)))
+            ids.append(np.append(found, np.uint32(end_id)))
             size += len(ids[-1])
             if size >= SHARD_TOKENS:
                 yield part, shard, *_packed(doc_ids, ids)
@@ -227,50 +231,117 @@ def _packed(doc_ids: list[int], ids: list[np.ndarray]) -> tuple:
     return list(doc_ids), list(map(len, ids)), matrix.size, len(matrix.planes), planes, ones
 
 
-class _WordEncoder(dict):
-    """Encodes text word by word, each distinct word once.
+def _runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` with these starts and lengths, one after another."""
+    shifts = starts - (np.cumsum(lengths) - lengths)
+    return values[np.arange(lengths.sum()) + np.repeat(shifts, lengths)]
+
+
+class _TextEncoder:
+    """Encodes many texts together, each distinct word once.
 
     Only for tokenizers that drop white space before they merge, as then no
     token depends on the words around it.  Most words are Latin letters,
     perhaps with punctuation behind.  If the tokenizer turns such a word into
-    its lower-case letters and the punctuation, the two are merged apart and
-    remembered, so that a word costs little in another place of a sentence.
+    its lower-case letters and the punctuation, the two parts are merged apart
+    and remembered, so that a word costs little in another place of a
+    sentence.  Such parts are merged many in one call, where the tokenizer
+    marks the last token of each.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
-        self.pieces: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_padding()  # words of one call have different lengths
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.symbols = {ord(c): "".join(self._prepared(c)) for c in _LETTERS + _MARKS}
+        self.splits = self._splits()
+        self._forget()
+
+    def encoded(self, docs: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each document's id with the token ids of its text."""
+        doc_ids, texts, size = [], [], 0
+        for doc_id, text in docs:
+            if size + len(text) > TEXT_BYTES:
+                yield from zip(doc_ids, self.ids(texts), strict=True)
+                doc_ids, texts, size = [], [], 0
+            if len(text) > TEXT_BYTES:
+                yield doc_id, np.concatenate([self.ids([piece])[0] for piece in pieces(text)])
+                continue
+            doc_ids.append(doc_id)
+            texts.append(text)
+            size += len(text)
+        yield from zip(doc_ids, self.ids(texts), strict=True)
+
+    def ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        if self.parts.nbytes > KNOWN_BYTES:
+            self._forget()
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        parts = self._places(words.dictionary)
+        lengths = self.lengths[parts]
+        known = _runs(self.values, self.starts[parts].ravel(), lengths.ravel())
+        lengths = lengths.sum(1)
+        at = words.indices.to_numpy()
+        found = _runs(known, (np.cumsum(lengths) - lengths)[at], lengths[at])
+        ends = np.append(0, np.cumsum(lengths[at]))[split.offsets.to_numpy()]
+        return [found[start:end] for start, end in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _forget(self) -> None:
+        self.parts = pa.array([], pa.large_string())
+        self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)  # of the ids of each part in ``values``
+        self.values = np.empty(0, np.uint32)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """The numbers of the two parts of each word among the known parts; the second part may be empty."""
+        latin = pc.and_(pc.match_substring_regex(words, pattern=_LATIN_WORD), self.splits)
+        letters = pc.utf8_lower(pc.utf8_rtrim(words, characters=_MARKS))
+        marks = pc.utf8_ltrim(words, characters=_LETTERS + _CAPITALS)
+        both = pa.concat_arrays([pc.if_else(latin, letters, words), pc.if_else(latin, marks, "")]).dictionary_encode()
+        places = pc.fill_null(pc.index_in(both.dictionary, value_set=self.parts), -1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        latin = pc.and_(pc.match_substring_regex(both.dictionary.take(new), pattern=_LATIN_PART), self.splits)
+        latin = latin.to_numpy(zero_copy_only=False)
+        new = np.concatenate((new[latin], new[~latin]))
+        places[new] = len(self.parts) + np.arange(len(new))
+        self._learn(both.dictionary.take(new), int(latin.sum()))
+        return places[both.indices.to_numpy()].reshape(2, -1).T
+
+    def _learn(self, parts: pa.Array, n_latin: int) -> None:
+        """Remember the ids of new parts, of which the first ``n_latin`` can be merged together."""
+        groups = pa.array([*range(0, n_latin, MERGED_WORDS), n_latin], pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(groups, parts[:n_latin]), pa.scalar(" ", parts.type)).to_pylist()
+        merged = np.concatenate([np.empty(0, np.uint32), *map(self._merged, joined)])
+        values, lengths = [self.values, merged], [self.lengths]
+        if n_latin:
+            lengths.append(np.diff(np.flatnonzero(self.last[merged]), prepend=-1))
+        for first in range(n_latin, len(parts), MERGED_WORDS):
+            found = self.tokenizer.encode_batch_fast(parts[first : first + MERGED_WORDS].to_pylist(), add_special_tokens=False)
+            values.extend(np.array(one.ids, np.uint32) for one in found)
+            lengths.append(np.array([len(one.ids) for one in found]))
+        self.parts = pa.concat_arrays([self.parts, parts])
+        self.values, self.lengths = np.concatenate(values), np.concatenate(lengths)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def _merged(self, parts: str) -> np.ndarray:
+        """The ids of parts with spaces between them."""
+        return np.array(self.merger.encode_batch_fast([parts.translate(self.symbols)], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _splits(self) -> bool:
+        """Whether letters and punctuation are merged apart, in lower case, and the last token of each part is marked."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         expected = [part.translate(self.symbols) for part in ("wordàéü", ".,")]
-        self.splits = self._prepared("WordÀÉü.,") == expected
-
-    def ids(self, text: bytes) -> np.ndarray:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        if len(self.pieces) > CACHED_WORDS:
-            self.pieces.clear()
-        return np.frombuffer(b"".join(map(self.__getitem__, spaced(text))), np.uint32)
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        latin = _LATIN_WORD.fullmatch(text) if self.splits else None
-        if latin:
-            found = self._merged(latin[1].lower()) + (self._merged(latin[2]) if latin[2] else b"")
-        else:
-            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        self[word] = found
-        return found
+        if not suffix or self._prepared("WordÀÉü.,") != expected:
+            return False
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return bool(self.last[self._merged(" ".join(_LETTERS + _MARKS))].sum() == len(self.symbols))
 
     def _prepared(self, text: str) -> list[str]:
         """The parts that the tokenizer merges apart, in the symbols it merges."""
         normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
         return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if self.tokenizer.pre_tokenizer else [normal]
-
-    def _merged(self, part: str) -> bytes:
-        if part not in self.pieces:
-            found = self.tokenizer.model.tokenize(part.translate(self.symbols))
-            self.pieces[part] = array("I", [token.id for token in found]).tobytes()
-        return self.pieces[part]
