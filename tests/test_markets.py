@@ -45,6 +45,17 @@ def test_a_quote_keeps_its_published_version_beside_the_final_one(spark):
         none = Decimal(0)
         return (DAY, "Q", "ABC", "ALDER", NOON, seq, NOON + timedelta(days=days), none, 0, Decimal(bid), 1, Decimal(bid), 1, "Q", "")
 
-    events = spark.createDataFrame([version(1, 0, 10), version(1, 0, 11), version(1, 1, 9), version(2, 2, 5)], COMMON_EVENT)
-    found = {r.event_seq_nb: (r.pub and r.pub.bid_pr, r.fin.bid_pr) for r in both_versions(events).collect()}
-    assert found == {1: (11, 9), 2: (None, 5)}
+    undated = (*version(3, 0, 7)[:6], None, *version(3, 0, 7)[7:])
+    untimed = (*version(4, 0, 6)[:4], None, *version(4, 0, 6)[5:])
+    rows = [version(1, 0, 10), version(1, 0, 11), version(1, 1, 9), version(2, 2, 5), undated, untimed, untimed]
+    found = both_versions(spark.createDataFrame(rows, COMMON_EVENT)).collect()
+    assert len(found) == 4
+    assert {r.event_seq_nb: (r.pub and r.pub.bid_pr, r.fin.bid_pr) for r in found} == {1: (11, 9), 2: (None, 5), 3: (None, 7), 4: (6, 6)}
+
+
+def test_final_closes_come_from_the_final_trades(spark, small_dir):
+    from tickline.plans.markets import restatement_audit
+
+    plan = restatement_audit(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # Corrected once more for the published closes alone, which the average reads twice.
+    assert plan.count("Window [row_number()") == 2

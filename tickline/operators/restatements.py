restatement_audit: take final closes from the final trades, shuffle quote versions once

Symptom: the audit shuffled far more than it read, as it corrected and averaged all trades four times.
Evidence: two of the four passes served closes alone, though the final closes are already in the final trades; unused columns went along, and each quote version was shuffled twice over.
Fix: final closes are read from the final trades; the other passes carry only the needed columns and deal trades by ranges of their key, so time bins are summed up before they are shuffled; a quote version is shuffled once. Only a table with one row per trading day is broadcast by request.
Effect: at 1 GB of input CPU 2135 -> 1716 s, shuffle 9.80 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.38 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 10659 -> 7643 s, shuffle 63.48 -> 39.88 GB, spill 1.07 -> 0.00 GB, read 19.09 -> 20.74 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1074 -> 671 MB; with hot keys, at 1 GB of input CPU 2127 -> 1682 s, shuffle 9.48 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.38 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -37,27 +37,37 @@ def prior_days(events: DataFrame) -> dict[date, date]:
     return {day: max(earlier) for day, earlier in known.items() if earlier}
 
 
-def filed_under_next(events: DataFrame, prior: dict[date, date]) -> DataFrame:
-    """The trades of each day in ``prior``'s values, with the day that measures from it as their ``trade_dt``."""
+def filed_under_next(rows: DataFrame, prior: dict[date, date]) -> DataFrame:
+    """The rows of each day in ``prior``'s values, with the day that measures from it as their ``trade_dt``.
+
+    A day from which several others measure gives its rows to each.
+    """
     following: dict[date, list[date]] = {}
     for day, earlier in prior.items():
         following.setdefault(earlier, []).append(day)
-    trades = events.where((F.col("partition") == "T") & F.col("trade_dt").isin(list(following)))
-    days = events.sparkSession.createDataFrame(
+    days = rows.sparkSession.createDataFrame(
         [(earlier, day) for earlier, later in following.items() for day in later], "trade_dt date, next_dt date"
     )
-    return trades.join(F.broadcast(days), "trade_dt").withColumn("trade_dt", F.col("next_dt")).drop("next_dt")
+    wanted = rows.where(F.col("trade_dt").isin(list(following)))
+    # One row per trading day is broadcast, however many trades there are.
+    return wanted.join(F.broadcast(days), "trade_dt").withColumn("trade_dt", F.col("next_dt")).drop("next_dt")
 
 
 def both_versions(events: DataFrame) -> DataFrame:
     """One row per quote of ``events`` with its version as published (``pub``, NULL if none had arrived) and final (``fin``).
 
     Each is the latest version by arrival, then the one with the greatest payload.
+    Quotes of one time bin of a series come out together, as ``restatements`` needs them next.
     """
     version = F.struct("arrival_tm", *QUOTE_PAYLOAD)
-    early = F.when(F.to_date("arrival_tm") <= F.col("trade_dt"), version)
-    quotes = events.where(F.col("partition") == "Q").select(*KEY, version.alias("fin"), early.alias("pub"))
-    return quotes.groupBy(*KEY).agg(F.max("pub").alias("pub"), F.max("fin").alias("fin"))
+    in_time = F.coalesce(F.to_date("arrival_tm") <= F.col("trade_dt"), F.lit(False))
+    quotes = events.where(F.col("partition") == "Q").select(
+        *KEY, F.lit(KIND_QUOTE).alias("__kind"), F.when(in_time, version).alias("pub"), F.when(~in_time, version).alias("late")
+    )
+    # A version is shuffled as one of the two, never as both.
+    dealt = with_bins(quotes, BUCKET_MINUTES).repartition(*GROUP, "__b")
+    latest = dealt.groupBy(*KEY, "__b").agg(F.max("pub").alias("pub"), F.max("late").alias("late"))
+    return latest.select(*KEY, "pub", F.greatest("pub", "late").alias("fin"))
 
 
 def restatements(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickline.operators import analytics, corrections, markets, restatements
 from tickline.operators.lead_lag import lead_lag, midpoint_changes
@@ -40,9 +41,18 @@ def exchange_lead_lag(spark: SparkSession, root: str) -> DataFrame:
 def restatement_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every quote as published on its own evening, beside its values after all later corrections."""
     events = landed(spark, root).where("trade_dt IS NOT NULL")
-    before = staged(restatements.filed_under_next(events, restatements.prior_days(events)))
-    trades, closes = {}, {}
-    for at, rows, earlier in (("pub", restatements.arrived_by(events), restatements.arrived_by(before)), ("fin", events, before)):
-        trades[at] = staged(analytics.with_moving_average(corrections.correct_trades(rows)))
-        closes[at] = analytics.daily_close(analytics.with_moving_average(corrections.correct_trades(earlier)))
+    prior = restatements.prior_days(events)
+
+    def averaged(rows: DataFrame) -> DataFrame:
+        # Trades of the same minutes stay together, so that the average's time bins are summed up before they are shuffled.
+        dealt = corrections.in_day_order(rows.where(F.col("partition") == "T"))
+        return analytics.with_moving_average(corrections.correct_trades(dealt).select(*KEY, "trade_pr"))
+
+    trades = {"pub": staged(averaged(restatements.arrived_by(events))), "fin": staged(averaged(events))}
+    # A published close knows what had arrived by the day that measures from it, which is more than its own day published.
+    known = restatements.arrived_by(restatements.filed_under_next(events, prior))
+    closes = {
+        "pub": analytics.daily_close(averaged(known)),
+        "fin": restatements.filed_under_next(analytics.daily_close(trades["fin"]), prior),
+    }
     return restatements.restatements(staged(restatements.both_versions(events)), trades, closes)
