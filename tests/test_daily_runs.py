@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tickline.operators import analytics
 from tickline.operators.analytics import fill_timeline
 from tickline.plans.jobs import Layout, read_published, read_rejected, run_analytics, run_new_submissions
 from tickline.schemas import CORRECTED_QUOTE, CORRECTED_TRADE, FEED_LINES
@@ -64,6 +65,22 @@ def test_runs_file_their_rows_without_another_shuffle(spark, tmp_path, monkeypat
     assert {name: shuffled[name] for name in large} == dict.fromkeys(large, False)
 
 
+def test_trades_of_the_day_before_serve_its_close_alone(spark, tmp_path, monkeypatch):
+    layout, met, enrich = Layout(str(tmp_path)), [], analytics.enrich_quotes
+    third = ["2025-06-03,2025-06-03 18:00:00,T,ABC,2025-06-03 10:00:00,4,ALDER,12.00,5"]
+    run_new_submissions(spark, *submitted(spark, "20250602", FIRST), layout)
+    run_new_submissions(spark, *submitted(spark, "20250603", SECOND + third), layout)
+
+    def noted(quotes, trades, *args, **options):
+        met.extend(row.trade_dt.day for row in trades.collect())
+        return enrich(quotes, trades, *args, **options)
+
+    monkeypatch.setattr(analytics, "enrich_quotes", noted)
+    found = run_analytics(spark, layout, [date(2025, 6, 3), None]).collect()
+    assert met == [3]
+    assert [(row.event_seq_nb, row.last_trade_pr, row.bid_pr_mv) for row in found] == [(3, 12, 0.5)]
+
+
 def test_analytics_finish_a_stopped_merge_first(spark, tmp_path):
     layout = Layout(str(tmp_path / "market"))
     run_new_submissions(spark, *submitted(spark, "20250602", FIRST), layout)

@@ -225,7 +225,9 @@ def run_analytics(
         close = analytics.prior_trading_day_close(quotes, closes).select(
             *GROUP, F.col("prior_close").alias("close_pr")
         )
-    enriched = analytics.enrich_quotes(quotes, ma, close, in_day_order=True)
+    # Quotes meet trades of their own day only; those of other days were read for the closes.
+    met = ma if quote_days is None else ma.where(F.col("trade_dt").isin([d for d in quote_days if d is not None]))
+    enriched = analytics.enrich_quotes(quotes, met, close, in_day_order=True)
     storage.write_quote_analytics(enriched, layout.analytics, rebalance=False)
     written = storage.read_quote_analytics(spark, layout.analytics, enriched.schema, quote_days)
     return written.select(*QUOTE_ANALYTICS_COLUMNS)
